@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.plans.delivery import clean_runs
 from casebook.plans.loyalty import points
 from casebook.streaming.merge import SnapshotTable, add_by_key, merge_stream, replace_by_key
 
@@ -28,3 +29,60 @@ def points_balance(spark: SparkSession, purchases: DataFrame, menu: DataFrame,
 
     table = SnapshotTable(spark, f"{state_dir}/balance")
     return merge_stream(purchases, table, merge, f"{state_dir}/_checkpoint")
+
+
+def runs_table(spark: SparkSession, runner_orders: DataFrame, state_dir: str) -> DataFrame:
+    """Cleaned runs keyed by order_id, merged from streamed courier records.
+
+    Each batch is cleaned like the batch analysis; a known order is replaced
+    by its incoming record and an unknown one inserted, so re-sent and late
+    records never duplicate an order.
+    """
+
+    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        return replace_by_key(previous, clean_runs(batch), ["order_id"])
+
+    table = SnapshotTable(spark, f"{state_dir}/runs")
+    return merge_stream(runner_orders, table, merge, f"{state_dir}/_checkpoint")
+
+
+def hourly_counts(spark: SparkSession, customer_orders: DataFrame, state_dir: str) -> DataFrame:
+    """order_date, hour_of_day, pizzas_ordered, merged from streamed order lines.
+
+    Late lines add to their own hour however late they arrive.
+    """
+
+    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        counts = batch.groupBy(
+            F.to_date("order_time").alias("order_date"),
+            F.hour("order_time").alias("hour_of_day"),
+        ).agg(F.count(F.lit(1)).alias("pizzas_ordered"))
+        return add_by_key(previous, counts, ["order_date", "hour_of_day"], ["pizzas_ordered"])
+
+    table = SnapshotTable(spark, f"{state_dir}/hourly")
+    return merge_stream(customer_orders, table, merge, f"{state_dir}/_checkpoint")
+
+
+def daily_delay(spark: SparkSession, flights: DataFrame, state_dir: str) -> DataFrame:
+    """year, month, day, flights, delay, merged from streamed flight records.
+
+    The table keeps each day's flight count, sum and count of departure
+    delays; the mean is derived from them, so late records update it exactly.
+    """
+    keys = ["year", "month", "day"]
+
+    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
+        sums = batch.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.sum("dep_delay").cast("bigint").alias("delay_sum"),
+            F.count("dep_delay").alias("delay_n"),
+        )
+        return add_by_key(previous, sums, keys, ["flights", "delay_sum", "delay_n"])
+
+    table = SnapshotTable(spark, f"{state_dir}/daily")
+    merged = merge_stream(flights, table, merge, f"{state_dir}/_checkpoint")
+    return merged.select(
+        *keys,
+        "flights",
+        F.when(F.col("delay_n") > 0, F.col("delay_sum") / F.col("delay_n")).alias("delay"),
+    )
