@@ -56,18 +56,20 @@ def approx_distinct(df: DataFrame, group: Sequence[str], value: str, name: str,
 def least_squares(df: DataFrame, group: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group, the ordinary least-squares line ``y ~ intercept + slope * x``.
 
-    Uses rows where both are non-NULL.  ``slope`` and ``intercept`` are NULL
-    when fewer than two rows remain or ``x`` does not vary; ``r2`` is NULL
-    then and also when ``y`` does not vary.
+    Uses rows where both are non-NULL; ``n`` counts them and a group without
+    any still gets a row.  ``slope`` and ``intercept`` are NULL when fewer
+    than two rows remain or ``x`` does not vary; ``r2`` is NULL then and
+    also when ``y`` does not vary.
     """
-    pairs = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    moments = pairs.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.var_pop(x).alias("_vx"),
-        F.var_pop(y).alias("_vy"),
-        F.covar_pop(x, y).alias("_cxy"),
-        F.avg(x).alias("_mx"),
-        F.avg(y).alias("_my"),
+    both = F.col(x).isNotNull() & F.col(y).isNotNull()
+    xs, ys = F.when(both, F.col(x)), F.when(both, F.col(y))
+    moments = df.groupBy(*group).agg(
+        F.count(xs).alias("n"),
+        F.var_pop(xs).alias("_vx"),
+        F.var_pop(ys).alias("_vy"),
+        F.covar_pop(xs, ys).alias("_cxy"),
+        F.avg(xs).alias("_mx"),
+        F.avg(ys).alias("_my"),
     )
     fits = (F.col("n") >= 2) & (F.col("_vx") > 0)
     slope = F.when(fits, F.col("_cxy") / F.col("_vx"))
