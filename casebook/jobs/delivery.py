@@ -19,6 +19,7 @@ from casebook.sources.tables import (
     store_tables,
 )
 from casebook.streaming import jobs as streams
+from casebook.streaming.merge import table_stream
 
 NAMESPACE = "delivery"
 
@@ -147,25 +148,21 @@ def load_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE)
     return store_tables(spark, frames, DELIVERY_SCHEMAS, namespace)
 
 
-def runs_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def runs_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                max_files_per_batch: int | None = None) -> DataFrame:
     """Stream the courier records of ``data_dir`` into a cleaned runs table keyed by order."""
     state = state_dir or run_dir(spark, "delivery-runs")
-    source = (
-        spark.readStream.schema(DELIVERY_SCHEMAS["runner_orders"])
-        .option("pathGlobFilter", "runner_orders*.parquet")
-        .parquet(data_dir)
-    )
+    source = table_stream(spark, data_dir, "runner_orders", DELIVERY_SCHEMAS["runner_orders"],
+                          max_files_per_batch)
     return streams.runs_table(spark, source, state)
 
 
-def hourly_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def hourly_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                  max_files_per_batch: int | None = None) -> DataFrame:
     """Stream the order lines of ``data_dir`` into pizzas per calendar day and hour."""
     state = state_dir or run_dir(spark, "delivery-hourly")
-    source = (
-        spark.readStream.schema(DELIVERY_SCHEMAS["customer_orders"])
-        .option("pathGlobFilter", "customer_orders*.parquet")
-        .parquet(data_dir)
-    )
+    source = table_stream(spark, data_dir, "customer_orders", DELIVERY_SCHEMAS["customer_orders"],
+                          max_files_per_batch)
     return streams.hourly_counts(spark, source, state)
 
 

@@ -19,6 +19,7 @@ from casebook.sources.tables import (
     store_answers,
 )
 from casebook.streaming import jobs as streams
+from casebook.streaming.merge import table_stream
 
 NAMESPACE = "flights"
 
@@ -90,14 +91,12 @@ def monthly_carrier_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.monthly_carrier_rank(_flights(spark, data_dir))
 
 
-def daily_delay_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def daily_delay_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                       max_files_per_batch: int | None = None) -> DataFrame:
     """Stream the flight records of ``data_dir`` into daily counts and mean delays."""
     state = state_dir or run_dir(spark, "flights-daily-delay")
-    source = (
-        spark.readStream.schema(FLIGHT_SCHEMAS["flights"])
-        .option("pathGlobFilter", "flights*.parquet")
-        .parquet(data_dir)
-    )
+    source = table_stream(spark, data_dir, "flights", FLIGHT_SCHEMAS["flights"],
+                          max_files_per_batch)
     return streams.daily_delay(spark, source, state)
 
 

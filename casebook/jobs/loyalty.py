@@ -19,6 +19,7 @@ from casebook.sources.tables import (
     store_tables,
 )
 from casebook.streaming import jobs as streams
+from casebook.streaming.merge import table_stream
 
 NAMESPACE = "loyalty"
 
@@ -105,7 +106,8 @@ def load_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE)
     return store_tables(spark, _tables(spark, data_dir), LOYALTY_SCHEMAS, namespace)
 
 
-def points_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+def points_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                  max_files_per_batch: int | None = None) -> DataFrame:
     """Stream ``purchases`` into a points balance table merged by customer.
 
     The stream reads the purchase files of ``data_dir``; progress and the
@@ -115,11 +117,8 @@ def points_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = No
     """
     state = state_dir or run_dir(spark, "loyalty-points-balance")
     menu = read_table(spark, data_dir, "menu")
-    source = (
-        spark.readStream.schema(LOYALTY_SCHEMAS["purchases"])
-        .option("pathGlobFilter", "purchases*.parquet")
-        .parquet(data_dir)
-    )
+    source = table_stream(spark, data_dir, "purchases", LOYALTY_SCHEMAS["purchases"],
+                          max_files_per_batch)
     return streams.points_balance(spark, source, menu, state)
 
 

@@ -65,6 +65,18 @@ class SnapshotTable:
         entry.coalesce(1).write.mode("append").parquet(self.manifest)
 
 
+def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
+                 max_files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet files of ``table`` (``<table>*.parquet``) arriving in ``data_dir``.
+
+    ``max_files_per_batch`` caps how many new files one micro-batch takes.
+    """
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader.parquet(data_dir)
+
+
 def merge_stream(
     source: DataFrame,
     table: SnapshotTable,
