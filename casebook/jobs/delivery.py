@@ -199,3 +199,14 @@ def report(spark: SparkSession, data_dir: str, namespace: str = "delivery_report
         "top_exclusion": delivery.top_component(lines, raw["pizza_toppings"], "exclusions"),
     }
     return store_answers(spark, answers, namespace)
+
+
+def item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ["pizza_names", "pizza_toppings"])
+    return delivery.item_labels(_lines(spark, data_dir), t["pizza_names"], t["pizza_toppings"])
+
+
+def ingredient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ["pizza_recipes", "pizza_toppings"])
+    return delivery.ingredient_totals(_lines(spark, data_dir), _runs(spark, data_dir),
+                                      t["pizza_recipes"], t["pizza_toppings"])

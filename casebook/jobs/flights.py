@@ -117,3 +117,7 @@ def report(spark: SparkSession, data_dir: str, namespace: str = "flights_report"
         "enriched_sample": flights.enriched_sample(f, t["airports"], t["planes"]),
     }
     return store_answers(spark, answers, namespace)
+
+
+def route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flights.route_delays(_flights(spark, data_dir))

@@ -149,3 +149,8 @@ def report(spark: SparkSession, data_dir: str, namespace: str = "loyalty_report"
         "ranked_ledger": loyalty.ranked_ledger(tables["purchases"], tables["members"], tables["menu"]),
     }
     return store_answers(spark, answers, namespace)
+
+
+def monthly_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return loyalty.monthly_points(t["purchases"], t["members"], t["menu"])

@@ -426,3 +426,83 @@ def runs_validation(runner_orders: DataFrame) -> DataFrame:
     return runs.select(
         "order_id", F.explode(F.filter(failures, lambda f: f.isNotNull())).alias("f")
     ).select("order_id", "f.field", "f.raw_value")
+
+
+# --- kitchen tickets and stock ----------------------------------------------
+
+
+def component_name_map(toppings: DataFrame) -> Column:
+    """Scalar map from component id to name, built once from the fixed lookup table."""
+    entries = F.collect_list(F.struct("topping_id", "topping_name"))
+    return toppings.filter(F.col("topping_id").isNotNull()).agg(F.map_from_entries(entries)).scalar()
+
+
+def _names(ids: Column, names: Column) -> Column:
+    """Component names of ``ids`` in listed order; an unknown id shows as its number."""
+    return F.array_join(
+        F.transform(ids, lambda i: F.coalesce(F.try_element_at(names, i), i.cast("string"))), ", "
+    )
+
+
+def item_labels(lines: DataFrame, pizza_names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Every order line with a ticket label such as
+    ``'Meatlovers - Exclude Cheese - Extra Bacon, Chicken'``.
+
+    Components keep the order in which they were typed, repeats included;
+    a pizza or component without a name row shows its id.
+    """
+    excluded, extra = id_list("exclusions"), id_list("extras")
+    names = F.col("_names")
+    pizza = F.coalesce(
+        F.col("pizza_name"), F.concat(F.lit("Pizza "), F.col("pizza_id").cast("string")),
+        F.lit("Unknown pizza"),
+    )
+    label = F.concat(
+        pizza,
+        F.when(F.size(excluded) > 0, F.concat(F.lit(" - Exclude "), _names(excluded, names)))
+        .otherwise(F.lit("")),
+        F.when(F.size(extra) > 0, F.concat(F.lit(" - Extra "), _names(extra, names)))
+        .otherwise(F.lit("")),
+    )
+    # The name map is a scalar subquery; lambdas may only read columns, so it
+    # is attached as a column first.
+    named = lines.join(pizza_names.select("pizza_id", "pizza_name"), "pizza_id", "left").withColumn(
+        "_names", component_name_map(toppings)
+    )
+    return named.select(
+        "order_id", "customer_id", "pizza_id", "exclusions", "extras", label.alias("item_label")
+    )
+
+
+def ingredient_totals(lines: DataFrame, runs: DataFrame, recipes: DataFrame,
+                      toppings: DataFrame) -> DataFrame:
+    """topping_id, topping_name, quantity used by all delivered pizzas, most used first.
+
+    A delivered pizza uses every component of its recipe that was not
+    excluded, plus one portion per listed extra.  Lines are first counted
+    per (pizza, exclusions, extras), so the per-component expansion runs
+    over the few distinct combinations rather than over every pizza.
+    """
+    combos = delivered_lines(lines, runs).groupBy("pizza_id", "exclusions", "extras").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    recipe_ids = recipes.select(
+        "pizza_id", id_list(F.regexp_replace("toppings", " ", "")).alias("recipe")
+    )
+    empty = F.array().cast("array<int>")
+    with_recipe = combos.join(recipe_ids, "pizza_id", "left").select(
+        "n",
+        F.coalesce("recipe", empty).alias("recipe"),
+        F.coalesce(id_list("exclusions"), empty).alias("excluded"),
+        F.coalesce(id_list("extras"), empty).alias("extra"),
+    )
+    kept = F.filter("recipe", lambda r: ~F.array_contains(F.col("excluded"), r))
+    uses = with_recipe.select("n", F.explode(F.concat(kept, F.col("extra"))).alias("topping_id"))
+    counts = uses.groupBy("topping_id").agg(F.sum("n").cast("bigint").alias("quantity"))
+    known = toppings.select("topping_id", "topping_name")
+    return (
+        known.join(counts, "topping_id", "full_outer")
+        .select("topping_id", "topping_name",
+                F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"))
+        .orderBy(F.desc("quantity"), F.asc("topping_id"))
+    )

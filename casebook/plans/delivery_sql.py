@@ -205,7 +205,8 @@ s AS (
     COUNT(*) FILTER (WHERE r.cancellation IS NULL) AS delivered,
     COUNT(*) FILTER (WHERE r.cancellation IS NOT NULL) AS cancelled,
     CAST(COALESCE(SUM(pl.n) FILTER (WHERE r.cancellation IS NULL), 0) AS BIGINT) AS lines_delivered,
-    AVG(CAST(r.distance_km AS DOUBLE)) FILTER (WHERE r.cancellation IS NULL) AS avg_distance_km,
+    CAST(SUM(r.distance_km) FILTER (WHERE r.cancellation IS NULL) AS DOUBLE)
+      / COUNT(r.distance_km) FILTER (WHERE r.cancellation IS NULL) AS avg_distance_km,
     AVG(CAST(r.distance_km AS DOUBLE) * 60 / r.duration_min) FILTER (
       WHERE r.cancellation IS NULL AND r.distance_km IS NOT NULL AND r.duration_min > 0)
       AS avg_speed_kmh
@@ -246,3 +247,45 @@ SELECT CAST(order_time AS DATE) AS order_date, CAST(hour(order_time) AS INTEGER)
   COUNT(*) AS pizzas_ordered
 FROM customer_orders GROUP BY 1, 2
 """
+
+_IDS = "list_filter(list_transform(string_split({c}, ','), lambda p: TRY_CAST(trim(p) AS INTEGER)), lambda v: v IS NOT NULL)"
+
+ITEM_LABELS = _CLEAN + f"""
+, numbered AS (
+  SELECT *, row_number() OVER () AS rid FROM lines
+), listed AS (
+  SELECT rid, 'x' AS kind, unnest(l) AS id, generate_subscripts(l, 1) AS pos
+  FROM (SELECT rid, {_IDS.format(c="exclusions")} AS l FROM numbered)
+  UNION ALL
+  SELECT rid, 'e', unnest(l), generate_subscripts(l, 1)
+  FROM (SELECT rid, {_IDS.format(c="extras")} AS l FROM numbered)
+), named AS (
+  SELECT l.rid, l.kind,
+    string_agg(COALESCE(t.topping_name, CAST(l.id AS VARCHAR)), ', ' ORDER BY l.pos) AS names
+  FROM listed l LEFT JOIN pizza_toppings t ON l.id = t.topping_id
+  GROUP BY l.rid, l.kind
+)
+SELECT n.order_id, n.customer_id, n.pizza_id, n.exclusions, n.extras,
+  COALESCE(p.pizza_name, 'Pizza ' || CAST(n.pizza_id AS VARCHAR), 'Unknown pizza')
+  || COALESCE(' - Exclude ' || x.names, '') || COALESCE(' - Extra ' || e.names, '') AS item_label
+FROM numbered n
+LEFT JOIN pizza_names p ON n.pizza_id = p.pizza_id
+LEFT JOIN named x ON x.rid = n.rid AND x.kind = 'x'
+LEFT JOIN named e ON e.rid = n.rid AND e.kind = 'e'
+"""
+
+INGREDIENT_TOTALS = _CLEAN + f"""
+, uses AS (
+  SELECT unnest(list_concat(
+      list_filter(COALESCE({_IDS.format(c="replace(r.toppings, ' ', '')")}, []),
+                  lambda v: NOT list_contains(COALESCE({_IDS.format(c="d.exclusions")}, []), v)),
+      COALESCE({_IDS.format(c="d.extras")}, []))) AS topping_id
+  FROM dl d LEFT JOIN pizza_recipes r ON d.pizza_id = r.pizza_id
+), c AS (
+  SELECT topping_id, COUNT(*) AS quantity FROM uses GROUP BY topping_id
+)
+SELECT COALESCE(t.topping_id, c.topping_id) AS topping_id, t.topping_name,
+  CAST(COALESCE(c.quantity, 0) AS BIGINT) AS quantity
+FROM pizza_toppings t FULL OUTER JOIN c ON t.topping_id = c.topping_id
+ORDER BY quantity DESC, topping_id ASC
+"""

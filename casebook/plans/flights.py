@@ -150,3 +150,13 @@ def monthly_carrier_rank(flights: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("year", "month").orderBy(F.asc_nulls_last("mean_arr_delay"))
     return monthly.withColumn("rank", F.rank().over(order).cast("bigint"))
+
+
+def route_delays(flights: DataFrame) -> DataFrame:
+    """origin, dest, flights, cancelled, mean_dep_delay, mean_arr_delay per route."""
+    return flights.groupBy("origin", "dest").agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(F.col("dep_time").isNull()).alias("cancelled"),
+        F.avg("dep_delay").alias("mean_dep_delay"),
+        F.avg("arr_delay").alias("mean_arr_delay"),
+    )

@@ -103,3 +103,9 @@ DAILY_DELAY_COUNTS = """
 SELECT year, month, day, COUNT(*) AS flights, AVG(dep_delay) AS delay
 FROM flights GROUP BY year, month, day
 """
+
+ROUTE_DELAYS = """
+SELECT origin, dest, COUNT(*) AS flights, COUNT(*) FILTER (WHERE dep_time IS NULL) AS cancelled,
+  AVG(dep_delay) AS mean_dep_delay, AVG(arr_delay) AS mean_arr_delay
+FROM flights GROUP BY origin, dest
+"""

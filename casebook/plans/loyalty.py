@@ -358,3 +358,26 @@ def daily_customers_approx(purchases: DataFrame) -> DataFrame:
             F.approx_count_distinct("customer_id", DISTINCT_RSD).alias("customers"),
         )
     )
+
+
+def monthly_points(
+    purchases: DataFrame,
+    members: DataFrame,
+    menu: DataFrame,
+    rate: int = POINTS_PER_UNIT,
+    bonus_products: Sequence[int] = BONUS_PRODUCTS,
+    multiplier: int = BONUS_MULTIPLIER,
+    promo_days: int = PROMO_DAYS,
+) -> DataFrame:
+    """customer_id, month (first day), points earned that month under the promotion rules.
+
+    Summing a customer's months up to a month end gives the balance at that
+    date; purchases without a date form a NULL month.
+    """
+    rows = _with_membership(purchase_counts(purchases), members)
+    priced = rows.join(menu.select("product_id", "price"), "product_id", "left")
+    promo = F.datediff(F.col("order_date"), F.col("join_date")).between(0, promo_days - 1)
+    factor = _points_factor(F.col("product_id"), rate, bonus_products, multiplier, promo)
+    return priced.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
+        F.sum(F.col("price") * factor * F.col("n")).cast("bigint").alias("points")
+    )

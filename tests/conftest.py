@@ -54,23 +54,32 @@ def duck_rows(sql: str, folder: str, tables: list[str]) -> tuple[list[str], list
 
 def _norm(value):
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, 6)
+        return None if math.isnan(value) else value
     if isinstance(value, decimal.Decimal):
-        return round(float(value), 6)
+        return float(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     return value
 
 
 def _key(row):
-    return tuple((v is None, str(type(v)), v) if v is not None else (True, "", 0) for v in row)
+    return tuple(
+        (True, "", 0) if v is None else (False, str(type(v)), round(v, 6) if isinstance(v, float) else v)
+        for v in row
+    )
+
+
+def _same(got, want) -> bool:
+    if isinstance(got, float) and isinstance(want, float):
+        return math.isclose(got, want, rel_tol=1e-9, abs_tol=1e-9)
+    return got == want
 
 
 def assert_same_rows(df: DataFrame, expected: tuple[list[str], list[tuple]],
                      order_by: list[str] | None = None):
     """Compare ``df`` with DuckDB output: same columns, same rows as a bag.
 
-    Doubles compare to 6 decimals.  With ``order_by`` the sequence of those
+    Doubles compare with a relative tolerance of 1e-9.  With ``order_by`` the sequence of those
     columns must match too (rows tying on them may come in any order).
     """
     columns, rows = expected
@@ -84,4 +93,4 @@ def assert_same_rows(df: DataFrame, expected: tuple[list[str], list[tuple]],
     want = sorted(want, key=_key)
     assert len(got) == len(want)
     for g, w in zip(got, want):
-        assert g == w
+        assert len(g) == len(w) and all(_same(a, b) for a, b in zip(g, w)), (g, w)

@@ -163,3 +163,16 @@ def test_sign_ups_before_origin(spark):
         DELIVERY_SCHEMAS["runners"])
     weeks = as_dict(delivery.signup_weeks(runners), "week", "runners_registered")
     assert weeks == {-1: 2, -2: 1, None: 1}
+
+
+def test_item_labels(t):
+    labels = sorted(r.item_label for r in delivery.item_labels(
+        t["lines"], t["pizza_names"], t["pizza_toppings"]).filter("order_id = 10").collect())
+    assert labels == ["Meatlovers", "Meatlovers - Exclude BBQ Sauce, Mushrooms - Extra Bacon, Cheese"]
+
+
+def test_ingredient_totals(t):
+    rows = delivery.ingredient_totals(t["lines"], t["runs"], t["pizza_recipes"], t["pizza_toppings"]).collect()
+    assert {r.topping_id: r.quantity for r in rows} == {
+        1: 12, 2: 8, 3: 9, 4: 10, 5: 9, 6: 11, 7: 3, 8: 9, 9: 3, 10: 9, 11: 3, 12: 3}
+    assert [r.topping_name for r in rows[:3]] == ["Bacon", "Mushrooms", "Cheese"]

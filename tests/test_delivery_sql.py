@@ -37,6 +37,8 @@ CASES = {
     "runs_validation": (jobs.runs_validation, sql.RUNS_VALIDATION),
     "order_fact": (jobs.order_fact, sql.ORDER_FACT),
     "load_tables": (jobs.load_tables, sql.LOAD_TABLES),
+    "item_labels": (jobs.item_labels, sql.ITEM_LABELS),
+    "ingredient_totals": (jobs.ingredient_totals, sql.INGREDIENT_TOTALS),
 }
 
 ORDERED = {"hourly_profile": ["hour_of_day"], "weekday_profile": ["day_name"]}

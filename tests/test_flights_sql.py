@@ -22,6 +22,7 @@ CASES = {
     "monthly_carrier_rank": (jobs.monthly_carrier_rank, sql.MONTHLY_CARRIER_RANK),
     "delay_fit": (jobs.delay_fit, sql.DELAY_FIT),
     "load_tables": (jobs.load_tables, sql.LOAD_TABLES),
+    "route_delays": (jobs.route_delays, sql.ROUTE_DELAYS),
 }
 
 ORDERED = {

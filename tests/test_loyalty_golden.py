@@ -160,3 +160,10 @@ def test_empty_input(spark):
     menu = spark.createDataFrame([], LOYALTY_SCHEMAS["menu"])
     assert loyalty.top_product(empty, menu).count() == 0
     assert loyalty.total_spend(empty, menu).count() == 0
+
+
+def test_monthly_points_add_up(t):
+    rows = {(r.customer_id, r.month): r.points
+            for r in loyalty.monthly_points(t["purchases"], t["members"], t["menu"]).collect()}
+    assert rows == {("A", D(2021, 1, 1)): 1370, ("B", D(2021, 1, 1)): 940, ("B", D(2021, 2, 1)): 120,
+                    ("C", D(2021, 1, 1)): 360}

@@ -15,17 +15,18 @@ JOBS = {
         "total_spend", "visit_days", "first_basket", "top_product", "top_product_by_customer",
         "favourite_products", "first_after_joining", "last_before_joining", "pre_member_totals",
         "points", "promo_points", "member_ledger", "ranked_ledger", "customer_summary",
-        "daily_customers_approx"]},
+        "daily_customers_approx", "monthly_points"]},
     **{f"delivery.{n}": getattr(delivery, n) for n in [
         "clean_lines", "clean_runs", "item_count", "order_count", "by_courier", "by_item",
         "customer_mix", "largest_order", "changed_items", "both_changes", "duration_range",
         "hourly_profile", "weekday_profile", "signup_weeks", "pickup_minutes", "prep_by_size",
         "customer_distance", "recipe_components", "top_extra", "top_exclusion", "component_usage",
-        "courier_scorecard", "pickup_quantiles_approx", "runs_validation"]},
+        "courier_scorecard", "pickup_quantiles_approx", "runs_validation", "item_labels",
+        "ingredient_totals"]},
     **{f"flights.{n}": getattr(flights, n) for n in [
         "add_metrics", "metrics_only", "most_delayed", "mean_delay", "daily_delay", "null_profile",
         "enriched_sample", "delay_quantiles_approx", "distinct_planes_approx", "delay_fit",
-        "dest_delay_summary", "monthly_carrier_rank"]},
+        "dest_delay_summary", "monthly_carrier_rank", "route_delays"]},
 }
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin",
