@@ -99,8 +99,14 @@ def enriched(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> Data
 
 def enriched_sample(flights: DataFrame, airports: DataFrame, planes: DataFrame,
                     n: int = 8, seed: int = 42) -> DataFrame:
-    """``n`` enriched flights chosen reproducibly with ``seed``."""
-    return seeded_sample(enriched(flights, airports, planes), n, seed)
+    """``n`` enriched flights chosen reproducibly with ``seed``.
+
+    The lookup keys are unique, so every flight has exactly one enriched
+    row: the flights are sampled first and only the chosen ``n`` are joined,
+    instead of enriching the whole table to keep ``n`` rows.
+    """
+    chosen = seeded_sample(flights.select(*FLIGHT_COLUMNS), n, seed)
+    return enriched(chosen, airports, planes)
 
 
 def delay_quantiles_approx(flights: DataFrame) -> DataFrame:
