@@ -1,7 +1,7 @@
 """Reusable relational operators composed from Spark's built-in ones."""
 
 from casebook.operators.lists import ordered_value_lists, repeated_join, sorted_entries
-from casebook.operators.ranking import rows_at_max, seeded_sample, single_winner, top_k, winner_key
+from casebook.operators.ranking import rows_at_max, seeded_sample, single_winner, top_k
 from casebook.operators.relational import null_profile, star_join, zero_filled
 from casebook.operators.stats import approx_distinct, approx_quantiles, least_squares
 
@@ -18,6 +18,5 @@ __all__ = [
     "sorted_entries",
     "star_join",
     "top_k",
-    "winner_key",
     "zero_filled",
 ]

@@ -32,14 +32,6 @@ def single_winner(df: DataFrame, metric: str, key: str) -> DataFrame:
     return top_k(df.filter(F.col(metric).isNotNull()), 1, [F.desc(metric), F.asc(key)])
 
 
-def winner_key(df: DataFrame, metric: str, key: str) -> Column:
-    """Scalar column: ``key`` of :func:`single_winner`, NULL for empty input."""
-    best = df.filter(F.col(metric).isNotNull()).agg(
-        F.max_by(F.col(key), F.struct(F.col(metric), -F.col(key))).alias(key)
-    )
-    return best.scalar()
-
-
 def seeded_sample(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """``n`` rows chosen pseudo-randomly but reproducibly (all rows when fewer).
 

@@ -46,14 +46,16 @@ def search_reports(reports: DataFrame, date: int, kind: str, city: str) -> DataF
 def street_ends(person: DataFrame, street_fragment: str) -> DataFrame:
     """People at the lowest and highest house number of the matching streets, ties kept.
 
-    The two extremes are scalar subqueries over the matching people,
+    Both extremes come from one scalar subquery over the matching people,
     evaluated once; no window or self-join over all people is needed.
     """
     matching = person.filter(contains_ci("address_street_name", street_fragment))
-    lowest = matching.agg(F.min("address_number")).scalar()
-    highest = matching.agg(F.max("address_number")).scalar()
-    ends = (F.col("address_number") == lowest) | (F.col("address_number") == highest)
-    return matching.filter(ends).select(*PERSON_COLUMNS)
+    bounds = matching.agg(
+        F.struct(F.min("address_number").alias("lo"), F.max("address_number").alias("hi"))
+    ).scalar()
+    number = F.col("address_number")
+    ends = (number == F.col("_bounds.lo")) | (number == F.col("_bounds.hi"))
+    return matching.withColumn("_bounds", bounds).filter(ends).select(*PERSON_COLUMNS)
 
 
 def search_person(person: DataFrame, name_fragment: str, street_fragment: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casebook.operators.lists import ordered_value_lists
-from casebook.operators.ranking import rows_at_max, winner_key
+from casebook.operators.ranking import rows_at_max
 from casebook.operators.stats import DISTINCT_RSD
 
 # Default reward rules: points per currency unit, products earning the bonus,
@@ -109,18 +109,16 @@ def first_basket(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return _basket_lists(basket, menu, "first_purchase_ids", "first_purchase_names")
 
 
-def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """customer_id, most_popular_item_ids, most_popular_item_names.
+def _customer_product_counts(purchases: DataFrame) -> DataFrame:
+    """One row per (customer_id, product_id) with ``n`` purchases, NULL products included."""
+    return purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
 
-    Each customer's most-bought products, ties kept, each product once.
-    """
-    per_product = (
-        purchases.filter(F.col("product_id").isNotNull())
-        .groupBy("customer_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+
+def _favourites(per_product: DataFrame, menu: DataFrame) -> DataFrame:
+    """Favourite lists from counts per (customer_id, product_id)."""
+    known = per_product.filter(F.col("product_id").isNotNull())
     best = F.max("n").over(Window.partitionBy("customer_id"))
-    favourites = per_product.withColumn("_best", best).filter(F.col("n") == F.col("_best"))
+    favourites = known.withColumn("_best", best).filter(F.col("n") == F.col("_best"))
     named = favourites.join(_prices(menu), "product_id", "left")
     return ordered_value_lists(
         named,
@@ -131,6 +129,14 @@ def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     )
 
 
+def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """customer_id, most_popular_item_ids, most_popular_item_names.
+
+    Each customer's most-bought products, ties kept, each product once.
+    """
+    return _favourites(_customer_product_counts(purchases), menu)
+
+
 def _member_counts(purchases: DataFrame, members: DataFrame) -> DataFrame:
     """Purchase counts of customers with a known join date, with that date."""
     known = members.filter(F.col("join_date").isNotNull()).select("customer_id", "join_date")
@@ -187,16 +193,28 @@ def top_product_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """customer_id, product_id, product_name, n_purchased.
 
     How often each customer bought the overall best seller (lowest id among
-    tied products); NULL for customers who never bought it.  The best seller
-    and its name are scalar subqueries, computed once and inlined.
+    tied products); NULL for customers who never bought it.  Purchases are
+    counted once per (customer, product).  The best seller is a scalar
+    subquery over those same counts, referenced once, so the raw table is
+    read once and the count shuffle can be reused; its name is looked up in
+    the menu after aggregating.
     """
-    best_id = winner_key(_product_counts(purchases), "purchases", "product_id")
-    best_name = menu.filter(F.col("product_id") == best_id).agg(F.max("product_name")).scalar()
-    bought = F.count_if(F.coalesce(F.col("product_id") == best_id, F.lit(False)))
-    return purchases.groupBy("customer_id").agg(
-        best_id.cast("int").alias("product_id"),
-        best_name.alias("product_name"),
-        F.nullif(bought, F.lit(0)).cast("bigint").alias("n_purchased"),
+    per_product = _customer_product_counts(purchases)
+    totals = per_product.groupBy("product_id").agg(F.sum("n").alias("purchases"))
+    ranking = F.struct(F.col("product_id").isNotNull(), F.col("purchases"), -F.col("product_id"))
+    best_id = totals.agg(F.max_by("product_id", ranking)).scalar()
+    per_customer = (
+        per_product.withColumn("_best", best_id)
+        .groupBy("customer_id")
+        .agg(
+            F.max("_best").cast("int").alias("product_id"),
+            F.sum(F.when(F.col("product_id") == F.col("_best"), F.col("n"))).cast("bigint")
+            .alias("n_purchased"),
+        )
+    )
+    names = menu.select("product_id", "product_name")
+    return per_customer.join(names, "product_id", "left").select(
+        "customer_id", "product_id", "product_name", "n_purchased"
     )
 
 
@@ -319,8 +337,10 @@ def customer_summary(
     promo_days: int = PROMO_DAYS,
 ) -> DataFrame:
     """One profile row per customer: spend, visit days, both points schemes,
-    favourite products, join date and membership flag, in one aggregation
-    over purchase counts plus the favourites lists.
+    favourite products, join date and membership flag.
+
+    The raw purchases are read and counted once; the profile aggregation
+    and the favourites lists both start from those counts.
     """
     rows = _with_membership(purchase_counts(purchases), members)
     priced = rows.join(menu.select("product_id", "price"), "product_id", "left")
@@ -335,7 +355,8 @@ def customer_summary(
         F.sum(value * boosted).cast("bigint").alias("promo_points"),
         F.max("join_date").alias("join_date"),
     )
-    favourites = favourite_products(purchases, menu).select("customer_id", "most_popular_item_ids")
+    per_product = rows.groupBy("customer_id", "product_id").agg(F.sum("n").alias("n"))
+    favourites = _favourites(per_product, menu).select("customer_id", "most_popular_item_ids")
     return profile.join(favourites, "customer_id", "left").select(
         "customer_id",
         "total_spent",

@@ -15,8 +15,9 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster this setting names distributed storage, so stream
     checkpoints, merged tables and staged files written under it survive the
-    loss of any executor.  Only when it is unset (a laptop or a test) a
-    folder is made here and registered as the checkpoint folder.
+    loss of any executor.  Only a local session without the setting (a
+    laptop or a test) gets a folder made here; a cluster session without it
+    is an error, since a machine-local folder would not survive.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
@@ -24,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
     local = tempfile.mkdtemp(prefix="casebook-")
     spark.sparkContext.setCheckpointDir(local)
     return local
