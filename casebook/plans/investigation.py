@@ -46,16 +46,15 @@ def search_reports(reports: DataFrame, date: int, kind: str, city: str) -> DataF
 def street_ends(person: DataFrame, street_fragment: str) -> DataFrame:
     """People at the lowest and highest house number of the matching streets, ties kept.
 
-    Both extremes come from one scalar subquery over the matching people,
-    evaluated once; no window or self-join over all people is needed.
+    One aggregation finds both extremes; the matching people are then
+    semi-joined with those (at most two) numbers, so no window or self-join
+    over all people is needed and each person appears once.
     """
     matching = person.filter(contains_ci("address_street_name", street_fragment))
-    bounds = matching.agg(
-        F.struct(F.min("address_number").alias("lo"), F.max("address_number").alias("hi"))
-    ).scalar()
-    number = F.col("address_number")
-    ends = (number == F.col("_bounds.lo")) | (number == F.col("_bounds.hi"))
-    return matching.withColumn("_bounds", bounds).filter(ends).select(*PERSON_COLUMNS)
+    extremes = matching.agg(
+        F.array(F.min("address_number"), F.max("address_number")).alias("ends")
+    ).select(F.explode("ends").alias("address_number"))
+    return matching.join(extremes, "address_number", "left_semi").select(*PERSON_COLUMNS)
 
 
 def search_person(person: DataFrame, name_fragment: str, street_fragment: str) -> DataFrame:
@@ -165,7 +164,8 @@ PROFILE_COLUMNS = (
 )
 
 
-def _profile_of(listed: DataFrame, license: DataFrame, income: DataFrame) -> DataFrame:
+def _profile_of(listed: DataFrame, license: DataFrame, income: DataFrame,
+                keep: Sequence[str] = ()) -> DataFrame:
     cars = license.select(
         F.col("id").alias("license_id"), "age", "height", "eye_color", "hair_color", "gender",
         "plate_number", "car_make", "car_model",
@@ -173,7 +173,7 @@ def _profile_of(listed: DataFrame, license: DataFrame, income: DataFrame) -> Dat
     return (
         listed.join(cars, "license_id", "left")
         .join(income.select("ssn", "annual_income"), "ssn", "left")
-        .select(*PROFILE_COLUMNS)
+        .select(*keep, *PROFILE_COLUMNS)
     )
 
 
@@ -227,17 +227,14 @@ def case_file(
         tables["event_checkin"], tables["person"], tables["license"], *event
     ).select(F.col("person_id").alias("id"), F.lit("repeat_attendee").alias("lead"))
     leads = suspects.unionByName(backers).distinct()
-    said = (
-        tables["interview"].join(leads.select("id").distinct(),
-                                 F.col("person_id") == F.col("id"), "left_semi")
-        .groupBy(F.col("person_id").alias("id"))
-        .agg(F.count(F.lit(1)).alias("interviews"))
+    said = tables["interview"].groupBy(F.col("person_id").alias("id")).agg(
+        F.count(F.lit(1)).alias("interviews")
     )
-    found = profiles(tables["person"], tables["license"], tables["income"], leads)
+    people = leads.join(tables["person"], "id")
     report_count = reports.agg(F.count(F.lit(1))).scalar()
     witness_count = witnesses.agg(F.count(F.lit(1))).scalar()
     return (
-        leads.join(found, "id")
+        _profile_of(people, tables["license"], tables["income"], keep=["lead"])
         .join(said, "id", "left")
         .select(
             "lead", *PROFILE_COLUMNS,
