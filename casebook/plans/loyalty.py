@@ -342,7 +342,8 @@ def customer_summary(
     The raw purchases are read and counted once; the profile aggregation
     and the favourites lists both start from those counts.
     """
-    rows = _with_membership(purchase_counts(purchases), members)
+    counts = purchase_counts(purchases)
+    rows = _with_membership(counts, members)
     priced = rows.join(menu.select("product_id", "price"), "product_id", "left")
     value = F.col("price") * F.col("n")
     plain = _points_factor(F.col("product_id"), rate, bonus_products, multiplier)
@@ -355,7 +356,7 @@ def customer_summary(
         F.sum(value * boosted).cast("bigint").alias("promo_points"),
         F.max("join_date").alias("join_date"),
     )
-    per_product = rows.groupBy("customer_id", "product_id").agg(F.sum("n").alias("n"))
+    per_product = counts.groupBy("customer_id", "product_id").agg(F.sum("n").alias("n"))
     favourites = _favourites(per_product, menu).select("customer_id", "most_popular_item_ids")
     return profile.join(favourites, "customer_id", "left").select(
         "customer_id",
