@@ -4,6 +4,11 @@ Each function takes a streaming DataFrame of raw rows and a state folder on
 shared storage, merges every available micro-batch into a keyed table (see
 :mod:`casebook.streaming.merge`) and returns that table.  Late rows simply
 update their own key: no watermark drops anything.
+
+Each table is split into parts by its key so a batch rewrites little:
+order ids arrive roughly in order, so runs are split into id ranges; day
+and hour counts are split by month; customer balances, whose keys have no
+locality, into hash buckets.
 """
 
 from __future__ import annotations
@@ -15,35 +20,52 @@ from casebook.plans.delivery import clean_runs
 from casebook.plans.loyalty import points
 from casebook.streaming.merge import SnapshotTable, add_by_key, merge_stream, replace_by_key
 
+# Hash buckets of the customer balance table.
+BALANCE_BUCKETS = 64
+# Width of the order-id ranges of the runs table.
+ORDER_RANGE = 1_000_000
+
+
+def _month(year, month):
+    return year * 100 + month
 
-def points_balance(spark: SparkSession, purchases: DataFrame, menu: DataFrame,
-                   state_dir: str) -> DataFrame:
+
+def points_balance(spark: SparkSession, purchases: DataFrame, menu: DataFrame, state_dir: str,
+                   buckets: int = BALANCE_BUCKETS) -> DataFrame:
     """customer_id, points: balances merged batch by batch from streamed purchases.
 
     Every batch is priced with the same rules as the batch points analysis
     and added to the balances of its customers.
     """
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return add_by_key(previous, points(batch, menu), ["customer_id"], ["points"])
-
-    table = SnapshotTable(spark, f"{state_dir}/balance")
-    return merge_stream(purchases, table, merge, f"{state_dir}/_checkpoint")
+    part = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
+    table = SnapshotTable(spark, f"{state_dir}/balance", part)
+    return merge_stream(
+        purchases,
+        table,
+        lambda batch: points(batch, menu),
+        lambda previous, keyed: add_by_key(previous, keyed, ["customer_id"], ["points"]),
+        f"{state_dir}/_checkpoint",
+    )
 
 
-def runs_table(spark: SparkSession, runner_orders: DataFrame, state_dir: str) -> DataFrame:
+def runs_table(spark: SparkSession, runner_orders: DataFrame, state_dir: str,
+               order_range: int = ORDER_RANGE) -> DataFrame:
     """Cleaned runs keyed by order_id, merged from streamed courier records.
 
     Each batch is cleaned like the batch analysis; a known order is replaced
     by its incoming record and an unknown one inserted, so re-sent and late
-    records never duplicate an order.
+    records never duplicate an order.  Only the id ranges a batch touches
+    are rewritten.
     """
-
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        return replace_by_key(previous, clean_runs(batch), ["order_id"])
-
-    table = SnapshotTable(spark, f"{state_dir}/runs")
-    return merge_stream(runner_orders, table, merge, f"{state_dir}/_checkpoint")
+    part = F.floor(F.col("order_id") / F.lit(order_range))
+    table = SnapshotTable(spark, f"{state_dir}/runs", part)
+    return merge_stream(
+        runner_orders,
+        table,
+        clean_runs,
+        lambda previous, keyed: replace_by_key(previous, keyed, ["order_id"]),
+        f"{state_dir}/_checkpoint",
+    )
 
 
 def hourly_counts(spark: SparkSession, customer_orders: DataFrame, state_dir: str) -> DataFrame:
@@ -51,16 +73,23 @@ def hourly_counts(spark: SparkSession, customer_orders: DataFrame, state_dir: st
 
     Late lines add to their own hour however late they arrive.
     """
+    keys = ["order_date", "hour_of_day"]
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        counts = batch.groupBy(
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(
             F.to_date("order_time").alias("order_date"),
             F.hour("order_time").alias("hour_of_day"),
         ).agg(F.count(F.lit(1)).alias("pizzas_ordered"))
-        return add_by_key(previous, counts, ["order_date", "hour_of_day"], ["pizzas_ordered"])
 
-    table = SnapshotTable(spark, f"{state_dir}/hourly")
-    return merge_stream(customer_orders, table, merge, f"{state_dir}/_checkpoint")
+    part = _month(F.year("order_date"), F.month("order_date"))
+    table = SnapshotTable(spark, f"{state_dir}/hourly", part)
+    return merge_stream(
+        customer_orders,
+        table,
+        prepare,
+        lambda previous, keyed: add_by_key(previous, keyed, keys, ["pizzas_ordered"]),
+        f"{state_dir}/_checkpoint",
+    )
 
 
 def daily_delay(spark: SparkSession, flights: DataFrame, state_dir: str) -> DataFrame:
@@ -70,17 +99,23 @@ def daily_delay(spark: SparkSession, flights: DataFrame, state_dir: str) -> Data
     delays; the mean is derived from them, so late records update it exactly.
     """
     keys = ["year", "month", "day"]
+    measures = ["flights", "delay_sum", "delay_n"]
 
-    def merge(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
-        sums = batch.groupBy(*keys).agg(
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(*keys).agg(
             F.count(F.lit(1)).alias("flights"),
             F.sum("dep_delay").cast("bigint").alias("delay_sum"),
             F.count("dep_delay").alias("delay_n"),
         )
-        return add_by_key(previous, sums, keys, ["flights", "delay_sum", "delay_n"])
 
-    table = SnapshotTable(spark, f"{state_dir}/daily")
-    merged = merge_stream(flights, table, merge, f"{state_dir}/_checkpoint")
+    table = SnapshotTable(spark, f"{state_dir}/daily", _month(F.col("year"), F.col("month")))
+    merged = merge_stream(
+        flights,
+        table,
+        prepare,
+        lambda previous, keyed: add_by_key(previous, keyed, keys, measures),
+        f"{state_dir}/_checkpoint",
+    )
     return merged.select(
         *keys,
         "flights",

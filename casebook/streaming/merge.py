@@ -2,24 +2,29 @@
 
 Structured Streaming records which files each micro-batch read in its
 checkpoint, and replays an unfinished batch with the same files and the
-same batch id after a restart.  The target table is kept as one immutable
-snapshot per batch id plus a manifest listing committed snapshots:
-
-* batch ``k`` reads the snapshot of batch ``k - 1``, merges its own rows in
-  and writes a new snapshot folder, then appends ``(k, folder)`` to the
+same batch id after a restart.  The target table is split into parts by an
+expression of its key (a range of order ids, a month, a hash bucket of the
+customer) and stored as immutable part folders plus a manifest of
+``(batch_id, part, path, committed_at)`` rows:
+
+* batch ``k`` finds the parts its rows touch, reads the latest version of
+  only those parts committed by batches before ``k``, merges its rows in,
+  writes the new versions under a fresh folder and appends them to the
   manifest;
-* a replayed batch ``k`` starts again from snapshot ``k - 1``, so nothing is
-  counted twice, and the latest manifest entry for ``k`` wins.
-
-Nothing is ever overwritten or deleted, and every file lives under one state
-folder on shared storage, so the job survives the loss of any executor or
-of the driver.  Each batch rewrites the whole keyed table, which suits
-tables keyed by customer, courier or day; much larger keyed tables would be
-bucketed by key so that a batch rewrites only the buckets it touches.
+* a replayed batch ``k`` starts again from the same versions, so nothing is
+  counted twice, and the latest commit of a part wins;
+* readers take the latest version of every part.
+
+A batch therefore rewrites only the parts it touches: recent order ranges,
+the current month, or for keys without locality a fraction of hash buckets.
+Nothing is ever overwritten or deleted, and every file lives under one
+state folder on shared storage, so the job survives the loss of any
+executor or of the driver.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -29,40 +34,64 @@ from pyspark.sql import functions as F
 
 MergeFn = Callable[[DataFrame | None, DataFrame], DataFrame]
 
+_PART = "_part"
+_MANIFEST_SCHEMA = "batch_id long, part long, path string, committed_at long"
+
 
 class SnapshotTable:
-    """A keyed table stored as committed snapshots under ``root``."""
+    """A keyed table stored as versioned part folders under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``part`` maps a row to its part number; every row of one key must land
+    in the same part.  Without it the table is a single part.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, part: Column | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.manifest = f"{self.root}/_manifest"
+        whole = F.lit(0)
+        self.part = F.coalesce(part if part is not None else whole, F.lit(-1)).cast("long")
 
-    def _entries(self) -> DataFrame | None:
+    def entries(self) -> DataFrame | None:
+        """The manifest: one row per committed part version, None before the first commit."""
         try:
-            return self.spark.read.schema("batch_id long, path string").parquet(self.manifest)
+            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest)
         except AnalysisException:
             return None
 
-    def snapshot_path(self, batch_id: int | None = None) -> str | None:
-        """Folder of the committed snapshot of ``batch_id`` (latest when None)."""
-        entries = self._entries()
-        if entries is None:
-            return None
-        if batch_id is not None:
-            entries = entries.filter(F.col("batch_id") == batch_id)
-        row = entries.orderBy(F.desc("batch_id")).select("path").limit(1).collect()
-        return row[0]["path"] if row else None
-
-    def read(self, batch_id: int | None = None) -> DataFrame | None:
-        path = self.snapshot_path(batch_id)
-        return None if path is None else self.spark.read.parquet(path)
+    def part_paths(self, before_batch: int | None = None,
+                   parts: Sequence[int] | None = None) -> list[str]:
+        """Folders of the latest committed version of each part.
 
-    def commit(self, batch_id: int, df: DataFrame) -> None:
-        path = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.parquet(path)
-        entry = self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
-        entry.coalesce(1).write.mode("append").parquet(self.manifest)
+        Only commits of batches before ``before_batch`` count when it is
+        given; only ``parts`` are returned when they are given.  The list is
+        one path per part, bounded by the number of parts.
+        """
+        entries = self.entries()
+        if entries is None:
+            return []
+        if before_batch is not None:
+            entries = entries.filter(F.col("batch_id") < before_batch)
+        if parts is not None:
+            entries = entries.filter(F.col("part").isin(*parts))
+        latest = entries.groupBy("part").agg(
+            F.max_by("path", F.struct("batch_id", "committed_at")).alias("path")
+        )
+        return [row["path"] for row in latest.collect()]
+
+    def read(self, before_batch: int | None = None,
+             parts: Sequence[int] | None = None) -> DataFrame | None:
+        paths = self.part_paths(before_batch, parts)
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def commit(self, batch_id: int, rows: DataFrame, parts: Sequence[int]) -> None:
+        """Write the new versions of ``parts`` (all rows of those parts) and record them."""
+        folder = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+        rows.withColumn(_PART, self.part).write.partitionBy(_PART).parquet(folder)
+        stamp = time.time_ns()
+        entries = [(batch_id, int(p), f"{folder}/{_PART}={p}", stamp) for p in parts]
+        manifest_rows = self.spark.createDataFrame(entries, _MANIFEST_SCHEMA)
+        manifest_rows.coalesce(1).write.mode("append").parquet(self.manifest)
 
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
@@ -80,25 +109,32 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
 def merge_stream(
     source: DataFrame,
     table: SnapshotTable,
+    prepare: Callable[[DataFrame], DataFrame],
     merge: MergeFn,
     checkpoint: str,
 ) -> DataFrame:
     """Run ``source`` until all available input is merged; return the table.
 
-    ``merge(previous, batch)`` returns the new table from the previous one
-    (None before the first batch) and the rows of one micro-batch.
+    ``prepare(batch)`` turns the raw rows of one micro-batch into keyed rows
+    (at most one per key); ``merge(previous, keyed)`` returns the new rows of
+    the touched parts from their previous rows (None when new) and the keyed
+    batch rows.  Only the distinct part numbers of a batch reach the driver.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = table.read(batch_id - 1) if batch_id > 0 else None
-        table.commit(batch_id, merge(previous, batch))
+        keyed = prepare(batch)
+        touched = [r[0] for r in keyed.select(table.part.alias(_PART)).distinct().collect()]
+        if not touched:
+            return
+        previous = table.read(before_batch=batch_id, parts=touched)
+        table.commit(batch_id, merge(previous, keyed), touched)
 
     writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     result = table.read()
     if result is None:
-        raise RuntimeError(f"no batch was merged into {table.root}")
+        raise RuntimeError(f"no rows were merged into {table.root}")
     return result
 
 
@@ -124,9 +160,7 @@ def add_by_key(previous: DataFrame | None, batch: DataFrame, keys: Sequence[str]
         part = old[f"_old_{k}"].eqNullSafe(batch[k])
         cond = part if cond is None else cond & part
     joined = old.join(batch, cond, "full_outer")
-    key_cols = []
-    for k in keys:
-        key_cols.append(F.coalesce(batch[k], old[f"_old_{k}"]).alias(k))
+    key_cols = [F.coalesce(batch[k], old[f"_old_{k}"]).alias(k) for k in keys]
     measure_cols = [
         _nullable_add(old[f"_old_{m}"], batch[m]).cast(batch.schema[m].dataType).alias(m)
         for m in measures

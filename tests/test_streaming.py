@@ -92,10 +92,38 @@ def test_daily_delay_equals_batch(spark, folder):
 
 
 def test_replayed_batch_is_not_counted_twice(spark):
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snapshots-"))
-    batch = spark.createDataFrame([("a", 5), ("b", None)], "k string, v bigint")
-    table.commit(0, add_by_key(None, batch, ["k"], ["v"]))
+    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snapshots-"), F.length("k"))
+    batch = spark.createDataFrame([("a", 5), ("b", None), ("ccc", 1)], "k string, v bigint")
+    table.commit(0, add_by_key(None, batch, ["k"], ["v"]), [1, 3])
     more = spark.createDataFrame([("a", 1), ("c", 2)], "k string, v bigint")
     for _ in range(2):  # the same batch id applied twice, as after a crash
-        table.commit(1, add_by_key(table.read(0), more, ["k"], ["v"]))
-    assert dict(map(tuple, table.read().collect())) == {"a": 6, "b": None, "c": 2}
+        table.commit(1, add_by_key(table.read(before_batch=1, parts=[1]), more, ["k"], ["v"]), [1])
+    assert dict(map(tuple, table.read().collect())) == {"a": 6, "b": None, "c": 2, "ccc": 1}
+    assert len(table.part_paths()) == 2
+
+
+def test_batches_rewrite_only_touched_parts(spark, folder):
+    from casebook.sources.tables import DELIVERY_SCHEMAS
+    from casebook.streaming import jobs as streams
+    from casebook.streaming.merge import table_stream
+
+    # Made-up courier records: orders 1-4, then 11-12 with a re-sent order 2, then 13.
+    files = [
+        [(1, 1, "2020-01-01 10:00:00", "5km", "10", None), (2, 1, "2020-01-01 11:00:00", "6", "12", ""),
+         (3, 2, "null", "null", "null", "Customer Cancellation"), (4, 2, "2020-01-01 12:00:00", "7", "9", None)],
+        [(11, 3, "2020-01-02 10:00:00", "5km", "10", None), (12, 3, "2020-01-02 10:30:00", "3", "8", None),
+         (2, 1, "2020-01-01 11:00:00", "6", "12", "")],
+        [(13, 1, "2020-01-03 09:00:00", "2", "5", None)],
+    ]
+    for i, rows in enumerate(files):
+        spark.createDataFrame(rows, DELIVERY_SCHEMAS["runner_orders"]).coalesce(1).write.parquet(
+            os.path.join(folder, f"part{i}"))
+        produced = [f for f in os.listdir(os.path.join(folder, f"part{i}")) if f.endswith(".parquet")][0]
+        os.link(os.path.join(folder, f"part{i}", produced), os.path.join(folder, f"runner_orders-{i}.parquet"))
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    source = table_stream(spark, folder, "runner_orders", DELIVERY_SCHEMAS["runner_orders"], 1)
+    merged = streams.runs_table(spark, source, state, order_range=10)
+    assert sorted(r.order_id for r in merged.collect()) == [1, 2, 3, 4, 11, 12, 13]
+    table = SnapshotTable(spark, f"{state}/runs")
+    entries = {(r.batch_id, r.part) for r in table.entries().collect()}
+    assert entries == {(0, 0), (1, 0), (1, 1), (2, 1)}
