@@ -3,10 +3,9 @@
 from casebook.operators.lists import ordered_value_lists, repeated_join, sorted_entries
 from casebook.operators.ranking import rows_at_max, seeded_sample, single_winner, top_k
 from casebook.operators.relational import null_profile, star_join, zero_filled
-from casebook.operators.stats import approx_distinct, approx_quantiles, least_squares
+from casebook.operators.stats import approx_quantiles, least_squares
 
 __all__ = [
-    "approx_distinct",
     "approx_quantiles",
     "least_squares",
     "null_profile",

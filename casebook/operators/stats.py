@@ -47,12 +47,6 @@ def approx_quantiles(
     )
 
 
-def approx_distinct(df: DataFrame, group: Sequence[str], value: str, name: str,
-                    rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per group: approximate number of distinct non-NULL ``value``."""
-    return df.groupBy(*group).agg(F.approx_count_distinct(value, rsd).alias(name))
-
-
 def least_squares(df: DataFrame, group: Sequence[str], x: str, y: str) -> DataFrame:
     """Per group, the ordinary least-squares line ``y ~ intercept + slope * x``.
 
