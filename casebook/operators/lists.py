@@ -69,3 +69,25 @@ def ordered_value_lists(
         *group,
         *[repeated_join(F.col("entries"), src, count, sep).alias(out) for out, src in lists.items()],
     )
+
+
+# Largest number of copies one generated array holds when repeats are restored.
+REPEAT_BLOCK = 1 << 16
+
+
+def repeat_rows(df: DataFrame, count: str, block: int = REPEAT_BLOCK) -> DataFrame:
+    """Each row of ``df`` repeated ``count`` times (``count`` >= 1), without ``count``.
+
+    Restores bag semantics after rows were counted.  A row with a huge count
+    is first split into blocks of at most ``block`` copies; the block rows
+    are spread over tasks by a shuffle, then each block is expanded, so no
+    task materialises or generates one hot group on its own.
+    """
+    n = F.col(count)
+    blocks = F.sequence(F.lit(0), F.floor((n - 1) / F.lit(block)).cast("int"))
+    split = df.withColumn("_block", F.explode(blocks))
+    spread = split.repartition(*[F.col(c) for c in split.columns])
+    size = F.least(F.lit(block).cast("long"), n - F.col("_block") * F.lit(block)).cast("int")
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(
+        "_block", "_copy", count
+    )

@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.operators.lists import ordered_value_lists
+from casebook.operators.lists import ordered_value_lists, repeat_rows
 from casebook.operators.ranking import rows_at_max
 from casebook.operators.stats import DISTINCT_RSD
 
@@ -152,8 +152,7 @@ def first_after_joining(purchases: DataFrame, members: DataFrame, menu: DataFram
     after = _member_counts(purchases, members).filter(F.col("order_date") >= F.col("join_date"))
     first = F.min("order_date").over(Window.partitionBy("customer_id"))
     day = after.withColumn("_first", first).filter(F.col("order_date") == F.col("_first"))
-    rows = day.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-    return rows.join(_prices(menu), "product_id", "left").select(
+    return repeat_rows(day, "n").join(_prices(menu), "product_id", "left").select(
         "customer_id", "product_id", "product_name", "price", "order_date"
     )
 
@@ -293,11 +292,9 @@ def member_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
 
     One row per purchase, sorted by customer, date and product name.
     """
-    groups = _ledger_groups(purchases, members, menu)
-    rows = groups.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-    return rows.select("customer_id", "order_date", "product_name", "price", "member").orderBy(
-        *_ledger_order()
-    )
+    columns = ["customer_id", "order_date", "product_name", "price", "member"]
+    rows = repeat_rows(_ledger_groups(purchases, members, menu).select(*columns, "n"), "n")
+    return rows.orderBy(*_ledger_order())
 
 
 def ranked_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
@@ -318,10 +315,9 @@ def ranked_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
     ranked = groups.withColumn(
         "ranking", F.when(F.col("member") == "Y", rank).cast("bigint")
     )
-    rows = ranked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-    return rows.select(
-        "customer_id", "order_date", "product_name", "price", "member", "ranking"
-    ).orderBy(*_ledger_order(), F.asc_nulls_last("ranking"))
+    columns = ["customer_id", "order_date", "product_name", "price", "member", "ranking"]
+    rows = repeat_rows(ranked.select(*columns, "n"), "n")
+    return rows.orderBy(*_ledger_order(), F.asc_nulls_last("ranking"))
 
 
 # --- summaries --------------------------------------------------------------
