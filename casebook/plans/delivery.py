@@ -236,11 +236,14 @@ def prep_by_size(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
     Each delivered order counts once; orders without a pickup time are
     skipped; 1 decimal, rounded half away from zero from the exact mean.
+    Lines are counted per order and joined once to the delivered runs, which
+    keeps exactly the delivered orders that have lines.
     """
-    sizes = delivered_lines(lines, runs).groupBy("order_id").agg(
+    sizes = lines.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("pizzas"), F.min("order_time").alias("order_time")
     )
-    orders = sizes.join(runs.select("order_id", "pickup_time"), "order_id").withColumn(
+    delivered = runs.filter(F.col("cancellation").isNull()).select("order_id", "pickup_time")
+    orders = sizes.join(delivered, "order_id").withColumn(
         "wait_s", seconds_between("order_time", "pickup_time")
     )
     return orders.groupBy("pizzas").agg(
@@ -297,15 +300,18 @@ def top_component(lines: DataFrame, toppings: DataFrame, column: str) -> DataFra
 def component_usage(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     """topping_id, topping_name, times_extra, times_excluded.
 
-    One row per component known to ``toppings`` or found in any list.
+    One row per component known to ``toppings`` or found in any list.  Both
+    lists of a line are exploded in one pass, each id tagged with its kind.
     """
-    uses = component_ids(lines, "extras").select(
-        "topping_id", F.lit(1).alias("extra"), F.lit(0).alias("excluded")
-    ).unionByName(
-        component_ids(lines, "exclusions").select(
-            "topping_id", F.lit(0).alias("extra"), F.lit(1).alias("excluded")
-        )
-    )
+    tagged = F.concat(
+        F.transform(F.coalesce(id_list("extras"), F.array().cast("array<int>")),
+                    lambda i: F.struct(i.alias("topping_id"), F.lit(1).alias("extra"),
+                                       F.lit(0).alias("excluded"))),
+        F.transform(F.coalesce(id_list("exclusions"), F.array().cast("array<int>")),
+                    lambda i: F.struct(i.alias("topping_id"), F.lit(0).alias("extra"),
+                                       F.lit(1).alias("excluded"))),
+    )
+    uses = lines.select(F.explode(tagged).alias("u")).select("u.*")
     counts = uses.groupBy("topping_id").agg(
         F.sum("extra").cast("bigint").alias("times_extra"),
         F.sum("excluded").cast("bigint").alias("times_excluded"),
