@@ -309,9 +309,9 @@ def ranked_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
     groups = _ledger_groups(purchases, members, menu)
     by_customer = Window.partitionBy("customer_id", "member")
     ordered = by_customer.orderBy(F.asc_nulls_last("order_date"), F.asc_nulls_last("product_name"))
-    peers = Window.partitionBy("customer_id", "member", "order_date", "product_name")
     through_peers = F.sum("n").over(ordered)
-    rank = through_peers - F.sum("n").over(peers) + 1
+    peers = F.sum("n").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+    rank = through_peers - peers + 1
     ranked = groups.withColumn(
         "ranking", F.when(F.col("member") == "Y", rank).cast("bigint")
     )
