@@ -30,19 +30,25 @@ def sorted_entries(sort_keys: Sequence[Column], fields: dict[str, Column]) -> Co
     return F.array_sort(F.collect_list(entry))
 
 
-def repeated_join(entries: Column, value: str, count: str | None, sep: str = ",") -> Column:
-    """Join ``entries[].value`` with ``sep``, each repeated ``entries[].count`` times.
-
-    Entries whose value is NULL are skipped.  NULL when nothing is left.
-    """
+def repeated_values(entries: Column, value: str, count: str | None) -> Column:
+    """``entries[].value`` in order, each repeated ``entries[].count`` times; NULL values skipped."""
     present = F.filter(entries, lambda e: e[value].isNotNull())
     if count is None:
-        pieces = F.transform(present, lambda e: e[value].cast("string"))
-    else:
-        pieces = F.flatten(F.transform(
-            present, lambda e: F.array_repeat(e[value].cast("string"), e[count].cast("int"))
-        ))
-    return F.when(F.size(pieces) > 0, F.array_join(pieces, sep))
+        return F.transform(present, lambda e: e[value])
+    return F.flatten(F.transform(
+        present, lambda e: F.array_repeat(e[value], e[count].cast("int"))
+    ))
+
+
+def repeated_join(entries: Column, value: str, count: str | None, sep: str | None = ",") -> Column:
+    """Join :func:`repeated_values` with ``sep`` (an array when ``sep`` is None).
+
+    NULL when nothing is left.
+    """
+    values = repeated_values(entries, value, count)
+    if sep is None:
+        return F.when(F.size(values) > 0, values)
+    return F.when(F.size(values) > 0, F.array_join(F.transform(values, lambda v: v.cast("string")), sep))
 
 
 def ordered_value_lists(
@@ -51,13 +57,14 @@ def ordered_value_lists(
     order: str,
     lists: dict[str, str],
     count: str | None = "n",
-    sep: str = ",",
+    sep: str | None = ",",
 ) -> DataFrame:
     """One row per group with each column of ``lists`` joined in ``order`` order.
 
     ``counts`` holds one row per (group, value) with its multiplicity in
     ``count`` (``None`` means once each).  ``lists`` maps output column names
-    to the value column joined into them.
+    to the value column joined into them; with ``sep`` None the lists are
+    arrays instead of text.
     """
     fields = {name: F.col(name) for name in dict.fromkeys(lists.values())}
     if count is not None:

@@ -214,19 +214,21 @@ def _lines_per_order(lines: DataFrame, *keep: str) -> DataFrame:
     return lines.groupBy("order_id", *keep).agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def pickup_minutes(lines: DataFrame, runs: DataFrame) -> DataFrame:
+def pickup_minutes(lines: DataFrame, runs: DataFrame, per_order: bool = False) -> DataFrame:
     """runner_id, avg_pickup_time: mean minutes to pickup, weighted by pizzas, 2 decimals.
 
     Every line with a picked-up run counts, cancelled or not; waits may be
-    negative.  Rounded half away from zero from the exact mean.
+    negative.  With ``per_order`` every order counts once whatever its
+    size.  Rounded half away from zero from the exact mean.
     """
-    per_order = _lines_per_order(lines, "order_time")
+    orders = _lines_per_order(lines, "order_time")
     picked = runs.filter(F.col("pickup_time").isNotNull()).select("order_id", "runner_id", "pickup_time")
-    waits = per_order.join(picked, "order_id").withColumn(
+    waits = orders.join(picked, "order_id").withColumn(
         "wait_s", seconds_between("order_time", "pickup_time")
     )
+    weight = F.lit(1) if per_order else F.col("n_lines")
     return waits.groupBy("runner_id").agg(
-        rounded_ratio(F.sum(F.col("wait_s") * F.col("n_lines")), F.sum("n_lines") * 60, 2)
+        rounded_ratio(F.sum(F.col("wait_s") * weight), F.sum(weight) * 60, 2)
         .alias("avg_pickup_time")
     )
 

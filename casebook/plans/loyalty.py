@@ -17,6 +17,7 @@ row counts, whatever the skew.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -88,25 +89,28 @@ def visit_days(purchases: DataFrame) -> DataFrame:
 # --- baskets ----------------------------------------------------------------
 
 
-def _basket_lists(rows: DataFrame, menu: DataFrame, ids: str, names: str) -> DataFrame:
+def _basket_lists(rows: DataFrame, menu: DataFrame, ids: str, names: str,
+                  as_arrays: bool = False) -> DataFrame:
     """Join each customer's (product_id, n) rows into id and name lists in id order."""
     named = rows.join(_prices(menu), "product_id", "left")
     return ordered_value_lists(
-        named, ["customer_id"], "product_id", {ids: "product_id", names: "product_name"}
+        named, ["customer_id"], "product_id", {ids: "product_id", names: "product_name"},
+        sep=None if as_arrays else ",",
     )
 
 
-def first_basket(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def first_basket(purchases: DataFrame, menu: DataFrame, as_arrays: bool = False) -> DataFrame:
     """customer_id, first_purchase_ids, first_purchase_names.
 
     Everything bought on the customer's earliest purchase date, repeats
-    included, in product-id order.  A customer whose dates are all NULL
-    gets the NULL-dated rows.
+    included, in product-id order, as comma-joined text (arrays with
+    ``as_arrays``).  A customer whose dates are all NULL gets the NULL-dated
+    rows.
     """
     counts = purchase_counts(purchases)
     first = F.min("order_date").over(Window.partitionBy("customer_id"))
     basket = counts.withColumn("_first", first).filter(F.col("order_date").eqNullSafe(F.col("_first")))
-    return _basket_lists(basket, menu, "first_purchase_ids", "first_purchase_names")
+    return _basket_lists(basket, menu, "first_purchase_ids", "first_purchase_names", as_arrays)
 
 
 def _customer_product_counts(purchases: DataFrame) -> DataFrame:
@@ -114,7 +118,7 @@ def _customer_product_counts(purchases: DataFrame) -> DataFrame:
     return purchases.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _favourites(per_product: DataFrame, menu: DataFrame) -> DataFrame:
+def _favourites(per_product: DataFrame, menu: DataFrame, as_arrays: bool = False) -> DataFrame:
     """Favourite lists from counts per (customer_id, product_id)."""
     known = per_product.filter(F.col("product_id").isNotNull())
     best = F.max("n").over(Window.partitionBy("customer_id"))
@@ -126,15 +130,17 @@ def _favourites(per_product: DataFrame, menu: DataFrame) -> DataFrame:
         "product_id",
         {"most_popular_item_ids": "product_id", "most_popular_item_names": "product_name"},
         count=None,
+        sep=None if as_arrays else ",",
     )
 
 
-def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+def favourite_products(purchases: DataFrame, menu: DataFrame, as_arrays: bool = False) -> DataFrame:
     """customer_id, most_popular_item_ids, most_popular_item_names.
 
-    Each customer's most-bought products, ties kept, each product once.
+    Each customer's most-bought products, ties kept, each product once, as
+    comma-joined text (arrays with ``as_arrays``).
     """
-    return _favourites(_customer_product_counts(purchases), menu)
+    return _favourites(_customer_product_counts(purchases), menu, as_arrays)
 
 
 def _member_counts(purchases: DataFrame, members: DataFrame) -> DataFrame:
@@ -157,7 +163,8 @@ def first_after_joining(purchases: DataFrame, members: DataFrame, menu: DataFram
     )
 
 
-def last_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+def last_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFrame,
+                        as_arrays: bool = False) -> DataFrame:
     """customer_id, product_ids, product_names.
 
     The member's last basket bought strictly before joining, repeats
@@ -166,7 +173,7 @@ def last_before_joining(purchases: DataFrame, members: DataFrame, menu: DataFram
     before = _member_counts(purchases, members).filter(F.col("order_date") < F.col("join_date"))
     last = F.max("order_date").over(Window.partitionBy("customer_id"))
     basket = before.withColumn("_last", last).filter(F.col("order_date") == F.col("_last"))
-    return _basket_lists(basket, menu, "product_ids", "product_names")
+    return _basket_lists(basket, menu, "product_ids", "product_names", as_arrays)
 
 
 # --- products ---------------------------------------------------------------
@@ -220,14 +227,19 @@ def top_product_by_customer(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 # --- membership -------------------------------------------------------------
 
 
-def pre_member_totals(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+def pre_member_totals(purchases: DataFrame, members: DataFrame, menu: DataFrame,
+                      members_only: bool = False) -> DataFrame:
     """customer_id, total_items_purchased, total_spent before becoming a member.
 
     Customers who never joined (no members row, or no join date) count in
-    full; members count purchases strictly before their join date.
+    full; members count purchases strictly before their join date.  With
+    ``members_only`` only customers with a join date are reported.
     """
     rows = _with_membership(purchase_counts(purchases), members)
-    qualifies = F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date"))
+    if members_only:
+        qualifies = F.col("order_date") < F.col("join_date")
+    else:
+        qualifies = F.col("join_date").isNull() | (F.col("order_date") < F.col("join_date"))
     priced = rows.filter(qualifies).join(menu.select("product_id", "price"), "product_id", "left")
     return priced.groupBy("customer_id").agg(
         F.sum("n").cast("bigint").alias("total_items_purchased"),
@@ -258,13 +270,19 @@ def promo_points(
     bonus_products: Sequence[int] = BONUS_PRODUCTS,
     multiplier: int = BONUS_MULTIPLIER,
     promo_days: int = PROMO_DAYS,
+    until: dt.date | None = None,
 ) -> DataFrame:
     """customer_id, points with the new-member promotion.
 
     Everything earns the multiplier during the ``promo_days`` days starting
     on the joining day; bonus products always do; the two never stack.
+    With ``until`` only purchases on or before that date count (balances at
+    a cut-off date).
     """
-    rows = _with_membership(purchase_counts(purchases), members)
+    counts = purchase_counts(purchases)
+    if until is not None:
+        counts = counts.filter(F.col("order_date") <= F.lit(until))
+    rows = _with_membership(counts, members)
     priced = rows.join(menu.select("product_id", "price"), "product_id", "left")
     promo = F.datediff(F.col("order_date"), F.col("join_date")).between(0, promo_days - 1)
     factor = _points_factor(F.col("product_id"), rate, bonus_products, multiplier, promo)
@@ -297,21 +315,27 @@ def member_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
     return rows.orderBy(*_ledger_order())
 
 
-def ranked_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame) -> DataFrame:
+def ranked_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame,
+                  dense_by_date: bool = False) -> DataFrame:
     """The member ledger plus ranking of member-time purchases.
 
     ranking is 1 plus the number of the customer's member-time purchases
     strictly before the row by (order_date, product_name), so equal keys
     share a rank and leave a gap; NULL for non-member rows.  Computed on
     purchase counts: a running total of counts up to and including the
-    row's peers, minus the peers' own count.
+    row's peers, minus the peers' own count.  With ``dense_by_date`` the
+    ranking numbers the customer's member-time purchase dates 1, 2, 3, ...
+    instead.
     """
     groups = _ledger_groups(purchases, members, menu)
     by_customer = Window.partitionBy("customer_id", "member")
-    ordered = by_customer.orderBy(F.asc_nulls_last("order_date"), F.asc_nulls_last("product_name"))
-    through_peers = F.sum("n").over(ordered)
-    peers = F.sum("n").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
-    rank = through_peers - peers + 1
+    if dense_by_date:
+        rank = F.dense_rank().over(by_customer.orderBy(F.asc_nulls_last("order_date")))
+    else:
+        ordered = by_customer.orderBy(F.asc_nulls_last("order_date"), F.asc_nulls_last("product_name"))
+        through_peers = F.sum("n").over(ordered)
+        peers = F.sum("n").over(ordered.rangeBetween(Window.currentRow, Window.currentRow))
+        rank = through_peers - peers + 1
     ranked = groups.withColumn(
         "ranking", F.when(F.col("member") == "Y", rank).cast("bigint")
     )

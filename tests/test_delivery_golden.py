@@ -176,3 +176,8 @@ def test_ingredient_totals(t):
     assert {r.topping_id: r.quantity for r in rows} == {
         1: 12, 2: 8, 3: 9, 4: 10, 5: 9, 6: 11, 7: 3, 8: 9, 9: 3, 10: 9, 11: 3, 12: 3}
     assert [r.topping_name for r in rows[:3]] == ["Bacon", "Mushrooms", "Cheese"]
+
+
+def test_pickup_minutes_per_order(t):
+    got = delivery.pickup_minutes(t["lines"], t["runs"], per_order=True)
+    assert as_dict(got, "runner_id", "avg_pickup_time") == {1: 14.33, 2: 20.01, 3: 10.47}

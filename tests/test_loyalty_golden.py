@@ -167,3 +167,19 @@ def test_monthly_points_add_up(t):
             for r in loyalty.monthly_points(t["purchases"], t["members"], t["menu"]).collect()}
     assert rows == {("A", D(2021, 1, 1)): 1370, ("B", D(2021, 1, 1)): 940, ("B", D(2021, 2, 1)): 120,
                     ("C", D(2021, 1, 1)): 360}
+
+
+def test_options_from_the_original_questions(t):
+    # The promotion read as one week with a 31 January cut-off.
+    promo = loyalty.promo_points(t["purchases"], t["members"], t["menu"], promo_days=7, until=D(2021, 1, 31))
+    assert as_dict(promo, "customer_id", "points") == {"A": 1370, "B": 820, "C": 360}
+    members_only = loyalty.pre_member_totals(t["purchases"], t["members"], t["menu"], members_only=True)
+    assert sorted(r.customer_id for r in members_only.collect()) == ["A", "B"]
+    dense = loyalty.ranked_ledger(t["purchases"], t["members"], t["menu"], dense_by_date=True).collect()
+    assert [r.ranking for r in dense if r.customer_id == "A"] == [None, None, 1, 2, 3, 3]
+    assert [r.ranking for r in dense if r.customer_id == "B"] == [None, None, None, 1, 2, 3]
+    arrays = {r.customer_id: (r.first_purchase_ids, r.first_purchase_names)
+              for r in loyalty.first_basket(t["purchases"], t["menu"], as_arrays=True).collect()}
+    assert arrays["C"] == ([3, 3], ["ramen", "ramen"])
+    favourites = loyalty.favourite_products(t["purchases"], t["menu"], as_arrays=True)
+    assert as_dict(favourites, "customer_id", "most_popular_item_ids")["B"] == [1, 2, 3]
