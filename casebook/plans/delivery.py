@@ -60,26 +60,46 @@ def clean_lines(customer_orders: DataFrame) -> DataFrame:
     )
 
 
-def _clean_run_columns() -> list[Column]:
+# Types the hand-typed run fields are read as.
+_RUN_FIELD_TYPES = {"pickup_time": "timestamp_ntz", "distance": "decimal(18,3)", "duration": "int"}
+
+
+def _strict(raw: str, cleaned: Column) -> Column:
+    """``cleaned``, failing the job when a given ``raw`` value could not be read."""
+    given = null_tokens(raw).isNotNull()
+    message = F.concat(F.lit(f"unreadable {raw}: "), F.col(raw))
+    failure = F.raise_error(message).cast(_RUN_FIELD_TYPES[raw])
+    return F.when(given & cleaned.isNull(), failure).otherwise(cleaned)
+
+
+def _clean_run_columns(strict: bool = False) -> list[Column]:
+    parsed = {
+        "pickup_time": timestamp_from_text(null_tokens("pickup_time")),
+        "distance": decimal_from_text(null_tokens("distance")),
+        "duration": int_from_text(null_tokens("duration")),
+    }
+    if strict:
+        parsed = {raw: _strict(raw, value) for raw, value in parsed.items()}
     return [
         F.col("order_id"),
         F.col("runner_id"),
-        timestamp_from_text(null_tokens("pickup_time")).alias("pickup_time"),
-        decimal_from_text(null_tokens("distance")).alias("distance_km"),
-        int_from_text(null_tokens("duration")).alias("duration_min"),
+        parsed["pickup_time"].alias("pickup_time"),
+        parsed["distance"].alias("distance_km"),
+        parsed["duration"].alias("duration_min"),
         null_tokens("cancellation").alias("cancellation"),
     ]
 
 
-def clean_runs(runner_orders: DataFrame) -> DataFrame:
+def clean_runs(runner_orders: DataFrame, strict: bool = False) -> DataFrame:
     """One cleaned run per order.
 
     Re-sent records are identical, so any copy stands for the order.  Text
     is trimmed and null spellings removed; units are stripped (not
     converted) from distance and duration, which become decimal(18,3) km and
-    int minutes; unreadable values become NULL.
+    int minutes; unreadable values become NULL, or fail the job with
+    ``strict`` (see :func:`runs_validation` to list them instead).
     """
-    return runner_orders.dropDuplicates(["order_id"]).select(_clean_run_columns())
+    return runner_orders.dropDuplicates(["order_id"]).select(_clean_run_columns(strict))
 
 
 def delivered_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:

@@ -181,3 +181,15 @@ def test_ingredient_totals(t):
 def test_pickup_minutes_per_order(t):
     got = delivery.pickup_minutes(t["lines"], t["runs"], per_order=True)
     assert as_dict(got, "runner_id", "avg_pickup_time") == {1: 14.33, 2: 20.01, 3: 10.47}
+
+
+def test_strict_cleaning_fails_on_unreadable_values(spark, t):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    assert delivery.clean_runs(t["runner_orders"], strict=True).count() == 10
+    # Made-up record whose distance cannot be read.
+    bad = spark.createDataFrame([(1, 1, "2020-01-01 10:00:00", "far", "10", None)],
+                                DELIVERY_SCHEMAS["runner_orders"])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        delivery.clean_runs(bad, strict=True).collect()
