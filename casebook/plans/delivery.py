@@ -353,7 +353,7 @@ def recipe_components(recipes: DataFrame, toppings: DataFrame, pizza_names: Data
     Names are sorted in code-point order (upper case before lower case) and
     joined with ', '; unknown ids are skipped and repeats kept.
     """
-    ids = F.split(F.regexp_replace("toppings", " ", ""), ",")
+    ids = F.split(F.replace(F.col("toppings"), F.lit(" "), F.lit("")), ",")
     listed = recipes.select(
         "pizza_id",
         F.explode_outer(F.transform(ids, lambda p: p.try_cast("int"))).alias("topping_id"),
@@ -515,7 +515,7 @@ def ingredient_totals(lines: DataFrame, runs: DataFrame, recipes: DataFrame,
         F.count(F.lit(1)).alias("n")
     )
     recipe_ids = recipes.select(
-        "pizza_id", id_list(F.regexp_replace("toppings", " ", "")).alias("recipe")
+        "pizza_id", id_list(F.replace(F.col("toppings"), F.lit(" "), F.lit(""))).alias("recipe")
     )
     empty = F.array().cast("array<int>")
     with_recipe = combos.join(recipe_ids, "pizza_id", "left").select(
