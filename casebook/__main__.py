@@ -15,16 +15,19 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-STUDIES = ("loyalty", "delivery", "flights")
+STUDIES = ("loyalty", "delivery", "flights", "indicators")
 
 
 def analyses(study: str) -> dict:
-    """The (spark, data_dir) jobs of ``study``, by name."""
+    """The jobs of ``study`` that need only a session and a path, by name."""
     module = importlib.import_module(f"casebook.jobs.{study}")
     jobs = {}
     for name, fn in inspect.getmembers(module, inspect.isfunction):
-        params = list(inspect.signature(fn).parameters)
-        if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "data_dir"]:
+        params = inspect.signature(fn).parameters
+        names = list(params)
+        needs_more = any(p.default is inspect.Parameter.empty for p in list(params.values())[2:])
+        if (fn.__module__ == module.__name__ and not name.startswith("_")
+                and names[:2] in (["spark", "data_dir"], ["spark", "csv_path"]) and not needs_more):
             jobs[name] = fn
     return jobs
 
@@ -33,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="casebook", description=__doc__.splitlines()[0])
     parser.add_argument("study", choices=STUDIES)
     parser.add_argument("analysis", help="analysis name, e.g. ranked_ledger")
-    parser.add_argument("data_dir", help="folder holding <table>.parquet files")
+    parser.add_argument("data_dir", help="folder holding <table>.parquet files (a CSV path for indicators)")
     parser.add_argument("--out", help="write the result here as Parquet (must not exist)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --out")
     args = parser.parse_args(argv)
