@@ -1,0 +1 @@
+"""Entry points that read a study's tables from a folder and run one analysis."""
