@@ -127,3 +127,34 @@ def test_batches_rewrite_only_touched_parts(spark, folder):
     table = SnapshotTable(spark, f"{state}/runs")
     entries = {(r.batch_id, r.part) for r in table.entries().collect()}
     assert entries == {(0, 0), (1, 0), (1, 1), (2, 1)}
+
+
+def test_crash_after_commit_then_restart_counts_once(spark, folder):
+    from casebook.streaming.merge import merge_stream, table_stream
+
+    # Made-up counter rows in three files, one micro-batch each.
+    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 10)], [("c", 5), ("a", 100)]]):
+        spark.createDataFrame(rows, "k string, v bigint").coalesce(1).write.parquet(
+            os.path.join(folder, f"part{i}"))
+        produced = [f for f in os.listdir(os.path.join(folder, f"part{i}")) if f.endswith(".parquet")][0]
+        os.link(os.path.join(folder, f"part{i}", produced), os.path.join(folder, f"counters-{i}.parquet"))
+    state = tempfile.mkdtemp(prefix="stream-state-")
+
+    class CrashingTable(SnapshotTable):
+        crashed = False
+
+        def commit(self, batch_id, rows, parts):
+            super().commit(batch_id, rows, parts)
+            if batch_id == 1 and not CrashingTable.crashed:
+                CrashingTable.crashed = True
+                raise RuntimeError("simulated crash after the batch was written")
+
+    def run(table):
+        source = table_stream(spark, folder, "counters", "k string, v bigint", 1)
+        return merge_stream(source, table, lambda b: b.groupBy("k").agg(F.sum("v").alias("v")),
+                            lambda prev, keyed: add_by_key(prev, keyed, ["k"], ["v"]), f"{state}/_checkpoint")
+
+    with pytest.raises(Exception):
+        run(CrashingTable(spark, f"{state}/t", F.length("k")))
+    result = run(SnapshotTable(spark, f"{state}/t", F.length("k")))
+    assert dict(map(tuple, result.collect())) == {"a": 111, "b": 2, "c": 5}
