@@ -171,6 +171,7 @@ def report(spark: SparkSession, data_dir: str, namespace: str = "delivery_report
 
     Returns one row per stored answer with its table name and row count.
     """
+    # Runs the load; the summary collected is one row per table.
     load_tables(spark, data_dir, namespace).collect()
     raw = {name: spark.table(f"`{namespace}`.`{name}`") for name in DELIVERY_SCHEMAS}
     lines = delivery.clean_lines(raw["customer_orders"])

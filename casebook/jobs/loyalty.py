@@ -128,6 +128,7 @@ def report(spark: SparkSession, data_dir: str, namespace: str = "loyalty_report"
     The questions read the freshly loaded catalog tables.  Returns one row
     per stored answer with its table name and row count.
     """
+    # Runs the load; the summary collected is one row per table.
     loaded = load_tables(spark, data_dir, namespace)
     loaded.collect()
     tables = {name: spark.table(f"`{namespace}`.`{name}`") for name in LOYALTY_SCHEMAS}
