@@ -1,5 +1,19 @@
 """Structured Streaming jobs that merge micro-batches into keyed tables."""
 
-from casebook.streaming.merge import SnapshotTable, add_by_key, merge_stream, replace_by_key
+from casebook.streaming.merge import (
+    SnapshotTable,
+    add_by_key,
+    merge_stream,
+    replace_by_key,
+    start_merge,
+    table_stream,
+)
 
-__all__ = ["SnapshotTable", "add_by_key", "merge_stream", "replace_by_key"]
+__all__ = [
+    "SnapshotTable",
+    "add_by_key",
+    "merge_stream",
+    "replace_by_key",
+    "start_merge",
+    "table_stream",
+]

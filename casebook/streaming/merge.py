@@ -31,6 +31,7 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 MergeFn = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -106,6 +107,19 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
     return reader.parquet(data_dir)
 
 
+def _merge_writer(source: DataFrame, table: SnapshotTable, prepare: Callable[[DataFrame], DataFrame],
+                  merge: MergeFn, checkpoint: str):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        keyed = prepare(batch)
+        touched = [r[0] for r in keyed.select(table.part.alias(_PART)).distinct().collect()]
+        if not touched:
+            return
+        previous = table.read(before_batch=batch_id, parts=touched)
+        table.commit(batch_id, merge(previous, keyed), touched)
+
+    return source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+
+
 def merge_stream(
     source: DataFrame,
     table: SnapshotTable,
@@ -113,24 +127,14 @@ def merge_stream(
     merge: MergeFn,
     checkpoint: str,
 ) -> DataFrame:
-    """Run ``source`` until all available input is merged; return the table.
+    """Merge all input available now, then stop and return the table.
 
     ``prepare(batch)`` turns the raw rows of one micro-batch into keyed rows
     (at most one per key); ``merge(previous, keyed)`` returns the new rows of
     the touched parts from their previous rows (None when new) and the keyed
     batch rows.  Only the distinct part numbers of a batch reach the driver.
     """
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed = prepare(batch)
-        touched = [r[0] for r in keyed.select(table.part.alias(_PART)).distinct().collect()]
-        if not touched:
-            return
-        previous = table.read(before_batch=batch_id, parts=touched)
-        table.commit(batch_id, merge(previous, keyed), touched)
-
-    writer = source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    query = writer.trigger(availableNow=True).start()
+    query = _merge_writer(source, table, prepare, merge, checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     result = table.read()
     if result is None:
@@ -138,6 +142,25 @@ def merge_stream(
     return result
 
 
+def start_merge(
+    source: DataFrame,
+    table: SnapshotTable,
+    prepare: Callable[[DataFrame], DataFrame],
+    merge: MergeFn,
+    checkpoint: str,
+    every: str = "1 minute",
+) -> StreamingQuery:
+    """Keep merging new input every ``every`` until stopped; returns the running query.
+
+    The same merge as :func:`merge_stream`, for a long-running job; read the
+    current table at any time with ``table.read()``.  Stopping and starting
+    again with the same checkpoint and table resumes without loss or double
+    counting.
+    """
+    writer = _merge_writer(source, table, prepare, merge, checkpoint)
+    return writer.trigger(processingTime=every).start()
+
+
 def _nullable_add(left: Column, right: Column) -> Column:
     """Sum that stays NULL only when both sides are NULL."""
     return F.when(left.isNull() & right.isNull(), F.lit(None)).otherwise(

@@ -158,3 +158,28 @@ def test_crash_after_commit_then_restart_counts_once(spark, folder):
         run(CrashingTable(spark, f"{state}/t", F.length("k")))
     result = run(SnapshotTable(spark, f"{state}/t", F.length("k")))
     assert dict(map(tuple, result.collect())) == {"a": 111, "b": 2, "c": 5}
+
+
+def test_long_running_merge_picks_up_new_files(spark, folder):
+    from casebook.streaming.merge import start_merge, table_stream
+
+    def add_file(i, rows):
+        spark.createDataFrame(rows, "k string, v bigint").coalesce(1).write.parquet(
+            os.path.join(folder, f"part{i}"))
+        produced = [f for f in os.listdir(os.path.join(folder, f"part{i}")) if f.endswith(".parquet")][0]
+        os.link(os.path.join(folder, f"part{i}", produced), os.path.join(folder, f"counters-{i}.parquet"))
+
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    table = SnapshotTable(spark, f"{state}/t")
+    add_file(0, [("a", 1)])
+    query = start_merge(table_stream(spark, folder, "counters", "k string, v bigint"), table,
+                        lambda b: b.groupBy("k").agg(F.sum("v").alias("v")),
+                        lambda prev, keyed: add_by_key(prev, keyed, ["k"], ["v"]),
+                        f"{state}/_checkpoint", every="1 second")
+    try:
+        query.processAllAvailable()
+        add_file(1, [("a", 2), ("b", 3)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert dict(map(tuple, table.read().collect())) == {"a": 3, "b": 3}
