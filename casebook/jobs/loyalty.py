@@ -24,8 +24,16 @@ from casebook.streaming.merge import table_stream
 NAMESPACE = "loyalty"
 
 
+# The purchase table is also found under its older name, sales.
+PURCHASE_NAMES = ("purchases", "sales")
+
+
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, *PURCHASE_NAMES)
+
+
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return read_tables(spark, data_dir, ["purchases", "members", "menu"])
+    return {"purchases": _purchases(spark, data_dir), **read_tables(spark, data_dir, ["members", "menu"])}
 
 
 def total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +42,7 @@ def total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loyalty.visit_days(read_table(spark, data_dir, "purchases"))
+    return loyalty.visit_days(_purchases(spark, data_dir))
 
 
 def first_basket(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +106,7 @@ def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loyalty.daily_customers_approx(read_table(spark, data_dir, "purchases"))
+    return loyalty.daily_customers_approx(_purchases(spark, data_dir))
 
 
 def load_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,9 +52,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One Parquet table of ``data_dir`` with the schema stored in its files."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, *other_names: str) -> DataFrame:
+    """One Parquet table of ``data_dir`` with the schema stored in its files.
+
+    ``other_names`` are tried in order when ``name`` is absent, for tables
+    that are also stored under an older name.
+    """
+    names = (name, *other_names)
+    for candidate in names[:-1]:
+        try:
+            return spark.read.parquet(table_path(data_dir, candidate))
+        except AnalysisException:
+            continue
+    return spark.read.parquet(table_path(data_dir, names[-1]))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
+
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
@@ -9,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from casebook.jobs import delivery, flights, loyalty
 from casebook.sources.tables import store_tables
 from tests.conftest import data_dir
+from tests.samples import loyalty_tables
 
 
 def test_loyalty_load_replaces_tables(spark):
@@ -42,3 +46,13 @@ def test_flight_tables_registered(spark):
     counts = dict(map(tuple, flights.load_tables(spark, data_dir("sf0.001")).collect()))
     assert counts["flights"] == spark.sql("SELECT COUNT(*) FROM flights").first()[0]
     assert set(counts) == {"flights", "airports", "planes"}
+
+
+def test_purchases_also_read_under_their_older_name(spark):
+    folder = tempfile.mkdtemp(prefix="diner-")
+    tables = loyalty_tables(spark)
+    tables["purchases"].write.parquet(os.path.join(folder, "sales.parquet"))
+    tables["menu"].write.parquet(os.path.join(folder, "menu.parquet"))
+    tables["members"].write.parquet(os.path.join(folder, "members.parquet"))
+    spend = {r.customer_id: r.total_spent for r in loyalty.total_spend(spark, folder).collect()}
+    assert spend == {"A": 76, "B": 74, "C": 36}
