@@ -1,6 +1,6 @@
 """Small hand-checkable tables in the shape of the raw inputs.
 
-The loyalty and delivery rows are the classic tiny case-study samples:
+The loyalty and delivery rows are tiny samples:
 duplicates, ties, dirty null spellings and units are all present, and every
 answer can be worked out by hand.
 """

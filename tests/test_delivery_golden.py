@@ -1,4 +1,4 @@
-"""Delivery analyses on the classic sample rows, with answers worked out by hand,
+"""Delivery analyses on small sample rows, with answers worked out by hand,
 plus edge cases of cleaning, rounding and zero-filling."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Loyalty analyses on the classic sample rows, with answers worked out by hand,
+"""Loyalty analyses on small sample rows, with answers worked out by hand,
 plus edge cases the sample does not cover."""
 
 from __future__ import annotations
@@ -169,7 +169,7 @@ def test_monthly_points_add_up(t):
                     ("C", D(2021, 1, 1)): 360}
 
 
-def test_options_from_the_original_questions(t):
+def test_alternative_readings(t):
     # The promotion read as one week with a 31 January cut-off.
     promo = loyalty.promo_points(t["purchases"], t["members"], t["menu"], promo_days=7, until=D(2021, 1, 31))
     assert as_dict(promo, "customer_id", "points") == {"A": 1370, "B": 820, "C": 360}

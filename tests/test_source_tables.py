@@ -1,4 +1,4 @@
-"""Jobs on tables in their original layout: an investigation database and a wide CSV extract.
+"""Jobs on tables in their stored layout: an investigation database and a wide CSV extract.
 
 Every name, plate and transcript below is made up for the test.
 """
@@ -42,7 +42,7 @@ def database(spark):
     return folder
 
 
-def test_searches_on_the_original_tables(spark, database):
+def test_searches_on_the_stored_tables(spark, database):
     assert inv_jobs.search_reports(spark, database, 20180115, "murder", "SQL City").count() == 1
     assert sorted(r.id for r in inv_jobs.street_ends(spark, database, "harbor").collect()) == [1, 2]
     assert [r.person_id for r in inv_jobs.witness_interviews(spark, database, "harbor", "high").collect()] == [2]
