@@ -125,8 +125,8 @@ def points_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = No
     """
     state = state_dir or run_dir(spark, "loyalty-points-balance")
     menu = read_table(spark, data_dir, "menu")
-    source = table_stream(spark, data_dir, "purchases", LOYALTY_SCHEMAS["purchases"],
-                          max_files_per_batch)
+    names = "{" + ",".join(PURCHASE_NAMES) + "}"
+    source = table_stream(spark, data_dir, names, LOYALTY_SCHEMAS["purchases"], max_files_per_batch)
     return streams.points_balance(spark, source, menu, state)
 
 

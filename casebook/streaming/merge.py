@@ -99,7 +99,9 @@ def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
                  max_files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files of ``table`` (``<table>*.parquet``) arriving in ``data_dir``.
 
-    ``max_files_per_batch`` caps how many new files one micro-batch takes.
+    ``table`` is a file-name glob, so ``{purchases,sales}`` watches both
+    names.  ``max_files_per_batch`` caps how many new files one micro-batch
+    takes.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
     if max_files_per_batch:
