@@ -15,6 +15,7 @@ from casebook.sources.tables import (
     DELIVERY_SCHEMAS,
     read_table,
     read_tables,
+    save_table,
     store_answers,
     store_tables,
 )
@@ -137,9 +138,7 @@ def order_fact(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -
     """Build the delivery fact table, store it as ``<namespace>.order_fact`` and return it."""
     names = read_table(spark, data_dir, "pizza_names")
     fact = delivery.order_fact(_lines(spark, data_dir), _runs(spark, data_dir), names)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    fact.write.mode("overwrite").saveAsTable(f"`{namespace}`.`order_fact`")
-    return spark.table(f"`{namespace}`.`order_fact`")
+    return spark.table(save_table(spark, fact, namespace, "order_fact"))
 
 
 def load_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) -> DataFrame:

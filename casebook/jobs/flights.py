@@ -16,6 +16,7 @@ from casebook.sources.tables import (
     read_table,
     read_tables,
     register_views,
+    save_table,
     store_answers,
 )
 from casebook.streaming import jobs as streams
@@ -66,9 +67,7 @@ def enriched(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE) ->
     """Store every flight joined to airport and aircraft as ``<namespace>.enriched``."""
     t = read_tables(spark, data_dir, list(FLIGHT_SCHEMAS))
     wide = flights.enriched(t["flights"], t["airports"], t["planes"])
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    wide.write.mode("overwrite").saveAsTable(f"`{namespace}`.`enriched`")
-    return spark.table(f"`{namespace}`.`enriched`")
+    return spark.table(save_table(spark, wide, namespace, "enriched"))
 
 
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

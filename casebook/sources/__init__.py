@@ -9,6 +9,7 @@ from casebook.sources.tables import (
     read_table,
     read_tables,
     register_views,
+    save_table,
     store_answers,
     store_tables,
     table_path,
@@ -23,6 +24,7 @@ __all__ = [
     "read_table",
     "read_tables",
     "register_views",
+    "save_table",
     "store_answers",
     "store_tables",
     "table_path",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
@@ -97,6 +98,21 @@ def conform(df: DataFrame, ddl: str, table: str) -> DataFrame:
     return df.select([checked_cast(f.name, f.dataType, table) for f in schema.fields])
 
 
+def save_table(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> str:
+    """Store ``df`` as catalog table ``namespace.name``, replacing an earlier one.
+
+    Every run writes to a new folder inside the session's warehouse and
+    points the table at it, so folders left by earlier sessions never block
+    the write and no earlier files are removed.  Returns the qualified name.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    location = f"{warehouse}/{namespace}.db/{name}-{uuid.uuid4().hex}"
+    qualified = f"`{namespace}`.`{name}`"
+    df.write.mode("overwrite").option("path", location).saveAsTable(qualified)
+    return qualified
+
+
 def store_tables(
     spark: SparkSession,
     frames: Mapping[str, DataFrame],
@@ -110,11 +126,9 @@ def store_tables(
     Returns one row per table with the number of rows now stored, counted
     from the stored table itself.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     counts = []
     for name, df in frames.items():
-        qualified = f"`{namespace}`.`{name}`"
-        conform(df, schemas[name], name).write.mode("overwrite").saveAsTable(qualified)
+        qualified = save_table(spark, conform(df, schemas[name], name), namespace, name)
         counts.append(
             spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count"))
             .select(F.lit(name).alias("table_name"), "row_count")
@@ -145,11 +159,9 @@ def store_answers(spark: SparkSession, answers: Mapping[str, DataFrame], namespa
 
     Returns one row per answer: question, table_name and the stored row count.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     listing = None
     for name, df in answers.items():
-        qualified = f"`{namespace}`.`answer_{name}`"
-        df.write.mode("overwrite").saveAsTable(qualified)
+        qualified = save_table(spark, df, namespace, f"answer_{name}")
         row = spark.table(qualified).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("question"),
             F.lit(f"{namespace}.answer_{name}").alias("table_name"),

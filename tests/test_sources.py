@@ -56,3 +56,15 @@ def test_purchases_also_read_under_their_older_name(spark):
     tables["members"].write.parquet(os.path.join(folder, "members.parquet"))
     spend = {r.customer_id: r.total_spent for r in loyalty.total_spend(spark, folder).collect()}
     assert spend == {"A": 76, "B": 74, "C": 36}
+
+
+def test_load_succeeds_over_folders_left_by_an_earlier_session(spark):
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").removeprefix("file:")
+    # A folder where a managed table of this name would live, as an earlier
+    # session that stored the table would have left it.
+    leftover = os.path.join(warehouse, "load_test_left.db", "purchases")
+    os.makedirs(leftover, exist_ok=True)
+    open(os.path.join(leftover, "part-0.txt"), "w").close()
+    counts = dict(map(tuple, loyalty.load_tables(spark, data_dir("sf0.001"), "load_test_left").collect()))
+    assert counts["purchases"] == spark.read.parquet(f"{data_dir('sf0.001')}/purchases.parquet").count()
+    assert os.path.exists(os.path.join(leftover, "part-0.txt"))
