@@ -6,13 +6,23 @@ from pyspark.sql import DataFrame
 
 from casebook.session import shared_dir
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and read back from the session's checkpoint folder.
 
     The files lie on shared storage, so losing an executor loses none of
-    them.  Spark removes them when the result is no longer used if
-    ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
+    them.  The shuffle files of the computation are no longer needed then and
+    are removed at once, so a job of many steps takes the disk of its largest
+    step.  Spark removes the checkpoint itself when the result is no longer
+    used if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is on.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        return df.select("*").checkpoint()
+    finally:
+        spark.conf.set(CLEANUP, before)

@@ -204,7 +204,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("key")
     postings = stored(entries.join(shared, "key"))
     needed = postings.select("doc_id").distinct()
-    candidate_sets = stored(_sets(texts.join(needed, "doc_id", "left_semi"), width).dropDuplicates(["set_id"]))
+    candidate_sets = stored(_sets(texts.join(needed, "doc_id", "left_semi"), width))
     components = _similar_classes(postings.drop("doc_id"), candidate_sets, percent)
 
     member = sets.select("set_id", "doc_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))

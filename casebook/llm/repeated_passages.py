@@ -79,6 +79,13 @@ class Paragraphs:
             columns.append(value)
         self.bands = np.column_stack(columns)
 
+    def only(self, numbers: list[int]) -> Paragraphs:
+        """Forget all paragraphs but those with these numbers."""
+        chosen = np.isin(self.numbers, numbers)
+        self.numbers, self.starts, self.ends = self.numbers[chosen], self.starts[chosen], self.ends[chosen]
+        self.ids, self.bands = self.ids[chosen], self.bands[chosen]
+        return self
+
 
 def _documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(
@@ -87,29 +94,31 @@ def _documents(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 def _band_entries(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """``key`` and ``doc`` for every band of every paragraph, once per document."""
+    """``key``, ``doc`` and the paragraph's ``number`` for every band of every paragraph."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [np.unique(Paragraphs(text, bands, rows).bands)
-                    for text in batch.column(1).cast(pa.binary()).to_pylist()]
-            docs = np.repeat(batch.column(0).to_numpy(), [len(k) for k in keys])
-            flat = np.concatenate([*keys, np.zeros(0, dtype=np.uint64)])
-            yield pa.RecordBatch.from_arrays([pa.array(flat.view(np.int64)), pa.array(docs)], ["key", "doc"])
+            found = [Paragraphs(text, bands, rows) for text in batch.column(1).cast(pa.binary()).to_pylist()]
+            keys = np.concatenate([*(f.bands for f in found), np.zeros((0, bands), dtype=np.uint64)])
+            numbers = np.concatenate([*(f.numbers for f in found), np.zeros(0, dtype=np.int64)]).astype(np.int32)
+            docs = np.repeat(batch.column(0).to_numpy(), [len(f.numbers) for f in found])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(docs, bands)),
+                 pa.array(np.repeat(numbers, bands))], ["key", "doc", "number"])
 
-    return texts.mapInArrow(entries, "key long, doc long")
+    return texts.mapInArrow(entries, "key long, doc long, number int")
 
 
 def _paragraphs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """Every paragraph with its place in the text, its words, shingles and band keys."""
+    """The paragraphs named in ``numbers`` with their place in the text, words, shingles and band keys."""
     schema = ("doc long, text_id long, number int, start int, end int, n_words int, id long, "
               "shingles array<long>, keys array<long>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, columns, shingles, keys = [], [], [], []
-            for text in batch.column(2).cast(pa.binary()).to_pylist():
-                found = Paragraphs(text, bands, rows)
+            for text, wanted in zip(batch.column(2).cast(pa.binary()).to_pylist(), batch.column(3).to_pylist()):
+                found = Paragraphs(text, bands, rows).only(wanted)
                 counts.append(len(found.numbers))
                 if not len(found.numbers):
                     continue
@@ -130,7 +139,7 @@ def _paragraphs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
                  pa.array(shingles, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc", "text_id", "number", "start", "end", "n_words", "id", "shingles", "keys"])
 
-    return texts.select("doc", F.xxhash64("doc", "text").alias("text_id"), "text").mapInArrow(read, schema)
+    return texts.select("doc", F.xxhash64("doc", "text").alias("text_id"), "text", "numbers").mapInArrow(read, schema)
 
 
 def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -155,15 +164,15 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     entries = _band_entries(texts, bands, rows)
     shared = stored(entries.groupBy("key").agg(F.min("doc").alias("least"), F.max("doc").alias("most")).filter(
         F.col("least") != F.col("most")).select("key"))
-    involved = entries.join(shared, "key").select("doc").distinct()
-    paragraphs = _paragraphs(texts.join(involved, "doc", "left_semi"), bands, rows)
-    colliding = stored(paragraphs.withColumn("key", F.explode("keys")).drop("keys").join(shared, "key"))
+    # A text bounds how many paragraphs it names.
+    wanted = entries.join(shared, "key").groupBy("doc").agg(F.collect_set("number").alias("numbers"))
+    found = stored(_paragraphs(texts.join(wanted, "doc"), bands, rows))
 
-    members = colliding.select("key", "id").distinct()
+    members = found.select(F.explode("keys").alias("key"), "id").distinct().join(shared, "key")
     heads = members.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("most")).filter(
         F.col("head") != F.col("most")).drop("most")
     pairs = members.join(heads, "key").filter(F.col("id") != F.col("head")).select("id", "head").distinct()
-    contents = colliding.select("id", "shingles").dropDuplicates(["id"])
+    contents = found.select("id", "shingles").dropDuplicates(["id"])
     other = contents.select(F.col("id").alias("head"), F.col("shingles").alias("head_shingles"))
     both = F.size(F.array_intersect("shingles", "head_shingles"))
     union = F.size("shingles") + F.size("head_shingles") - both
@@ -171,7 +180,7 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.col("id").alias("a"), F.col("head").alias("b"))
     groups = connected_components(links)
 
-    occurrences = colliding.drop("key", "shingles").distinct().join(groups, F.col("id") == F.col("node"), "left")
+    occurrences = found.drop("keys", "shingles").distinct().join(groups, F.col("id") == F.col("node"), "left")
     occurrences = occurrences.withColumn("group_id", F.coalesce("component", "id")).drop("node", "component", "id")
     spread = occurrences.groupBy("group_id").agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"),
