@@ -40,6 +40,8 @@ FREQUENT_FROM = 10
 PAIRED_SIZE = 100
 #: Rounds that compare each document with one representative per key, before all that is left.
 STAR_ROUNDS = 3
+#: Keys fall into so many classes with representatives of their own, so a document meets several.
+STARS = 8
 #: Shingles that a task counts at a time.
 COUNTED = 1 << 21
 
@@ -162,7 +164,7 @@ def _similar_classes(postings: DataFrame, sets: DataFrame, percent: int) -> Data
         labelled = postings.join(components, F.col("set_id") == F.col("node"), "left").select(
             "key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
         groups = labelled.groupBy("key").agg(
-            F.min(F.struct(F.xxhash64("set_id", F.lit(step)).alias("order"), "set_id", "size", "component")).alias("head"),
+            F.min(F.struct(F.xxhash64("set_id", F.pmod("key", F.lit(STARS)), F.lit(step)).alias("order"), "set_id", "size", "component")).alias("head"),
             F.min("component").alias("least"), F.max("component").alias("most"),
         ).filter(F.col("least") != F.col("most")).drop("least", "most")
         if step < STAR_ROUNDS:
