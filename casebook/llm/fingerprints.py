@@ -37,13 +37,15 @@ def numbered_kmers(text: str, kmer: int = KMER) -> np.ndarray:
     symbols = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype="<u4").astype(np.uint64) + np.uint64(1)
     starts = np.arange(max(1, len(symbols) - kmer + 1))
     hashes = window_hashes(symbols, starts, np.minimum(starts + kmer, len(symbols)))
-    order = np.argsort(hashes, kind="stable")
-    ranked = hashes[order]
-    new = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    if new.all():
+    ranked = np.sort(hashes)
+    repeated = ranked[1:][ranked[1:] == ranked[:-1]]
+    if not len(repeated):
         return hashes
-    places = np.arange(len(hashes))
-    occurrence = np.empty(len(hashes), dtype=np.uint64)
+    again = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, hashes), len(repeated) - 1)] == hashes)
+    order = again[np.argsort(hashes[again], kind="stable")]
+    places = np.arange(len(order))
+    new = np.concatenate(([True], hashes[order[1:]] != hashes[order[:-1]]))
+    occurrence = np.zeros(len(hashes), dtype=np.uint64)
     occurrence[order] = places - np.maximum.accumulate(np.where(new, places, 0))
     return mix(hashes + occurrence)
 
@@ -53,10 +55,13 @@ def order_minhash(text: str) -> str:
     hashes = numbered_kmers(text)
     short = (hashes >> np.uint64(32)).astype(np.uint32)
     picked = np.empty((SLOTS, min(TUPLE, len(hashes))), dtype=np.int64)
-    step = max(1, (1 << 18) // len(short))  # slots at a time, which bounds the memory for long texts
+    step = max(1, (1 << 15) // len(short))  # slots at a time, which bounds the memory for long texts
+    room = np.empty((min(step, SLOTS), len(short)), dtype=np.uint32)
     for first in range(0, SLOTS, step):
         slots = slice(first, first + step)
-        values = (short ^ _FLIP[slots]) * _SCALE[slots]
+        values = room[:len(_FLIP[slots])]
+        np.bitwise_xor(short, _FLIP[slots], out=values)
+        np.multiply(values, _SCALE[slots], out=values)
         rows = np.arange(len(values))
         for column in range(picked.shape[1]):
             least = values.argmin(axis=1)
