@@ -2,9 +2,8 @@
 
 A recursive query starts with one row per byte of each distinct piece of text.
 In every round the rows join the merge table with their right neighbour, and
-each piece contracts its pair of least rank, the leftmost first and every
-further one that does not overlap it, until no pair can be merged.  Decoding
-joins ids with the vocabulary and concatenates in order.
+each piece contracts its leftmost pair of least rank, until no pair can be
+merged.  Decoding joins ids with the vocabulary and concatenates in order.
 """
 
 from __future__ import annotations
@@ -30,7 +29,43 @@ DECODED_TOKENS = 1 << 20
 #: Characters of text split into pieces at a time.
 SPLIT_CHARS = 1 << 21
 
+#: Longer pieces, such as rows of dashes or text without spaces, contract many pairs in each round.
+LONG_PIECE = 100
+
 CONTRACT = """
+WITH RECURSIVE state(piece, pos, token, merged, best) AS (
+    -- best: rank and position of the pair to contract next, NULL when none is left
+    SELECT *, min(merged * 1000 + pos) OVER (PARTITION BY piece)
+    FROM (
+        SELECT piece, pos, token, merged::BIGINT AS merged
+        FROM (SELECT *, lead(token) OVER (PARTITION BY piece ORDER BY pos) AS following FROM symbols)
+        LEFT JOIN merges ON first = token AND second = following
+    )
+    UNION ALL
+    SELECT *, min(merged * 1000 + pos) OVER (PARTITION BY piece)
+    FROM (
+        SELECT piece, pos, token, merges.merged::BIGINT AS merged
+        FROM (
+            SELECT piece, pos, token, lead(token) OVER (PARTITION BY piece ORDER BY pos) AS following
+            FROM (
+                SELECT
+                    piece, pos,
+                    CASE WHEN merged * 1000 + pos = best THEN merged::INTEGER ELSE token END AS token,
+                    lag(merged * 1000 + pos) OVER (PARTITION BY piece ORDER BY pos) = best AS gone
+                FROM state
+                WHERE best IS NOT NULL
+            )
+            WHERE gone IS DISTINCT FROM true
+        )
+        LEFT JOIN merges ON first = token AND second = following
+    )
+)
+SELECT piece, token FROM state WHERE best IS NULL ORDER BY piece, pos
+"""
+
+# The same result for long pieces: every pair of least rank that overlaps no earlier one is
+# contracted at once, and each position keeps only its latest token.
+CONTRACT_LONG = """
 WITH RECURSIVE state(piece, pos, token) USING KEY (piece, pos) AS (
     SELECT piece, pos, token FROM symbols
     UNION ALL
@@ -98,8 +133,8 @@ class BytePairs:
         self.split = regex.compile(PIECE_PATTERN).findall
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new distinct pieces."""
+    def _learn(self, pieces: list[str], query: str) -> None:
+        """Encode new distinct pieces with one recursive query."""
         encoded = [piece.encode("utf-8", "surrogatepass") for piece in pieces]
         sizes = np.array([len(e) for e in encoded])
         data = np.frombuffer(b"".join(encoded), dtype=np.uint8)
@@ -108,7 +143,7 @@ class BytePairs:
         symbols = pd.DataFrame({
             "piece": owner, "pos": (np.arange(len(data)) - begin[owner]).astype(np.int32), "token": self.bytes[data]})
         self.database.register("symbols", symbols)
-        found = self.database.execute(CONTRACT).fetchnumpy()
+        found = self.database.execute(query).fetchnumpy()
         self.database.unregister("symbols")
         ids = found["token"].astype("<u4").tobytes()
         ends = (4 * np.cumsum(np.bincount(found["piece"], minlength=len(pieces)))).tolist()
@@ -127,12 +162,19 @@ class BytePairs:
             if len(self.known) > REMEMBERED:
                 self.known.clear()
             fresh = sorted(set().union(*split).difference(self.known))
-            first = used = 0
-            for last, piece in enumerate(fresh, 1):
-                used += len(piece)
-                if used >= ENCODED_BYTES or last == len(fresh):
-                    self._learn(fresh[first:last])
-                    first, used = last, 0
+            is_long = [len(piece.encode("utf-8", "surrogatepass")) > LONG_PIECE for piece in fresh]
+            for query, wanted in ((CONTRACT, False), (CONTRACT_LONG, True)):
+                group: list[str] = []
+                used = 0
+                for piece, long in zip(fresh, is_long):
+                    if long is wanted:
+                        group.append(piece)
+                        used += len(piece)
+                        if used >= ENCODED_BYTES:
+                            self._learn(group, query)
+                            group, used = [], 0
+                if group:
+                    self._learn(group, query)
             result += [b"".join([self.known[piece] for piece in pieces]) for pieces in split]
             split.clear()
             size = 0
