@@ -151,7 +151,15 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     right = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - both
-    return pairs.join(left, "a").join(right, "b").filter(100 * both >= percent * union).select("a", "b")
+    pairs = stored(pairs)
+    # Each pair carries a set through a shuffle, so many pairs are compared in slices no larger than the sets.
+    slices = -(-pairs.count() // max(1, sets.count())) or 1
+    found = None
+    for part in range(slices):
+        own = pairs.filter(F.pmod(F.xxhash64("a", "b"), F.lit(slices)) == part)
+        links = stored(own.join(left, "a").join(right, "b").filter(100 * both >= percent * union).select("a", "b"))
+        found = links if found is None else found.unionByName(links)
+    return found
 
 
 def _similar_classes(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
