@@ -43,8 +43,13 @@ def int_from_text(c: Column | str) -> Column:
 
 
 def timestamp_from_text(c: Column | str) -> Column:
-    """Read ``'YYYY-MM-DD HH:MM:SS'`` text as a zone-less timestamp; NULL if unreadable."""
-    return as_column(c).try_cast("timestamp_ntz")
+    """Read ``'YYYY-MM-DD HH:MM:SS'`` text as a zone-less timestamp; NULL for anything else.
+
+    The seconds may have a fraction.
+    """
+    text = as_column(c)
+    whole = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$")
+    return F.when(whole, text.try_cast("timestamp_ntz"))
 
 
 def id_list(c: Column | str, delimiter: str = ",") -> Column:

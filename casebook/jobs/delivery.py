@@ -153,7 +153,7 @@ def runs_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None
     state = state_dir or run_dir(spark, "delivery-runs")
     source = table_stream(spark, data_dir, "runner_orders", DELIVERY_SCHEMAS["runner_orders"],
                           max_files_per_batch)
-    return streams.runs_table(spark, source, state)
+    return streams.runs_table(source, state)
 
 
 def hourly_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -162,7 +162,7 @@ def hourly_stream(spark: SparkSession, data_dir: str, state_dir: str | None = No
     state = state_dir or run_dir(spark, "delivery-hourly")
     source = table_stream(spark, data_dir, "customer_orders", DELIVERY_SCHEMAS["customer_orders"],
                           max_files_per_batch)
-    return streams.hourly_counts(spark, source, state)
+    return streams.hourly_counts(source, state)
 
 
 def report(spark: SparkSession, data_dir: str, namespace: str = "delivery_report") -> DataFrame:

@@ -96,7 +96,7 @@ def daily_delay_stream(spark: SparkSession, data_dir: str, state_dir: str | None
     state = state_dir or run_dir(spark, "flights-daily-delay")
     source = table_stream(spark, data_dir, "flights", FLIGHT_SCHEMAS["flights"],
                           max_files_per_batch)
-    return streams.daily_delay(spark, source, state)
+    return streams.daily_delay(source, state)
 
 
 def report(spark: SparkSession, data_dir: str, namespace: str = "flights_report") -> DataFrame:

@@ -24,12 +24,8 @@ from casebook.streaming.merge import table_stream
 NAMESPACE = "loyalty"
 
 
-# The purchase table is also found under its older name, sales.
-PURCHASE_NAMES = ("purchases", "sales")
-
-
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, *PURCHASE_NAMES)
+    return read_table(spark, data_dir, "purchases")
 
 
 def _tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -115,8 +111,8 @@ def load_tables(spark: SparkSession, data_dir: str, namespace: str = NAMESPACE)
 
 
 def points_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = None,
-                  max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream ``purchases`` into a points balance table merged by customer.
+                  max_files_per_batch: int | None = None, table: str = "purchases") -> DataFrame:
+    """Stream ``table`` into a points balance table merged by customer.
 
     The stream reads the purchase files of ``data_dir``; progress and the
     balance table live under ``state_dir`` (a new folder under the session's
@@ -125,9 +121,8 @@ def points_upsert(spark: SparkSession, data_dir: str, state_dir: str | None = No
     """
     state = state_dir or run_dir(spark, "loyalty-points-balance")
     menu = read_table(spark, data_dir, "menu")
-    names = "{" + ",".join(PURCHASE_NAMES) + "}"
-    source = table_stream(spark, data_dir, names, LOYALTY_SCHEMAS["purchases"], max_files_per_batch)
-    return streams.points_balance(spark, source, menu, state)
+    source = table_stream(spark, data_dir, table, LOYALTY_SCHEMAS["purchases"], max_files_per_batch)
+    return streams.points_balance(source, menu, state)
 
 
 def report(spark: SparkSession, data_dir: str, namespace: str = "loyalty_report") -> DataFrame:
@@ -155,6 +150,7 @@ def report(spark: SparkSession, data_dir: str, namespace: str = "loyalty_report"
             tables["purchases"], tables["members"], tables["menu"]),
         "points": loyalty.points(tables["purchases"], tables["menu"]),
         "promo_points": loyalty.promo_points(tables["purchases"], tables["members"], tables["menu"]),
+        "member_ledger": loyalty.member_ledger(tables["purchases"], tables["members"], tables["menu"]),
         "ranked_ledger": loyalty.ranked_ledger(tables["purchases"], tables["members"], tables["menu"]),
     }
     return store_answers(spark, answers, namespace)

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,40 +52,31 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *other_names: str) -> DataFrame:
-    """One Parquet table of ``data_dir`` with the schema stored in its files.
-
-    ``other_names`` are tried in order when ``name`` is absent, for tables
-    that are also stored under an older name.
-    """
-    names = (name, *other_names)
-    for candidate in names[:-1]:
-        try:
-            return spark.read.parquet(table_path(data_dir, candidate))
-        except AnalysisException:
-            continue
-    return spark.read.parquet(table_path(data_dir, names[-1]))
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One Parquet table of ``data_dir`` with the schema stored in its files."""
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in names}
 
 
-def checked_cast(column: str, target: T.DataType, table: str) -> Column:
-    """Cast that fails the job when a non-NULL value does not fit ``target``.
+def checked_cast(column: str, source: T.DataType, target: T.DataType, table: str) -> Column:
+    """Cast that fails the job when a non-NULL value does not fit ``target`` exactly.
 
-    ``try_cast`` gives NULL for a value that cannot be represented; turning
-    that into an error makes the load strict whatever the session's ANSI
-    setting is.
+    A value fits when casting it back gives the value again, so 1.9 is no
+    int, a timestamp with a time of day no date, and ``'2021'`` no date.
     """
     value = F.col(column)
+    if source == target:
+        return value
     converted = value.try_cast(target)
     message = F.concat(
         F.lit(f"{table}.{column}: value does not fit {target.simpleString()}: "),
         value.cast("string"),
     )
     return (
-        F.when(value.isNotNull() & converted.isNull(), F.raise_error(message).cast(target))
+        F.when(~converted.try_cast(source).eqNullSafe(value), F.raise_error(message).cast(target))
         .otherwise(converted)
         .alias(column)
     )
@@ -95,21 +85,24 @@ def checked_cast(column: str, target: T.DataType, table: str) -> Column:
 def conform(df: DataFrame, ddl: str, table: str) -> DataFrame:
     """Select the declared columns of ``ddl`` from ``df`` with strict casts."""
     schema = T.DataType.fromDDL(ddl)
-    return df.select([checked_cast(f.name, f.dataType, table) for f in schema.fields])
+    return df.select([checked_cast(f.name, df.schema[f.name].dataType, f.dataType, table) for f in schema.fields])
 
 
 def save_table(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> str:
     """Store ``df`` as catalog table ``namespace.name``, replacing an earlier one.
 
-    Every run writes to a new folder inside the session's warehouse and
-    points the table at it, so folders left by earlier sessions never block
-    the write and no earlier files are removed.  Returns the qualified name.
+    The rows go to a new folder inside the session's warehouse, and only when
+    they are complete does the table point there; a failed run leaves the
+    earlier table as it was.  Earlier folders are not removed.  Returns the
+    qualified name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     location = f"{warehouse}/{namespace}.db/{name}-{uuid.uuid4().hex}"
     qualified = f"`{namespace}`.`{name}`"
-    df.write.mode("overwrite").option("path", location).saveAsTable(qualified)
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
     return qualified
 
 

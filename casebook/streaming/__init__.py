@@ -1,19 +1,5 @@
-"""Structured Streaming jobs that merge micro-batches into keyed tables."""
+"""Structured Streaming jobs that keep keyed tables up to date."""
 
-from casebook.streaming.merge import (
-    SnapshotTable,
-    add_by_key,
-    merge_stream,
-    replace_by_key,
-    start_merge,
-    table_stream,
-)
+from casebook.streaming.merge import LatestTable, table_stream
 
-__all__ = [
-    "SnapshotTable",
-    "add_by_key",
-    "merge_stream",
-    "replace_by_key",
-    "start_merge",
-    "table_stream",
-]
+__all__ = ["LatestTable", "table_stream"]

@@ -1,123 +1,43 @@
 """Incremental versions of the analyses, fed by file streams.
 
 Each function takes a streaming DataFrame of raw rows and a state folder on
-shared storage, merges every available micro-batch into a keyed table (see
-:mod:`casebook.streaming.merge`) and returns that table.  Late rows simply
-update their own key: no watermark drops anything.
-
-Each table is split into parts by its key so a batch rewrites little:
-order ids arrive roughly in order, so runs are split into id ranges; day
-and hour counts are split by month; customer balances, whose keys have no
-locality, into hash buckets.
+shared storage, takes in every available micro-batch and returns the resulting
+table (see :mod:`casebook.streaming.merge`).  No watermark drops anything: late
+rows update their own key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casebook.plans.delivery import clean_runs
 from casebook.plans.loyalty import points
-from casebook.streaming.merge import SnapshotTable, add_by_key, merge_stream, replace_by_key
-
-# Hash buckets of the customer balance table.
-BALANCE_BUCKETS = 64
-# Width of the order-id ranges of the runs table.
-ORDER_RANGE = 1_000_000
-
-
-def _month(year, month):
-    return year * 100 + month
-
-
-def points_balance(spark: SparkSession, purchases: DataFrame, menu: DataFrame, state_dir: str,
-                   buckets: int = BALANCE_BUCKETS) -> DataFrame:
-    """customer_id, points: balances merged batch by batch from streamed purchases.
+from casebook.streaming.merge import LatestTable
 
-    Every batch is priced with the same rules as the batch points analysis
-    and added to the balances of its customers.
-    """
-    part = F.pmod(F.xxhash64("customer_id"), F.lit(buckets))
-    table = SnapshotTable(spark, f"{state_dir}/balance", part)
-    return merge_stream(
-        purchases,
-        table,
-        lambda batch: points(batch, menu),
-        lambda previous, keyed: add_by_key(previous, keyed, ["customer_id"], ["points"]),
-        f"{state_dir}/_checkpoint",
-    )
 
+def points_balance(purchases: DataFrame, menu: DataFrame, state_dir: str) -> DataFrame:
+    """customer_id, points: balances by the rules of the batch points analysis."""
+    return LatestTable(points(purchases, menu), ["customer_id"], state_dir).merge()
 
-def runs_table(spark: SparkSession, runner_orders: DataFrame, state_dir: str,
-               order_range: int = ORDER_RANGE) -> DataFrame:
-    """Cleaned runs keyed by order_id, merged from streamed courier records.
 
-    Each batch is cleaned like the batch analysis; a known order is replaced
-    by its incoming record and an unknown one inserted, so re-sent and late
-    records never duplicate an order.  Only the id ranges a batch touches
-    are rewritten.
-    """
-    part = F.floor(F.col("order_id") / F.lit(order_range))
-    table = SnapshotTable(spark, f"{state_dir}/runs", part)
-    return merge_stream(
-        runner_orders,
-        table,
-        clean_runs,
-        lambda previous, keyed: replace_by_key(previous, keyed, ["order_id"]),
-        f"{state_dir}/_checkpoint",
-    )
+def runs_table(runner_orders: DataFrame, state_dir: str) -> DataFrame:
+    """Cleaned runs, one for each order: the record that came last."""
+    record = F.struct(*(c for c in runner_orders.columns if c != "order_id"))
+    latest = runner_orders.groupBy("order_id").agg(F.last(record).alias("record"))
+    return clean_runs(LatestTable(latest, ["order_id"], state_dir).merge().select("order_id", "record.*"))
 
 
-def hourly_counts(spark: SparkSession, customer_orders: DataFrame, state_dir: str) -> DataFrame:
-    """order_date, hour_of_day, pizzas_ordered, merged from streamed order lines.
+def hourly_counts(customer_orders: DataFrame, state_dir: str) -> DataFrame:
+    """order_date, hour_of_day, pizzas_ordered."""
+    keys = {"order_date": F.to_date("order_time"), "hour_of_day": F.hour("order_time")}
+    counts = customer_orders.groupBy(*(c.alias(name) for name, c in keys.items())).agg(
+        F.count(F.lit(1)).alias("pizzas_ordered"))
+    return LatestTable(counts, list(keys), state_dir).merge()
 
-    Late lines add to their own hour however late they arrive.
-    """
-    keys = ["order_date", "hour_of_day"]
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(
-            F.to_date("order_time").alias("order_date"),
-            F.hour("order_time").alias("hour_of_day"),
-        ).agg(F.count(F.lit(1)).alias("pizzas_ordered"))
-
-    part = _month(F.year("order_date"), F.month("order_date"))
-    table = SnapshotTable(spark, f"{state_dir}/hourly", part)
-    return merge_stream(
-        customer_orders,
-        table,
-        prepare,
-        lambda previous, keyed: add_by_key(previous, keyed, keys, ["pizzas_ordered"]),
-        f"{state_dir}/_checkpoint",
-    )
-
-
-def daily_delay(spark: SparkSession, flights: DataFrame, state_dir: str) -> DataFrame:
-    """year, month, day, flights, delay, merged from streamed flight records.
-
-    The table keeps each day's flight count, sum and count of departure
-    delays; the mean is derived from them, so late records update it exactly.
-    """
+def daily_delay(flights: DataFrame, state_dir: str) -> DataFrame:
+    """year, month, day, flights and the mean departure delay of the flights that left."""
     keys = ["year", "month", "day"]
-    measures = ["flights", "delay_sum", "delay_n"]
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("flights"),
-            F.sum("dep_delay").cast("bigint").alias("delay_sum"),
-            F.count("dep_delay").alias("delay_n"),
-        )
-
-    table = SnapshotTable(spark, f"{state_dir}/daily", _month(F.col("year"), F.col("month")))
-    merged = merge_stream(
-        flights,
-        table,
-        prepare,
-        lambda previous, keyed: add_by_key(previous, keyed, keys, measures),
-        f"{state_dir}/_checkpoint",
-    )
-    return merged.select(
-        *keys,
-        "flights",
-        F.when(F.col("delay_n") > 0, F.col("delay_sum") / F.col("delay_n")).alias("delay"),
-    )
+    sums = flights.groupBy(*keys).agg(F.count(F.lit(1)).alias("flights"), F.avg("dep_delay").alias("delay"))
+    return LatestTable(sums, keys, state_dir).merge()

@@ -1,204 +1,62 @@
-"""Merging streamed micro-batches into keyed tables, exactly once.
+"""Keyed tables kept up to date by streaming aggregations.
 
-Structured Streaming records which files each micro-batch read in its
-checkpoint, and replays an unfinished batch with the same files and the
-same batch id after a restart.  The target table is split into parts by an
-expression of its key (a range of order ids, a month, a hash bucket of the
-customer) and stored as immutable part folders plus a manifest of
-``(batch_id, part, path, committed_at)`` rows:
-
-* batch ``k`` finds the parts its rows touch, reads the latest version of
-  only those parts committed by batches before ``k``, merges its rows in,
-  writes the new versions under a fresh folder and appends them to the
-  manifest;
-* a replayed batch ``k`` starts again from the same versions, so nothing is
-  counted twice, and the latest commit of a part wins;
-* readers take the latest version of every part.
-
-A batch therefore rewrites only the parts it touches: recent order ranges,
-the current month, or for keys without locality a fraction of hash buckets.
-Nothing is ever overwritten or deleted, and every file lives under one
-state folder on shared storage, so the job survives the loss of any
-executor or of the driver.
+Spark's state store holds the running answer of every key and survives
+restarts through the stream's checkpoint.  Each micro-batch writes only the
+keys that changed, to a folder named after the batch; a replayed batch
+overwrites its own folder, so no row counts twice.  Readers take the latest
+row of each key.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-MergeFn = Callable[[DataFrame | None, DataFrame], DataFrame]
-
-_PART = "_part"
-_MANIFEST_SCHEMA = "batch_id long, part long, path string, committed_at long"
-
-
-class SnapshotTable:
-    """A keyed table stored as versioned part folders under ``root``.
-
-    ``part`` maps a row to its part number; every row of one key must land
-    in the same part.  Without it the table is a single part.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, part: Column | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.manifest = f"{self.root}/_manifest"
-        whole = F.lit(0)
-        self.part = F.coalesce(part if part is not None else whole, F.lit(-1)).cast("long")
-
-    def entries(self) -> DataFrame | None:
-        """The manifest: one row per committed part version, None before the first commit."""
-        try:
-            return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(self.manifest)
-        except AnalysisException:
-            return None
-
-    def part_paths(self, before_batch: int | None = None,
-                   parts: Sequence[int] | None = None) -> list[str]:
-        """Folders of the latest committed version of each part.
-
-        Only commits of batches before ``before_batch`` count when it is
-        given; only ``parts`` are returned when they are given.  The list is
-        one path per part, bounded by the number of parts.
-        """
-        entries = self.entries()
-        if entries is None:
-            return []
-        if before_batch is not None:
-            entries = entries.filter(F.col("batch_id") < before_batch)
-        if parts is not None:
-            entries = entries.filter(F.col("part").isin(*parts))
-        latest = entries.groupBy("part").agg(
-            F.max_by("path", F.struct("batch_id", "committed_at")).alias("path")
-        )
-        return [row["path"] for row in latest.collect()]
-
-    def read(self, before_batch: int | None = None,
-             parts: Sequence[int] | None = None) -> DataFrame | None:
-        paths = self.part_paths(before_batch, parts)
-        return self.spark.read.parquet(*paths) if paths else None
-
-    def commit(self, batch_id: int, rows: DataFrame, parts: Sequence[int]) -> None:
-        """Write the new versions of ``parts`` (all rows of those parts) and record them."""
-        folder = f"{self.root}/batch={batch_id}/attempt={uuid.uuid4().hex}"
-        rows.withColumn(_PART, self.part).write.partitionBy(_PART).parquet(folder)
-        stamp = time.time_ns()
-        entries = [(batch_id, int(p), f"{folder}/{_PART}={p}", stamp) for p in parts]
-        manifest_rows = self.spark.createDataFrame(entries, _MANIFEST_SCHEMA)
-        manifest_rows.coalesce(1).write.mode("append").parquet(self.manifest)
-
 
 def table_stream(spark: SparkSession, data_dir: str, table: str, schema: str,
                  max_files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``table`` (``<table>*.parquet``) arriving in ``data_dir``.
+    """Stream the files of ``<table>.parquet`` in ``data_dir``, a single file or a folder of part files.
 
-    ``table`` is a file-name glob, so ``{purchases,sales}`` watches both
-    names.  ``max_files_per_batch`` caps how many new files one micro-batch
-    takes.
+    ``max_files_per_batch`` caps how many new files one micro-batch takes.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.parquet(data_dir)
+    # As a pattern the path may name a file as well as a folder.
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}[.]parquet")
 
 
-def _merge_writer(source: DataFrame, table: SnapshotTable, prepare: Callable[[DataFrame], DataFrame],
-                  merge: MergeFn, checkpoint: str):
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        keyed = prepare(batch)
-        touched = [r[0] for r in keyed.select(table.part.alias(_PART)).distinct().collect()]
-        if not touched:
-            return
-        previous = table.read(before_batch=batch_id, parts=touched)
-        table.commit(batch_id, merge(previous, keyed), touched)
+class LatestTable:
+    """The latest row of each key among the updates stored under ``state_dir``."""
 
-    return source.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    def __init__(self, updates: DataFrame, keys: Sequence[str], state_dir: str):
+        self.updates, self.keys = updates, list(keys)
+        self.path, self.checkpoint = f"{state_dir}/updates", f"{state_dir}/_checkpoint"
 
+    def _write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-def merge_stream(
-    source: DataFrame,
-    table: SnapshotTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    merge: MergeFn,
-    checkpoint: str,
-) -> DataFrame:
-    """Merge all input available now, then stop and return the table.
+    def _writer(self):
+        return self.updates.writeStream.outputMode("update").foreachBatch(self._write).option(
+            "checkpointLocation", self.checkpoint)
 
-    ``prepare(batch)`` turns the raw rows of one micro-batch into keyed rows
-    (at most one per key); ``merge(previous, keyed)`` returns the new rows of
-    the touched parts from their previous rows (None when new) and the keyed
-    batch rows.  Only the distinct part numbers of a batch reach the driver.
-    """
-    query = _merge_writer(source, table, prepare, merge, checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    result = table.read()
-    if result is None:
-        raise RuntimeError(f"no rows were merged into {table.root}")
-    return result
-
-
-def start_merge(
-    source: DataFrame,
-    table: SnapshotTable,
-    prepare: Callable[[DataFrame], DataFrame],
-    merge: MergeFn,
-    checkpoint: str,
-    every: str = "1 minute",
-) -> StreamingQuery:
-    """Keep merging new input every ``every`` until stopped; returns the running query.
-
-    The same merge as :func:`merge_stream`, for a long-running job; read the
-    current table at any time with ``table.read()``.  Stopping and starting
-    again with the same checkpoint and table resumes without loss or double
-    counting.
-    """
-    writer = _merge_writer(source, table, prepare, merge, checkpoint)
-    return writer.trigger(processingTime=every).start()
-
-
-def _nullable_add(left: Column, right: Column) -> Column:
-    """Sum that stays NULL only when both sides are NULL."""
-    return F.when(left.isNull() & right.isNull(), F.lit(None)).otherwise(
-        F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-    )
+    def merge(self) -> DataFrame:
+        """Take in all input available now and return the table."""
+        self._writer().trigger(availableNow=True).start().awaitTermination()
+        return self.read()
 
+    def start(self, every: str = "1 minute") -> StreamingQuery:
+        """Keep taking in new input every ``every`` until the returned query is stopped."""
+        return self._writer().trigger(processingTime=every).start()
 
-def add_by_key(previous: DataFrame | None, batch: DataFrame, keys: Sequence[str],
-               measures: Sequence[str]) -> DataFrame:
-    """Upsert of additive measures: known keys add the batch's values, new keys are inserted.
-
-    Keys compare NULL-safely, so a NULL key is a key like any other.
-    """
-    if previous is None:
-        return batch.select(*keys, *measures)
-    old = previous.select(*[F.col(k).alias(f"_old_{k}") for k in keys],
-                          *[F.col(m).alias(f"_old_{m}") for m in measures])
-    cond = None
-    for k in keys:
-        part = old[f"_old_{k}"].eqNullSafe(batch[k])
-        cond = part if cond is None else cond & part
-    joined = old.join(batch, cond, "full_outer")
-    key_cols = [F.coalesce(batch[k], old[f"_old_{k}"]).alias(k) for k in keys]
-    measure_cols = [
-        _nullable_add(old[f"_old_{m}"], batch[m]).cast(batch.schema[m].dataType).alias(m)
-        for m in measures
-    ]
-    return joined.select(*key_cols, *measure_cols)
-
-
-def replace_by_key(previous: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert that replaces the whole row of a known key and inserts new keys.
-
-    ``batch`` must hold at most one row per key.
-    """
-    if previous is None:
-        return batch
-    kept = previous.join(batch.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(batch)
+    def read(self) -> DataFrame:
+        spark = self.updates.sparkSession
+        # An empty batch before the first makes the folder exist for an input without rows.
+        self._write(spark.createDataFrame([], self.updates.schema), -1)
+        values = [c for c in self.updates.columns if c not in self.keys]
+        rows = spark.read.parquet(self.path)
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
+        return latest.select(*self.keys, *(F.col(f"latest.{c}").alias(c) for c in values)).select(*self.updates.columns)

@@ -26,37 +26,37 @@ def t(spark):
         (9, "Ivy Event", 19, 6, "Elm", 509),
     ], PERSON)
     license = spark.createDataFrame([
-        (16, 30, 70, "brown", "red", "male", "H42W", "Chevrolet", "Spark"),
+        (16, 30, 70, "brown", "red", "male", "QX71", "Skoda", "Fabia"),
         (17, 31, 71, "blue", "black", "male", "ZZ9", "Ford", "Focus"),
-        (18, 65, 66, "green", "red", "female", "AAA1", "Tesla", "Model S"),
-        (19, 66, 67, "green", "red", "female", "BBB2", "Tesla", "Model S"),
+        (18, 65, 66, "green", "red", "female", "AAA1", "Volvo", "V60"),
+        (19, 66, 67, "green", "red", "female", "BBB2", "Volvo", "V60"),
     ], LICENSE)
     interview = spark.createDataFrame([
         (2, "I heard a shot."), (3, "I saw the gym bag."), (3, "I saw the gym bag."),
         (6, "Not me."), (5, "Nothing."),
     ], "person_id bigint, transcript string")
     members = spark.createDataFrame([
-        ("48Z01", 6, "gold"), ("48Z02", 7, "gold"), ("12A01", 8, "silver"),
+        ("70K01", 6, "gold"), ("70K02", 7, "gold"), ("12A01", 8, "silver"),
     ], "id string, person_id bigint, membership_status string")
     checkins = spark.createDataFrame([
-        ("48Z01", 20180109), ("48Z01", 20180109), ("48Z02", 20180109), ("12A01", 20180109),
-        ("48Z02", 20180110),
+        ("70K01", 20220226), ("70K01", 20220226), ("70K02", 20220226), ("12A01", 20220226),
+        ("70K02", 20220227),
     ], "membership_id string, check_in_date int")
     events = spark.createDataFrame(
-        [(8, "Concert", 20171205)] * 3 + [(9, "Concert", 20171206)] * 3 + [(9, "Concert", 20171207)]
-        + [(8, "Concert", 20180101)] + [(7, "Talk", 20171210)] * 3,
+        [(8, "Concert", 20211105)] * 3 + [(9, "Concert", 20211106)] * 3 + [(9, "Concert", 20211107)]
+        + [(8, "Concert", 20211201)] + [(7, "Talk", 20211110)] * 3,
         "person_id bigint, event string, date int")
-    income = spark.createDataFrame([(508, 310000), (501, 10)], "ssn bigint, annual_income bigint")
+    income = spark.createDataFrame([(508, 87500), (501, 10)], "ssn bigint, annual_income bigint")
     reports = spark.createDataFrame([
-        (20180115, "murder", "SQL City", "Two witnesses."), (20180115, "murder", "sql city", "x"),
-        (20180115, "theft", "SQL City", "y"),
+        (20220304, "arson", "Port Marrow", "Two witnesses."), (20220304, "arson", "port marrow", "x"),
+        (20220304, "theft", "Port Marrow", "y"),
     ], "date int, type string, city string, description string")
     return {"person": person, "license": license, "interview": interview, "club_member": members,
             "club_checkin": checkins, "event_checkin": events, "income": income, "reports": reports}
 
 
 def test_reports_match_exactly(t):
-    rows = inv.search_reports(t["reports"], 20180115, "murder", "SQL City").collect()
+    rows = inv.search_reports(t["reports"], 20220304, "arson", "Port Marrow").collect()
     assert [r.description for r in rows] == ["Two witnesses."]
 
 
@@ -79,27 +79,27 @@ def test_witness_interviews_once_per_row(t):
 
 def test_checkin_funnel(t):
     rows = [tuple(r) for r in inv.checkin_funnel(
-        t["club_checkin"], t["club_member"], t["person"], t["license"], 20180109, "48z", "gold", "h42").collect()]
-    assert rows == [("48Z01", 6, "Flo Gym", "H42W")]
+        t["club_checkin"], t["club_member"], t["person"], t["license"], 20220226, "70k", "gold", "qx7").collect()]
+    assert rows == [("70K01", 6, "Flo Gym", "QX71")]
 
 
 def test_repeat_attendees_exact_count(t):
     rows = [tuple(r) for r in inv.repeat_attendees(
-        t["event_checkin"], t["person"], t["license"], "Concert", 20171201, 20171231, 3, "female", "tes"
+        t["event_checkin"], t["person"], t["license"], "Concert", 20211101, 20211130, 3, "female", "vol"
     ).collect()]
-    assert rows == [(8, "Hal Event", 3, "female", "Tesla")]
+    assert rows == [(8, "Hal Event", 3, "female", "Volvo")]
 
 
 def test_profiles(t):
     rows = {r.id: r for r in inv.profiles_by_id(t["person"], t["license"], t["income"], [8, 1]).collect()}
-    assert rows[8].annual_income == 310000 and rows[8].car_make == "Tesla"
+    assert rows[8].annual_income == 87500 and rows[8].car_make == "Volvo"
     assert rows[1].gender is None and rows[1].annual_income == 10
 
 
 def test_case_file_chains_searches(t):
     case = inv.case_file(
-        t, (20180115, "murder", "SQL City"), "harbor", "high",
-        (20180109, "48z", "gold", "h42"), ("Concert", 20171201, 20171231, 3, "female", "tes"),
+        t, (20220304, "arson", "Port Marrow"), "harbor", "high",
+        (20220226, "70k", "gold", "qx7"), ("Concert", 20211101, 20211130, 3, "female", "vol"),
     ).collect()
     assert sorted((r.lead, r.id) for r in case) == [("checkin_funnel", 6), ("repeat_attendee", 8)]
     by_id = {r.id: r for r in case}

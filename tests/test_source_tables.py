@@ -18,24 +18,24 @@ from casebook.jobs import investigation as inv_jobs
 def database(spark):
     folder = tempfile.mkdtemp(prefix="case-db-")
     rows = {
-        "crime_scene_report": ([(20180115, "murder", "Two witnesses saw it.", "SQL City")],
+        "crime_scene_report": ([(20220304, "arson", "Two witnesses saw it.", "Port Marrow")],
                                "date int, type string, description string, city string"),
         "person": ([(1, "Ann Low", 11, 1, "Harbor Drive", 501), (2, "Bo High", 12, 90, "Harbor Drive", 502),
                     (6, "Flo Gym", 16, 3, "Elm", 506), (8, "Hal Event", 18, 5, "Elm", 508)],
                    "id int, name string, license_id int, address_number int, address_street_name string, ssn int"),
         "interview": ([(2, "I heard a shot."), (6, "Not me.")], "person_id int, transcript string"),
-        "get_fit_now_member": ([("48Z01", 6, "Flo Gym", 20160101, "gold")],
+        "get_fit_now_member": ([("70K01", 6, "Flo Gym", 20160101, "gold")],
                                "id string, person_id int, name string, membership_start_date int, "
                                "membership_status string"),
-        "get_fit_now_check_in": ([("48Z01", 20180109, 1600, 1730)],
+        "get_fit_now_check_in": ([("70K01", 20220226, 1600, 1730)],
                                  "membership_id string, check_in_date int, check_in_time int, check_out_time int"),
-        "drivers_license": ([(16, 30, 70, "brown", "red", "male", "H42W", "Chevrolet", "Spark"),
-                             (18, 65, 66, "green", "red", "female", "AAA1", "Tesla", "Model S")],
+        "drivers_license": ([(16, 30, 70, "brown", "red", "male", "QX71", "Skoda", "Fabia"),
+                             (18, 65, 66, "green", "red", "female", "AAA1", "Volvo", "V60")],
                             "id int, age int, height int, eye_color string, hair_color string, gender string, "
                             "plate_number string, car_make string, car_model string"),
-        "facebook_event_checkin": ([(8, 1, "Concert", 20171205)] * 3,
+        "facebook_event_checkin": ([(8, 1, "Concert", 20211105)] * 3,
                                    "person_id int, event_id int, event_name string, date int"),
-        "income": ([(508, 310000)], "ssn int, annual_income int"),
+        "income": ([(508, 87500)], "ssn int, annual_income int"),
     }
     for name, (data, schema) in rows.items():
         spark.createDataFrame(data, schema).write.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -43,17 +43,17 @@ def database(spark):
 
 
 def test_searches_on_the_stored_tables(spark, database):
-    assert inv_jobs.search_reports(spark, database, 20180115, "murder", "SQL City").count() == 1
+    assert inv_jobs.search_reports(spark, database, 20220304, "arson", "Port Marrow").count() == 1
     assert sorted(r.id for r in inv_jobs.street_ends(spark, database, "harbor").collect()) == [1, 2]
     assert [r.person_id for r in inv_jobs.witness_interviews(spark, database, "harbor", "high").collect()] == [2]
-    funnel = inv_jobs.checkin_funnel(spark, database, 20180109, "48z", "gold", "h42").collect()
-    assert [(r.membership_id, r.person_id) for r in funnel] == [("48Z01", 6)]
-    attendees = inv_jobs.repeat_attendees(spark, database, "Concert", 20171201, 20171231, 3, "female", "tes")
+    funnel = inv_jobs.checkin_funnel(spark, database, 20220226, "70k", "gold", "qx7").collect()
+    assert [(r.membership_id, r.person_id) for r in funnel] == [("70K01", 6)]
+    attendees = inv_jobs.repeat_attendees(spark, database, "Concert", 20211101, 20211130, 3, "female", "vol")
     assert [r.person_id for r in attendees.collect()] == [8]
-    assert inv_jobs.profiles(spark, database, [8]).first().annual_income == 310000
-    case = inv_jobs.case_file(spark, database, (20180115, "murder", "SQL City"), "harbor", "high",
-                              (20180109, "48z", "gold", "h42"),
-                              ("Concert", 20171201, 20171231, 3, "female", "tes")).collect()
+    assert inv_jobs.profiles(spark, database, [8]).first().annual_income == 87500
+    case = inv_jobs.case_file(spark, database, (20220304, "arson", "Port Marrow"), "harbor", "high",
+                              (20220226, "70k", "gold", "qx7"),
+                              ("Concert", 20211101, 20211130, 3, "female", "vol")).collect()
     assert sorted((r.lead, r.id) for r in case) == [("checkin_funnel", 6), ("repeat_attendee", 8)]
 
 

@@ -48,14 +48,15 @@ def test_flight_tables_registered(spark):
     assert set(counts) == {"flights", "airports", "planes"}
 
 
-def test_purchases_also_read_under_their_older_name(spark):
-    folder = tempfile.mkdtemp(prefix="diner-")
-    tables = loyalty_tables(spark)
-    tables["purchases"].write.parquet(os.path.join(folder, "sales.parquet"))
-    tables["menu"].write.parquet(os.path.join(folder, "menu.parquet"))
-    tables["members"].write.parquet(os.path.join(folder, "members.parquet"))
-    spend = {r.customer_id: r.total_spent for r in loyalty.total_spend(spark, folder).collect()}
-    assert spend == {"A": 76, "B": 74, "C": 36}
+@pytest.mark.parametrize("value, target", [
+    ("1.9D", "int"), ("timestamp'2021-01-02 03:04:05'", "date"), ("'2021'", "date")])
+def test_a_value_that_does_not_fit_keeps_the_earlier_table(spark, value, target):
+    good = spark.sql("SELECT CAST(NULL AS INT) AS v")
+    store_tables(spark, {"t": good}, {"t": "v int"}, "safe_load").collect()
+    with pytest.raises(Exception, match="does not fit"):
+        store_tables(spark, {"t": spark.sql(f"SELECT {value} AS v")}, {"t": f"v {target}"}, "safe_load")
+    assert spark.table("safe_load.t").count() == 1
+
 
 
 def test_load_succeeds_over_folders_left_by_an_earlier_session(spark):

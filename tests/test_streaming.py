@@ -14,17 +14,18 @@ from casebook.jobs import flights as flight_jobs
 from casebook.jobs import loyalty as loyalty_jobs
 from casebook.plans import delivery, flights, loyalty
 from casebook.sources.tables import read_table
-from casebook.streaming.merge import SnapshotTable, add_by_key
+from casebook.streaming.merge import LatestTable, table_stream
 from tests.conftest import data_dir
 
 
 def _split(table: str, source: str, target: str, parts: int, first: int = 0, last: int | None = None):
     """Write rows of ``table`` in reverse order as ``parts`` files; keep files first..last."""
+    os.makedirs(os.path.join(target, f"{table}.parquet"), exist_ok=True)
     rows = pq.read_table(os.path.join(source, f"{table}.parquet"))
     rows = rows.take(list(range(rows.num_rows - 1, -1, -1)))
     size = -(-rows.num_rows // parts)
     for i in range(parts)[first:last]:
-        pq.write_table(rows.slice(i * size, size), os.path.join(target, f"{table}-{i:03d}.parquet"))
+        pq.write_table(rows.slice(i * size, size), os.path.join(target, f"{table}.parquet", f"part-{i:03d}.parquet"))
 
 
 def _bag(df):
@@ -91,95 +92,58 @@ def test_daily_delay_equals_batch(spark, folder):
         assert (got[key][1] is None and delay is None) or got[key][1] == pytest.approx(delay)
 
 
-def test_replayed_batch_is_not_counted_twice(spark):
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snapshots-"), F.length("k"))
-    batch = spark.createDataFrame([("a", 5), ("b", None), ("ccc", 1)], "k string, v bigint")
-    table.commit(0, add_by_key(None, batch, ["k"], ["v"]), [1, 3])
-    more = spark.createDataFrame([("a", 1), ("c", 2)], "k string, v bigint")
-    for _ in range(2):  # the same batch id applied twice, as after a crash
-        table.commit(1, add_by_key(table.read(before_batch=1, parts=[1]), more, ["k"], ["v"]), [1])
-    assert dict(map(tuple, table.read().collect())) == {"a": 6, "b": None, "c": 2, "ccc": 1}
-    assert len(table.part_paths()) == 2
-
-
-def test_batches_rewrite_only_touched_parts(spark, folder):
-    from casebook.sources.tables import DELIVERY_SCHEMAS
-    from casebook.streaming import jobs as streams
-    from casebook.streaming.merge import table_stream
-
-    # Made-up courier records: orders 1-4, then 11-12 with a re-sent order 2, then 13.
-    files = [
-        [(1, 1, "2020-01-01 10:00:00", "5km", "10", None), (2, 1, "2020-01-01 11:00:00", "6", "12", ""),
-         (3, 2, "null", "null", "null", "Customer Cancellation"), (4, 2, "2020-01-01 12:00:00", "7", "9", None)],
-        [(11, 3, "2020-01-02 10:00:00", "5km", "10", None), (12, 3, "2020-01-02 10:30:00", "3", "8", None),
-         (2, 1, "2020-01-01 11:00:00", "6", "12", "")],
-        [(13, 1, "2020-01-03 09:00:00", "2", "5", None)],
-    ]
-    for i, rows in enumerate(files):
-        spark.createDataFrame(rows, DELIVERY_SCHEMAS["runner_orders"]).coalesce(1).write.parquet(
-            os.path.join(folder, f"part{i}"))
-        produced = [f for f in os.listdir(os.path.join(folder, f"part{i}")) if f.endswith(".parquet")][0]
-        os.link(os.path.join(folder, f"part{i}", produced), os.path.join(folder, f"runner_orders-{i}.parquet"))
-    state = tempfile.mkdtemp(prefix="stream-state-")
-    source = table_stream(spark, folder, "runner_orders", DELIVERY_SCHEMAS["runner_orders"], 1)
-    merged = streams.runs_table(spark, source, state, order_range=10)
-    assert sorted(r.order_id for r in merged.collect()) == [1, 2, 3, 4, 11, 12, 13]
-    table = SnapshotTable(spark, f"{state}/runs")
-    entries = {(r.batch_id, r.part) for r in table.entries().collect()}
-    assert entries == {(0, 0), (1, 0), (1, 1), (2, 1)}
-
-
-def test_crash_after_commit_then_restart_counts_once(spark, folder):
-    from casebook.streaming.merge import merge_stream, table_stream
-
-    # Made-up counter rows in three files, one micro-batch each.
-    for i, rows in enumerate([[("a", 1), ("b", 2)], [("a", 10)], [("c", 5), ("a", 100)]]):
-        spark.createDataFrame(rows, "k string, v bigint").coalesce(1).write.parquet(
-            os.path.join(folder, f"part{i}"))
-        produced = [f for f in os.listdir(os.path.join(folder, f"part{i}")) if f.endswith(".parquet")][0]
-        os.link(os.path.join(folder, f"part{i}", produced), os.path.join(folder, f"counters-{i}.parquet"))
-    state = tempfile.mkdtemp(prefix="stream-state-")
+def _counts(spark, folder, state):
+    source = table_stream(spark, folder, "counters", "k string, v bigint", 1)
+    return LatestTable(source.groupBy("k").agg(F.sum("v").alias("v")), ["k"], state)
 
-    class CrashingTable(SnapshotTable):
-        crashed = False
 
-        def commit(self, batch_id, rows, parts):
-            super().commit(batch_id, rows, parts)
-            if batch_id == 1 and not CrashingTable.crashed:
-                CrashingTable.crashed = True
-                raise RuntimeError("simulated crash after the batch was written")
+def _add(spark, folder, rows):
+    """Add made-up counter rows as one more file."""
+    spark.createDataFrame(rows, "k string, v bigint").coalesce(1).write.mode("append").parquet(
+        os.path.join(folder, "counters.parquet"))
 
-    def run(table):
-        source = table_stream(spark, folder, "counters", "k string, v bigint", 1)
-        return merge_stream(source, table, lambda b: b.groupBy("k").agg(F.sum("v").alias("v")),
-                            lambda prev, keyed: add_by_key(prev, keyed, ["k"], ["v"]), f"{state}/_checkpoint")
 
-    with pytest.raises(Exception):
-        run(CrashingTable(spark, f"{state}/t", F.length("k")))
-    result = run(SnapshotTable(spark, f"{state}/t", F.length("k")))
-    assert dict(map(tuple, result.collect())) == {"a": 111, "b": 2, "c": 5}
+def test_streams_read_a_single_file_and_no_look_alike(spark):
+    source = data_dir("odd")
+    folder = tempfile.mkdtemp(prefix="stream-input-")
+    for name, target in (("purchases", "purchases"), ("purchases", "purchases_backup"), ("menu", "menu")):
+        pq.write_table(pq.read_table(os.path.join(source, f"{name}.parquet")), os.path.join(folder, f"{target}.parquet"))
+    merged = loyalty_jobs.points_upsert(spark, folder, tempfile.mkdtemp(prefix="stream-state-"))
+    expected = loyalty.points(read_table(spark, source, "purchases"), read_table(spark, source, "menu"))
+    assert _bag(merged) == _bag(expected)
 
 
-def test_long_running_merge_picks_up_new_files(spark, folder):
-    from casebook.streaming.merge import start_merge, table_stream
+def test_crash_after_a_batch_is_written_counts_once(spark, folder):
+    for rows in [[("a", 1), ("b", None)], [("a", 10)], [("c", 5), ("a", 100)]]:
+        _add(spark, folder, rows)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    crashing = _counts(spark, folder, state)
+    write = crashing._write
 
-    def add_file(i, rows):
-        spark.createDataFrame(rows, "k string, v bigint").coalesce(1).write.parquet(
-            os.path.join(folder, f"part{i}"))
-        produced = [f for f in os.listdir(os.path.join(folder, f"part{i}")) if f.endswith(".parquet")][0]
-        os.link(os.path.join(folder, f"part{i}", produced), os.path.join(folder, f"counters-{i}.parquet"))
+    def write_and_crash(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 1:
+            raise RuntimeError("simulated crash after the batch was written")
 
-    state = tempfile.mkdtemp(prefix="stream-state-")
-    table = SnapshotTable(spark, f"{state}/t")
-    add_file(0, [("a", 1)])
-    query = start_merge(table_stream(spark, folder, "counters", "k string, v bigint"), table,
-                        lambda b: b.groupBy("k").agg(F.sum("v").alias("v")),
-                        lambda prev, keyed: add_by_key(prev, keyed, ["k"], ["v"]),
-                        f"{state}/_checkpoint", every="1 second")
+    crashing._write = write_and_crash
+    with pytest.raises(Exception, match="simulated"):
+        crashing.merge()
+    assert dict(map(tuple, _counts(spark, folder, state).merge().collect())) == {"a": 111, "b": None, "c": 5}
+
+
+def test_long_running_stream_picks_up_new_files(spark, folder):
+    _add(spark, folder, [("a", 1)])
+    table = _counts(spark, folder, tempfile.mkdtemp(prefix="stream-state-"))
+    query = table.start(every="1 second")
     try:
         query.processAllAvailable()
-        add_file(1, [("a", 2), ("b", 3)])
+        _add(spark, folder, [("a", 2), ("b", 3)])
         query.processAllAvailable()
     finally:
         query.stop()
     assert dict(map(tuple, table.read().collect())) == {"a": 3, "b": 3}
+
+
+def test_a_stream_without_rows_gives_an_empty_table(spark, folder):
+    _add(spark, folder, [])
+    assert _counts(spark, folder, tempfile.mkdtemp(prefix="stream-state-")).merge().count() == 0
