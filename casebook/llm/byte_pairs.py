@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from casebook.llm.pieces import PIECE_PATTERN, REMEMBERED
+from casebook.llm.pieces import REMEMBERED, WORDS_FIRST
 
 #: Bytes of new pieces in one recursive query, and tokens in one decoding query.
 ENCODED_BYTES = 1 << 19
@@ -130,7 +130,7 @@ class BytePairs:
             self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM loaded")
             self.database.unregister("loaded")
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.split = regex.compile(PIECE_PATTERN).findall
+        self.split = regex.compile(WORDS_FIRST).findall
         self.known: dict[str, bytes] = {}
 
     def _learn(self, pieces: list[str], query: str) -> None:

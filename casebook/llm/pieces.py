@@ -19,8 +19,11 @@ from tokenizers import Tokenizer
 # The split pattern of byte-level vocabularies.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The same pieces, found faster: words are tried first, which start with no apostrophe.
+WORDS_FIRST = r""" ?\p{L}++| ?\p{N}++|'s|'t|'re|'ve|'m|'ll|'d| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"""
+
 #: Distinct pieces that one worker process remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def byte_letters() -> list[str]:
@@ -71,7 +74,7 @@ class ByteLevelTokenizer:
             self.vocabulary = max(self.vocabulary, token["id"] + 1)
         strings = sorted(self.special, key=len, reverse=True)
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, strings)) + ")") if strings else None
-        self.pieces = regex.compile(PIECE_PATTERN).findall
+        self.pieces = regex.compile(WORDS_FIRST).findall
 
     def parts(self, text: str) -> list[tuple[str, bool]]:
         """``text`` cut at special tokens, each part with whether it is one."""
