@@ -86,7 +86,7 @@ class ByteLevelTokenizer:
         """Token ids of ``text`` as little-endian unsigned 32-bit integers."""
         ids = self.ids
         return b"".join(
-            self.special[part] if special else b"".join([ids[p] for p in self.pieces(part)])
+            self.special[part] if special else b"".join(map(ids.__getitem__, self.pieces(part)))
             for part, special in self.parts(text)
         )
 
