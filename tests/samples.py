@@ -1,8 +1,8 @@
 """Small hand-checkable tables in the shape of the raw inputs.
 
-The loyalty and delivery rows are tiny samples:
-duplicates, ties, dirty null spellings and units are all present, and every
-answer can be worked out by hand.
+The loyalty and delivery rows are made up for the tests: duplicates, ties,
+dirty null spellings and units are all present, and every answer can be worked
+out by hand.
 """
 
 from __future__ import annotations
@@ -19,14 +19,14 @@ T = dt.datetime
 
 def loyalty_tables(spark: SparkSession) -> dict[str, DataFrame]:
     purchases = [
-        ("A", D(2021, 1, 1), 1), ("A", D(2021, 1, 1), 2), ("A", D(2021, 1, 7), 2),
-        ("A", D(2021, 1, 10), 3), ("A", D(2021, 1, 11), 3), ("A", D(2021, 1, 11), 3),
-        ("B", D(2021, 1, 1), 2), ("B", D(2021, 1, 2), 2), ("B", D(2021, 1, 4), 1),
-        ("B", D(2021, 1, 11), 1), ("B", D(2021, 1, 16), 3), ("B", D(2021, 2, 1), 3),
-        ("C", D(2021, 1, 1), 3), ("C", D(2021, 1, 1), 3), ("C", D(2021, 1, 7), 3),
+        ("ivo", D(2021, 3, 2), 4), ("ivo", D(2021, 3, 5), 1), ("ivo", D(2021, 3, 5), 4), ("ivo", D(2021, 3, 5), 4),
+        ("ivo", D(2021, 4, 1), 2),
+        ("mara", D(2021, 3, 9), 3), ("mara", D(2021, 3, 9), 1), ("mara", D(2021, 3, 20), 1),
+        ("olu", D(2021, 5, 1), 2), ("olu", D(2021, 5, 2), 3),
+        ("tess", D(2021, 3, 3), 4),
     ]
-    menu = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
-    members = [("A", D(2021, 1, 7)), ("B", D(2021, 1, 9))]
+    menu = [(1, "broth", 7), (2, "dumplings", 9), (3, "noodles", 11), (4, "tea", 3)]
+    members = [("ivo", D(2021, 3, 5)), ("mara", D(2021, 3, 15)), ("olu", D(2021, 5, 9))]
     return {
         "purchases": spark.createDataFrame(purchases, LOYALTY_SCHEMAS["purchases"]),
         "menu": spark.createDataFrame(menu, LOYALTY_SCHEMAS["menu"]),
@@ -35,42 +35,27 @@ def loyalty_tables(spark: SparkSession) -> dict[str, DataFrame]:
 
 
 def delivery_tables(spark: SparkSession) -> dict[str, DataFrame]:
-    runners = [(1, D(2021, 1, 1)), (2, D(2021, 1, 3)), (3, D(2021, 1, 8)), (4, D(2021, 1, 15))]
+    runners = [(11, D(2021, 1, 2)), (12, D(2021, 1, 9)), (13, D(2021, 1, 10))]
     orders = [
-        (1, 101, 1, "", "", T(2020, 1, 1, 18, 5, 2)),
-        (2, 101, 1, "", "", T(2020, 1, 1, 19, 0, 52)),
-        (3, 102, 1, "", "", T(2020, 1, 2, 23, 51, 23)),
-        (3, 102, 2, "", None, T(2020, 1, 2, 23, 51, 23)),
-        (4, 103, 1, "4", "", T(2020, 1, 4, 13, 23, 46)),
-        (4, 103, 1, "4", "", T(2020, 1, 4, 13, 23, 46)),
-        (4, 103, 2, "4", "", T(2020, 1, 4, 13, 23, 46)),
-        (5, 104, 1, "null", "1", T(2020, 1, 8, 21, 0, 29)),
-        (6, 101, 2, "null", "null", T(2020, 1, 8, 21, 3, 13)),
-        (7, 105, 2, "null", "1", T(2020, 1, 8, 21, 20, 29)),
-        (8, 102, 1, "null", "null", T(2020, 1, 9, 23, 54, 33)),
-        (9, 103, 1, "4", "1, 5", T(2020, 1, 10, 11, 22, 59)),
-        (10, 104, 1, "null", "null", T(2020, 1, 11, 18, 34, 49)),
-        (10, 104, 1, "2, 6", "1, 4", T(2020, 1, 11, 18, 34, 49)),
+        (501, 7, 1, "null", "3", T(2020, 5, 4, 12, 0, 0)),
+        (501, 7, 2, "", "", T(2020, 5, 4, 12, 0, 0)),
+        (502, 8, 3, "2, 5", "3,1", T(2020, 5, 4, 19, 30, 0)),
+        (503, 7, 1, "2", None, T(2020, 5, 6, 20, 15, 30)),
+        (504, 9, 3, " ", "null", T(2020, 5, 9, 12, 45, 0)),
+        (504, 9, 3, " ", "null", T(2020, 5, 9, 12, 45, 0)),
+        (504, 9, 1, "2", "", T(2020, 5, 9, 12, 45, 0)),
+        (505, 8, 2, None, "4", T(2020, 5, 10, 9, 5, 0)),
     ]
     runs = [
-        (1, 1, "2020-01-01 18:15:34", "20km", "32 minutes", ""),
-        (2, 1, "2020-01-01 19:10:54", "20km", "27 minutes", ""),
-        (3, 1, "2020-01-03 00:12:37", "13.4km", "20 mins", None),
-        (4, 2, "2020-01-04 13:53:03", "23.4", "40", None),
-        (5, 3, "2020-01-08 21:10:57", "10", "15", None),
-        (6, 3, "null", "null", "null", "Restaurant Cancellation"),
-        (7, 2, "2020-01-08 21:30:45", "25km", "25mins", "null"),
-        (8, 2, "2020-01-10 00:15:02", "23.4 km", "15 minute", "null"),
-        (9, 2, "null", "null", "null", "Customer Cancellation"),
-        (10, 1, "2020-01-11 18:50:20", "10km", "10minutes", "null"),
-    ]
-    names = [(1, "Meatlovers"), (2, "Vegetarian")]
-    recipes = [(1, "1, 2, 3, 4, 5, 6, 8, 10"), (2, "4, 6, 7, 9, 11, 12")]
-    toppings = [
-        (1, "Bacon"), (2, "BBQ Sauce"), (3, "Beef"), (4, "Cheese"), (5, "Chicken"),
-        (6, "Mushrooms"), (7, "Onions"), (8, "Pepperoni"), (9, "Peppers"), (10, "Salami"),
-        (11, "Tomatoes"), (12, "Tomato Sauce"),
+        (501, 11, "2020-05-04 12:12:00", "8.5 km", "21 min", None),
+        (502, 12, "2020-05-04 19:40:30", "3km", "9minutes", "null"),
+        (503, 11, "null", "", None, "Customer Cancellation"),
+        (504, 12, "2020-05-09 13:10:00", "12", "30 mins", ""),
+        (505, 11, "2020-05-10 09:20:00", "4.5kms", "14", " "),
     ]
+    names = [(1, "Garden"), (2, "Harbour"), (3, "Orchard")]
+    recipes = [(1, "5, 2, 1"), (2, "3,4"), (3, "1, 2, 4, 5")]
+    toppings = [(1, "Fennel"), (2, "Capers"), (3, "Tuna"), (4, "Pear"), (5, "Brie")]
     rows = {
         "runners": runners, "customer_orders": orders, "runner_orders": runs,
         "pizza_names": names, "pizza_recipes": recipes, "pizza_toppings": toppings,

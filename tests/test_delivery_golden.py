@@ -25,9 +25,9 @@ def t(spark):
 
 def test_clean_lines(t):
     rows = t["lines"].collect()
-    assert len(rows) == 14
-    assert sum(r.exclusions is not None for r in rows) == 5
-    assert sum(r.extras is not None for r in rows) == 4
+    assert len(rows) == 8
+    assert sum(r.exclusions is not None for r in rows) == 3
+    assert sum(r.extras is not None for r in rows) == 3
 
 
 def test_clean_lines_is_idempotent(t):
@@ -37,88 +37,81 @@ def test_clean_lines_is_idempotent(t):
 
 def test_clean_runs(t):
     rows = {r.order_id: r for r in t["runs"].collect()}
-    distances = [rows[i].distance_km for i in range(1, 11)]
-    assert distances == [Decimal(x) if x else None for x in
-                         ["20", "20", "13.4", "23.4", "10", None, "25", "23.4", None, "10"]]
-    assert [rows[i].duration_min for i in range(1, 11)] == [32, 27, 20, 40, 15, None, 25, 15, None, 10]
-    assert rows[3].pickup_time == T(2020, 1, 3, 0, 12, 37)
-    assert rows[6].cancellation == "Restaurant Cancellation" and rows[7].cancellation is None
+    assert {i: r.distance_km for i, r in rows.items()} == {
+        501: Decimal("8.5"), 502: Decimal(3), 503: None, 504: Decimal(12), 505: Decimal("4.5")}
+    assert {i: r.duration_min for i, r in rows.items()} == {501: 21, 502: 9, 503: None, 504: 30, 505: 14}
+    assert rows[502].pickup_time == T(2020, 5, 4, 19, 40, 30)
+    assert rows[503].cancellation == "Customer Cancellation" and rows[502].cancellation is None
 
 
 def test_counts(t):
-    assert delivery.item_count(t["customer_orders"]).first()[0] == 14
-    assert delivery.order_count(t["customer_orders"]).first()[0] == 10
-    assert as_dict(delivery.by_courier(t["runs"]), "runner_id", "orders_delivered") == {1: 4, 2: 3, 3: 1}
-    assert as_dict(delivery.by_item(t["lines"], t["runs"]), "pizza_id", "delivered") == {1: 9, 2: 3}
+    assert delivery.item_count(t["customer_orders"]).first()[0] == 8
+    assert delivery.order_count(t["customer_orders"]).first()[0] == 5
+    assert as_dict(delivery.by_courier(t["runs"]), "runner_id", "orders_delivered") == {11: 2, 12: 2}
+    assert as_dict(delivery.by_item(t["lines"], t["runs"]), "pizza_id", "delivered") == {1: 2, 2: 2, 3: 3}
 
 
 def test_customer_mix(t):
     rows = {(r.customer_id, r.pizza_name): r.pizzas_ordered
             for r in delivery.customer_mix(t["lines"], t["pizza_names"]).collect()}
     assert rows == {
-        (101, "Meatlovers"): 2, (101, "Vegetarian"): 1, (102, "Meatlovers"): 2,
-        (102, "Vegetarian"): 1, (103, "Meatlovers"): 3, (103, "Vegetarian"): 1,
-        (104, "Meatlovers"): 3, (105, "Vegetarian"): 1,
-    }
+        (7, "Garden"): 2, (7, "Harbour"): 1, (8, "Harbour"): 1, (8, "Orchard"): 1, (9, "Garden"): 1, (9, "Orchard"): 2}
 
 
 def test_largest_order_and_changes(t):
-    assert tuple(delivery.largest_order(t["lines"], t["runs"]).first()) == (4, 3)
+    assert tuple(delivery.largest_order(t["lines"], t["runs"]).first()) == (504, 3)
     rows = {r.customer_id: (r.changed, r.unchanged)
             for r in delivery.changed_items(t["lines"], t["runs"]).collect()}
-    assert rows == {101: (0, 2), 102: (0, 3), 103: (3, 0), 104: (2, 1), 105: (1, 0)}
+    assert rows == {7: (1, 1), 8: (2, 0), 9: (1, 2)}
     assert delivery.both_changes(t["lines"], t["runs"]).first()[0] == 1
 
 
 def test_profiles(spark, t):
     hours = as_dict(delivery.hourly_profile(spark, t["lines"]), "hour_of_day", "pizzas_ordered")
     assert sorted(hours) == list(range(8, 24))
-    assert {h: n for h, n in hours.items() if n} == {11: 1, 13: 3, 18: 3, 19: 1, 21: 3, 23: 3}
+    assert {h: n for h, n in hours.items() if n} == {9: 1, 12: 5, 19: 1, 20: 1}
     days = [tuple(r) for r in delivery.weekday_profile(spark, t["lines"]).collect()]
-    assert days == [("Sun", 0), ("Mon", 0), ("Tue", 0), ("Wed", 5), ("Thu", 2), ("Fri", 1), ("Sat", 2)]
+    assert days == [("Sun", 1), ("Mon", 2), ("Tue", 0), ("Wed", 1), ("Thu", 0), ("Fri", 0), ("Sat", 1)]
     weeks = as_dict(delivery.signup_weeks(t["runners"]), "week", "runners_registered")
-    assert weeks == {0: 2, 1: 1, 2: 1}
+    assert weeks == {0: 1, 1: 2}
 
 
 def test_waits_and_distances(t):
     assert as_dict(delivery.pickup_minutes(t["lines"], t["runs"]), "runner_id", "avg_pickup_time") == {
-        1: 15.68, 2: 23.72, 3: 10.47}
+        11: 13.0, 12: 21.38}
     assert as_dict(delivery.prep_by_size(t["lines"], t["runs"]), "pizzas", "average_pickup_time") == {
-        1: 12.4, 2: 18.4, 3: 29.3}
+        1: 12.8, 2: 12.0, 3: 25.0}
     assert as_dict(delivery.customer_distance(t["lines"], t["runs"]), "customer_id", "avg_distance_km") == {
-        101: 20.0, 102: 16.7, 103: 23.4, 104: 10.0, 105: 25.0}
-    span = delivery.duration_range(t["runs"]).first()
-    assert tuple(span) == (40, 10, 30)
+        7: 8.5, 8: 3.8, 9: 12.0}
+    assert tuple(delivery.duration_range(t["runs"]).first()) == (30, 9, 21)
 
 
 def test_lists(t):
     recipes = as_dict(delivery.recipe_components(t["pizza_recipes"], t["pizza_toppings"], t["pizza_names"]),
                       "pizza_id", "toppings")
-    assert recipes[1] == "BBQ Sauce, Bacon, Beef, Cheese, Chicken, Mushrooms, Pepperoni, Salami"
-    assert recipes[2] == "Cheese, Mushrooms, Onions, Peppers, Tomato Sauce, Tomatoes"
-    assert tuple(delivery.top_component(t["lines"], t["pizza_toppings"], "extras").first()) == (1, "Bacon", 4)
-    assert tuple(delivery.top_component(t["lines"], t["pizza_toppings"], "exclusions").first()) == (
-        4, "Cheese", 4)
+    assert recipes == {1: "Brie, Capers, Fennel", 2: "Pear, Tuna", 3: "Brie, Capers, Fennel, Pear"}
+    assert tuple(delivery.top_component(t["lines"], t["pizza_toppings"], "extras").first()) == (3, "Tuna", 2)
+    assert tuple(delivery.top_component(t["lines"], t["pizza_toppings"], "exclusions").first()) == (2, "Capers", 3)
     usage = {r.topping_id: (r.times_extra, r.times_excluded)
              for r in delivery.component_usage(t["lines"], t["pizza_toppings"]).collect()}
-    assert usage[1] == (4, 0) and usage[4] == (1, 4) and usage[12] == (0, 0) and len(usage) == 12
+    assert usage == {1: (1, 0), 2: (0, 3), 3: (2, 0), 4: (1, 0), 5: (0, 1)}
 
 
 def test_scorecard(t):
     rows = {r.runner_id: r for r in delivery.courier_scorecard(t["lines"], t["runs"], t["runners"]).collect()}
-    assert (rows[1].orders, rows[1].delivered, rows[1].cancelled, rows[1].lines_delivered) == (4, 4, 0, 6)
-    assert (rows[3].orders, rows[3].delivered, rows[3].cancelled, rows[3].lines_delivered) == (2, 1, 1, 1)
-    assert rows[1].avg_distance_km == pytest.approx((20 + 20 + 13.4 + 10) / 4)
-    assert rows[2].avg_speed_kmh == pytest.approx((23.4 * 60 / 40 + 25 * 60 / 25 + 23.4 * 60 / 15) / 3)
-    assert 4 not in rows
+    assert (rows[11].orders, rows[11].delivered, rows[11].cancelled, rows[11].lines_delivered) == (3, 2, 1, 3)
+    assert (rows[12].orders, rows[12].delivered, rows[12].cancelled, rows[12].lines_delivered) == (2, 2, 0, 4)
+    assert rows[11].avg_distance_km == pytest.approx((8.5 + 4.5) / 2)
+    assert rows[12].avg_speed_kmh == pytest.approx((3 * 60 / 9 + 12 * 60 / 30) / 2)
+    assert 13 not in rows
 
 
 def test_order_fact(t):
     fact = delivery.order_fact(t["lines"], t["runs"], t["pizza_names"]).collect()
-    assert len(fact) == 14
-    assert sum(r.delivered for r in fact) == 12
-    first = [r for r in fact if r.order_id == 1][0]
-    assert first.wait_seconds == 632 and first.pizza_name == "Meatlovers"
+    assert len(fact) == 8
+    assert sum(r.delivered for r in fact) == 7
+    first = [r for r in fact if r.order_id == 502][0]
+    assert first.wait_seconds == 630 and first.pizza_name == "Orchard"
 
 
 def test_dirty_values(spark):
@@ -167,27 +160,27 @@ def test_sign_ups_before_origin(spark):
 
 def test_item_labels(t):
     labels = sorted(r.item_label for r in delivery.item_labels(
-        t["lines"], t["pizza_names"], t["pizza_toppings"]).filter("order_id = 10").collect())
-    assert labels == ["Meatlovers", "Meatlovers - Exclude BBQ Sauce, Mushrooms - Extra Bacon, Cheese"]
+        t["lines"], t["pizza_names"], t["pizza_toppings"]).filter("order_id < 503").collect())
+    assert labels == [
+        "Garden - Extra Tuna", "Harbour", "Orchard - Exclude Capers, Brie - Extra Tuna, Fennel"]
 
 
 def test_ingredient_totals(t):
     rows = delivery.ingredient_totals(t["lines"], t["runs"], t["pizza_recipes"], t["pizza_toppings"]).collect()
-    assert {r.topping_id: r.quantity for r in rows} == {
-        1: 12, 2: 8, 3: 9, 4: 10, 5: 9, 6: 11, 7: 3, 8: 9, 9: 3, 10: 9, 11: 3, 12: 3}
-    assert [r.topping_name for r in rows[:3]] == ["Bacon", "Mushrooms", "Cheese"]
+    assert [(r.topping_name, r.quantity) for r in rows] == [
+        ("Fennel", 6), ("Pear", 6), ("Tuna", 4), ("Brie", 4), ("Capers", 3)]
 
 
 def test_pickup_minutes_per_order(t):
     got = delivery.pickup_minutes(t["lines"], t["runs"], per_order=True)
-    assert as_dict(got, "runner_id", "avg_pickup_time") == {1: 14.33, 2: 20.01, 3: 10.47}
+    assert as_dict(got, "runner_id", "avg_pickup_time") == {11: 13.5, 12: 17.75}
 
 
 def test_strict_cleaning_fails_on_unreadable_values(spark, t):
     from pyspark.errors import PySparkException
     from py4j.protocol import Py4JJavaError
 
-    assert delivery.clean_runs(t["runner_orders"], strict=True).count() == 10
+    assert delivery.clean_runs(t["runner_orders"], strict=True).count() == 5
     # Made-up record whose distance cannot be read.
     bad = spark.createDataFrame([(1, 1, "2020-01-01 10:00:00", "far", "10", None)],
                                 DELIVERY_SCHEMAS["runner_orders"])

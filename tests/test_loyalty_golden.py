@@ -21,70 +21,76 @@ def t(spark):
 
 def test_total_spend(t):
     assert as_dict(loyalty.total_spend(t["purchases"], t["menu"]), "customer_id", "total_spent") == {
-        "A": 76, "B": 74, "C": 36}
+        "ivo": 25, "mara": 25, "olu": 20, "tess": 3}
 
 
 def test_visit_days(t):
-    assert as_dict(loyalty.visit_days(t["purchases"]), "customer_id", "days") == {"A": 4, "B": 6, "C": 2}
+    assert as_dict(loyalty.visit_days(t["purchases"]), "customer_id", "days") == {
+        "ivo": 3, "mara": 2, "olu": 2, "tess": 1}
 
 
 def test_first_basket(t):
     rows = {r.customer_id: (r.first_purchase_ids, r.first_purchase_names)
             for r in loyalty.first_basket(t["purchases"], t["menu"]).collect()}
-    assert rows == {"A": ("1,2", "sushi,curry"), "B": ("2", "curry"), "C": ("3,3", "ramen,ramen")}
+    assert rows == {"ivo": ("4", "tea"), "mara": ("1,3", "broth,noodles"), "olu": ("2", "dumplings"), "tess": ("4", "tea")}
 
 
 def test_top_product(t):
     rows = [tuple(r) for r in loyalty.top_product(t["purchases"], t["menu"]).collect()]
-    assert rows == [(3, "ramen", 12, 8)]
+    assert rows == [(4, "tea", 3, 4)]
 
 
 def test_top_product_by_customer(t):
     df = loyalty.top_product_by_customer(t["purchases"], t["menu"])
-    assert as_dict(df, "customer_id", "n_purchased") == {"A": 3, "B": 2, "C": 3}
-    assert {r.product_id for r in df.collect()} == {3}
+    assert as_dict(df, "customer_id", "n_purchased") == {
+        "ivo": 3, "mara": None, "olu": None, "tess": 1}
+    assert {r.product_id for r in df.collect()} == {4}
 
 
 def test_favourite_products(t):
     df = loyalty.favourite_products(t["purchases"], t["menu"])
-    assert as_dict(df, "customer_id", "most_popular_item_ids") == {"A": "3", "B": "1,2,3", "C": "3"}
-    assert as_dict(df, "customer_id", "most_popular_item_names")["B"] == "sushi,curry,ramen"
+    assert as_dict(df, "customer_id", "most_popular_item_ids") == {
+        "ivo": "4", "mara": "1", "olu": "2,3", "tess": "4"}
+    assert as_dict(df, "customer_id", "most_popular_item_names")["olu"] == "dumplings,noodles"
 
 
 def test_first_after_joining(t):
     rows = sorted(tuple(r) for r in loyalty.first_after_joining(
         t["purchases"], t["members"], t["menu"]).collect())
-    assert rows == [("A", 2, "curry", 15, D(2021, 1, 7)), ("B", 1, "sushi", 10, D(2021, 1, 11))]
+    assert rows == [
+        ("ivo", 1, "broth", 7, D(2021, 3, 5)), ("ivo", 4, "tea", 3, D(2021, 3, 5)), ("ivo", 4, "tea", 3, D(2021, 3, 5)),
+        ("mara", 1, "broth", 7, D(2021, 3, 20))]
 
 
 def test_last_before_joining(t):
     df = loyalty.last_before_joining(t["purchases"], t["members"], t["menu"])
-    assert as_dict(df, "customer_id", "product_ids") == {"A": "1,2", "B": "1"}
+    assert as_dict(df, "customer_id", "product_ids") == {"ivo": "4", "mara": "1,3", "olu": "3"}
 
 
 def test_pre_member_totals(t):
     rows = {r.customer_id: (r.total_items_purchased, r.total_spent)
             for r in loyalty.pre_member_totals(t["purchases"], t["members"], t["menu"]).collect()}
-    assert rows == {"A": (2, 25), "B": (3, 40), "C": (3, 36)}
+    assert rows == {"ivo": (1, 3), "mara": (2, 18), "olu": (2, 20), "tess": (1, 3)}
 
 
 def test_points(t):
     assert as_dict(loyalty.points(t["purchases"], t["menu"]), "customer_id", "points") == {
-        "A": 860, "B": 940, "C": 360}
+        "ivo": 320, "mara": 390, "olu": 200, "tess": 30}
 
 
 def test_promo_points(t):
     df = loyalty.promo_points(t["purchases"], t["members"], t["menu"])
-    assert as_dict(df, "customer_id", "points") == {"A": 1370, "B": 1060, "C": 360}
+    assert as_dict(df, "customer_id", "points") == {
+        "ivo": 380, "mara": 390, "olu": 200, "tess": 30}
 
 
 def test_member_ledger_keeps_every_row_in_order(t):
     rows = loyalty.member_ledger(t["purchases"], t["members"], t["menu"]).collect()
-    assert len(rows) == 15
+    assert len(rows) == 11
     keys = [(r.customer_id, r.order_date, r.product_name) for r in rows]
     assert keys == sorted(keys)
-    assert sum(r.member == "Y" for r in rows if r.customer_id == "A") == 4
-    assert sum(r.member == "Y" for r in rows if r.customer_id == "B") == 3
+    assert sum(r.member == "Y" for r in rows if r.customer_id == "ivo") == 4
+    assert sum(r.member == "Y" for r in rows if r.customer_id == "mara") == 1
 
 
 def test_ranked_ledger(t):
@@ -92,18 +98,17 @@ def test_ranked_ledger(t):
     by_customer = {}
     for r in rows:
         by_customer.setdefault(r.customer_id, []).append(r.ranking)
-    assert by_customer["A"] == [None, None, 1, 2, 3, 3]
-    assert by_customer["B"] == [None, None, None, 1, 2, 3]
-    assert by_customer["C"] == [None, None, None]
+    assert by_customer == {
+        "ivo": [None, 1, 2, 2, 4], "mara": [None, None, 1], "olu": [None, None], "tess": [None]}
 
 
 def test_customer_summary_agrees_with_parts(t):
     rows = {r.customer_id: r for r in loyalty.customer_summary(
         t["purchases"], t["members"], t["menu"]).collect()}
-    assert (rows["A"].total_spent, rows["A"].days, rows["A"].points, rows["A"].promo_points) == (
-        76, 4, 860, 1370)
-    assert rows["C"].is_member == "N" and rows["C"].join_date is None
-    assert rows["B"].most_popular_item_ids == "1,2,3"
+    assert (rows["ivo"].total_spent, rows["ivo"].days, rows["ivo"].points, rows["ivo"].promo_points) == (
+        25, 3, 320, 380)
+    assert rows["tess"].is_member == "N" and rows["tess"].join_date is None
+    assert rows["olu"].most_popular_item_ids == "2,3"
 
 
 def test_edge_cases(spark):
@@ -165,21 +170,21 @@ def test_empty_input(spark):
 def test_monthly_points_add_up(t):
     rows = {(r.customer_id, r.month): r.points
             for r in loyalty.monthly_points(t["purchases"], t["members"], t["menu"]).collect()}
-    assert rows == {("A", D(2021, 1, 1)): 1370, ("B", D(2021, 1, 1)): 940, ("B", D(2021, 2, 1)): 120,
-                    ("C", D(2021, 1, 1)): 360}
+    assert rows == {("ivo", D(2021, 3, 1)): 290, ("ivo", D(2021, 4, 1)): 90, ("mara", D(2021, 3, 1)): 390,
+                    ("olu", D(2021, 5, 1)): 200, ("tess", D(2021, 3, 1)): 30}
 
 
 def test_alternative_readings(t):
-    # The promotion read as one week with a 31 January cut-off.
-    promo = loyalty.promo_points(t["purchases"], t["members"], t["menu"], promo_days=7, until=D(2021, 1, 31))
-    assert as_dict(promo, "customer_id", "points") == {"A": 1370, "B": 820, "C": 360}
+    # The promotion read as one week with a 31 March cut-off.
+    promo = loyalty.promo_points(t["purchases"], t["members"], t["menu"], promo_days=7, until=D(2021, 3, 31))
+    assert as_dict(promo, "customer_id", "points") == {"ivo": 290, "mara": 390, "tess": 30}
     members_only = loyalty.pre_member_totals(t["purchases"], t["members"], t["menu"], members_only=True)
-    assert sorted(r.customer_id for r in members_only.collect()) == ["A", "B"]
+    assert sorted(r.customer_id for r in members_only.collect()) == ["ivo", "mara", "olu"]
     dense = loyalty.ranked_ledger(t["purchases"], t["members"], t["menu"], dense_by_date=True).collect()
-    assert [r.ranking for r in dense if r.customer_id == "A"] == [None, None, 1, 2, 3, 3]
-    assert [r.ranking for r in dense if r.customer_id == "B"] == [None, None, None, 1, 2, 3]
+    assert [r.ranking for r in dense if r.customer_id == "ivo"] == [None, 1, 1, 1, 2]
+    assert [r.ranking for r in dense if r.customer_id == "mara"] == [None, None, 1]
     arrays = {r.customer_id: (r.first_purchase_ids, r.first_purchase_names)
               for r in loyalty.first_basket(t["purchases"], t["menu"], as_arrays=True).collect()}
-    assert arrays["C"] == ([3, 3], ["ramen", "ramen"])
+    assert arrays["mara"] == ([1, 3], ["broth", "noodles"])
     favourites = loyalty.favourite_products(t["purchases"], t["menu"], as_arrays=True)
-    assert as_dict(favourites, "customer_id", "most_popular_item_ids")["B"] == [1, 2, 3]
+    assert as_dict(favourites, "customer_id", "most_popular_item_ids")["olu"] == [2, 3]
