@@ -12,7 +12,11 @@ that prefix is indexed:
   shingles do fill prefixes, the prefix is extended by one and every pair of
   frequent shingles in it becomes a key, because similar sets share two.
 
-Documents under one key are candidates, and exact intersections decide.  Large
+Documents under one key are candidates.  Each key also says how many shingles
+of its document come no earlier in the order: if it holds the first ones that two
+documents share, they share no more than the smaller of these numbers.  Pairs
+that would need more are dropped before any set is read, and exact intersections
+decide about the rest.  Large
 groups of copies never expand to all their pairs: equal sets are one class,
 and classes already connected need no further comparison.
 """
@@ -24,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,15 +87,17 @@ def _repeated_shingles(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("text").mapInArrow(count, "token long, n long")
 
 
-def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a set such that any two different sets similar enough share one.
+def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of a set such that any two different sets similar enough share one, and the reach of each.
 
+    The reach is the size of the overlap with another set if the key holds
+    the first shingles that both share and all later ones are shared too.
     ``frequent`` is sorted.  With sizes in the ratio of ``percent`` at least,
     two similar sets both index pairs or both index single shingles.
     """
     size = len(tokens)
     if not size:
-        return tokens
+        return tokens, np.zeros(0, dtype=np.int32)
     prefix = size - -(-percent * size // 100) + 1
     if len(frequent):
         common = frequent[np.minimum(np.searchsorted(frequent, tokens), len(frequent) - 1)] == tokens
@@ -99,35 +105,40 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
         common = np.zeros(size, dtype=bool)
     rare, often = tokens[~common], tokens[common]
     keys = [rare[:prefix]]
+    reach = [size - np.arange(len(keys[0]))]
     if size > PAIRED_SIZE or size < 3:
         keys.append(mix(often[:max(0, prefix - len(rare))]))
+        reach.append(size - len(rare) - np.arange(len(keys[-1])))
     if size * percent <= PAIRED_SIZE * 100:
         extended = often[:max(0, prefix + 1 - len(rare))]
         first, second = np.triu_indices(len(extended), 1)
         keys.append(mix(extended[first] * np.uint64(3) + mix(extended[second])))
-    return np.concatenate(keys)
+        reach.append(size - len(rare) - second + 1)
+    return np.concatenate(keys), np.concatenate(reach).astype(np.int32)
 
 
 def _classes(texts: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (NULL without words) and index ``keys`` of every document."""
+    """``doc_id``, ``n_shingles``, ``set_id`` (NULL without words) and index ``keys`` with their ``reach`` of every document."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
     schema = T.StructType([
         texts.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
-        T.StructField("keys", T.ArrayType(T.LongType()))])
+        T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("reach", T.ArrayType(T.IntegerType()))])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, keys = [], [], []
+            sizes, names, keys, reach = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
             for text in _texts(batch):
                 tokens = shingles(text, width)
                 sizes.append(len(tokens))
                 names.append(_set_id(tokens) if len(tokens) else None)
-                keys.append(index_keys(tokens, shared.value, percent).view(np.int64))
-            ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*keys, np.zeros(0, np.int64)])))
+                for column, values in zip((keys, reach), index_keys(tokens, shared.value, percent)):
+                    column.append(values)
+            ends = pa.array(np.cumsum([len(k) for k in keys]).astype(np.int32))
+            lists = [pa.ListArray.from_arrays(ends, pa.array(values))
+                     for values in (np.concatenate(keys).view(np.int64), np.concatenate(reach))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), lists],
-                ["doc_id", "n_shingles", "set_id", "keys"])
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), *lists],
+                ["doc_id", "n_shingles", "set_id", "keys", "reach"])
 
     return texts.mapInArrow(index, schema)
 
@@ -167,24 +178,31 @@ def _similar_classes(postings: DataFrame, sets: DataFrame, percent: int) -> Data
     spark = postings.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
-    fits = lambda one, other: 100 * F.least(one, other) >= percent * F.greatest(one, other)
+
+    def may_link(one: str, other: str) -> Column:
+        """Whether sizes and reach leave room for an overlap of ``percent`` percent of the union."""
+        sizes = F.col(f"{one}size"), F.col(f"{other}size")
+        reach = F.least(f"{one}reach", f"{other}reach")
+        return (100 * F.least(*sizes) >= percent * F.greatest(*sizes)) & (
+            (100 + percent) * reach >= percent * (sizes[0] + sizes[1]))
+
     for step in range(STAR_ROUNDS + 1):
         labelled = postings.join(components, F.col("set_id") == F.col("node"), "left").select(
-            "key", "set_id", "size", F.coalesce("component", "set_id").alias("component"))
+            "key", "set_id", "size", "reach", F.coalesce("component", "set_id").alias("component"))
         groups = labelled.groupBy("key").agg(
-            F.min(F.struct(F.xxhash64("set_id", F.pmod("key", F.lit(STARS)), F.lit(step)).alias("order"), "set_id", "size", "component")).alias("head"),
+            F.min(F.struct(F.xxhash64("set_id", F.pmod("key", F.lit(STARS)), F.lit(step)).alias("order"), "set_id", "size", "reach", "component")).alias("head"),
             F.min("component").alias("least"), F.max("component").alias("most"),
         ).filter(F.col("least") != F.col("most")).drop("least", "most")
         if step < STAR_ROUNDS:
             pairs = labelled.join(groups, "key").filter(
-                (F.col("component") != F.col("head.component")) & fits(F.col("size"), F.col("head.size"))
+                (F.col("component") != F.col("head.component")) & may_link("", "head.")
             ).select(F.least("set_id", "head.set_id").alias("a"), F.greatest("set_id", "head.set_id").alias("b"))
         else:
             open_keys = stored(labelled.join(groups.select("key"), "key"))
-            other = open_keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "size", "component")))
+            other = open_keys.select("key", *(F.col(c).alias(f"other_{c}") for c in ("set_id", "size", "reach", "component")))
             pairs = open_keys.join(other, "key").filter(
                 (F.col("set_id") < F.col("other_set_id")) & (F.col("component") != F.col("other_component"))
-                & fits(F.col("size"), F.col("other_size"))
+                & may_link("", "other_")
             ).select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
         links = stored(links.unionByName(_verify(pairs.distinct(), sets, percent)))
         components = stored(connected_components(links))
@@ -209,8 +227,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     sets = indexed.filter(F.col("set_id").isNotNull())
     classes = sets.groupBy("set_id").agg(
-        F.first("n_shingles").alias("size"), F.first("keys").alias("keys"), F.min("doc_id").alias("doc_id"))
-    entries = classes.select("set_id", "size", "doc_id", F.explode("keys").alias("key"))
+        F.first("n_shingles").alias("size"), F.first(F.arrays_zip("keys", "reach")).alias("keys"), F.min("doc_id").alias("doc_id"))
+    entries = classes.select("set_id", "size", "doc_id", F.inline("keys").alias("key", "reach"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("key")
     postings = stored(entries.join(shared, "key"))
     needed = postings.select("doc_id").distinct()
@@ -222,5 +240,5 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rooted.join(least, "root").select("set_id", "component_id")
-    return indexed.drop("keys").join(named, "set_id", "left").select(
+    return indexed.drop("keys", "reach").join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
