@@ -72,10 +72,11 @@ def interview_by_id(spark: SparkSession, data_dir: str, person_id: int) -> DataF
 
 
 def repeat_attendees(spark: SparkSession, data_dir: str, event: str, start: int, end: int,
-                     times: int, gender: str, make_fragment: str) -> DataFrame:
+                     times: int, gender: str, make_fragment: str,
+                     hair_color: str | None = None, model_fragment: str | None = None) -> DataFrame:
     t = tables(spark, data_dir)
     return inv.repeat_attendees(t["event_checkin"], t["person"], t["license"],
-                                event, start, end, times, gender, make_fragment)
+                                event, start, end, times, gender, make_fragment, hair_color, model_fragment)
 
 
 def profiles(spark: SparkSession, data_dir: str, ids: Sequence[int]) -> DataFrame:
@@ -84,7 +85,7 @@ def profiles(spark: SparkSession, data_dir: str, ids: Sequence[int]) -> DataFram
 
 
 def case_file(spark: SparkSession, data_dir: str, report: tuple[int, str, str], street_fragment: str,
-              name_fragment: str, gym: tuple[int, str, str, str],
-              event: tuple[str, int, int, int, str, str]) -> DataFrame:
+              name_fragment: str, gym: tuple[str, str, str],
+              event: tuple[int, int, int, str, str]) -> DataFrame:
     """The whole chained investigation; see :func:`casebook.plans.investigation.case_file`."""
     return inv.case_file(tables(spark, data_dir), report, street_fragment, name_fragment, gym, event)

@@ -90,11 +90,27 @@ def repeat_rows(df: DataFrame, count: str, block: int = REPEAT_BLOCK) -> DataFra
     are spread over tasks by a shuffle, then each block is expanded, so no
     task materialises or generates one hot group on its own.
     """
-    n = F.col(count)
-    blocks = F.sequence(F.lit(0), F.floor((n - 1) / F.lit(block)).cast("int"))
-    split = df.withColumn("_block", F.explode(blocks))
-    spread = split.repartition(*[F.col(c) for c in split.columns])
-    size = F.least(F.lit(block).cast("long"), n - F.col("_block") * F.lit(block)).cast("int")
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop(
-        "_block", "_copy", count
-    )
+    split = _blocks(df, count, block)
+    return _copies(split.repartition(*[F.col(c) for c in split.columns]), count, block)
+
+
+def repeat_rows_in_order(df: DataFrame, count: str, order: Sequence[Column],
+                         block: int = REPEAT_BLOCK) -> DataFrame:
+    """:func:`repeat_rows` with the result sorted by ``order``.
+
+    The counted rows are sorted, blocks of one row side by side, and expand
+    where they are, so the much longer result is never shuffled.
+    """
+    return _copies(_blocks(df, count, block).orderBy(*order, "_block"), count, block)
+
+
+def _blocks(df: DataFrame, count: str, block: int) -> DataFrame:
+    """Each row once for every ``block`` copies it stands for, numbered in ``_block``."""
+    last = F.floor((F.col(count) - 1) / F.lit(block)).cast("int")
+    return df.withColumn("_block", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _copies(blocks: DataFrame, count: str, block: int) -> DataFrame:
+    """The copies that each row of :func:`_blocks` stands for."""
+    size = F.least(F.lit(block).cast("long"), F.col(count) - F.col("_block") * F.lit(block)).cast("int")
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).drop("_block", "_copy", count)

@@ -93,13 +93,16 @@ def _clean_run_columns(strict: bool = False) -> list[Column]:
 def clean_runs(runner_orders: DataFrame, strict: bool = False) -> DataFrame:
     """One cleaned run per order.
 
-    Re-sent records are identical, so any copy stands for the order.  Text
+    Re-sent records are identical, so dropping equal rows leaves one for each
+    order; rows are dealt out by order first, so this needs no sort.  Text
     is trimmed and null spellings removed; units are stripped (not
     converted) from distance and duration, which become decimal(18,3) km and
     int minutes; unreadable values become NULL, or fail the job with
     ``strict`` (see :func:`runs_validation` to list them instead).
     """
-    return runner_orders.dropDuplicates(["order_id"]).select(_clean_run_columns(strict))
+    fields = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
+    once = runner_orders.select(*fields).repartition("order_id").distinct()
+    return once.select(_clean_run_columns(strict))
 
 
 def delivered_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:

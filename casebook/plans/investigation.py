@@ -102,11 +102,13 @@ def checkin_funnel(
     The date filter reaches the check-in scan, and the distinct memberships
     of one day are all that the later joins see.
     """
-    seen = (
-        checkins.filter((F.col("check_in_date") == date) & starts_with_ci("membership_id", prefix))
-        .select("membership_id")
-        .distinct()
-    )
+    return _funnel(checkins.filter(F.col("check_in_date") == date), members, person, license,
+                   prefix, status, plate_fragment)
+
+
+def _funnel(checkins: DataFrame, members: DataFrame, person: DataFrame, license: DataFrame,
+            prefix: str, status: str, plate_fragment: str) -> DataFrame:
+    seen = checkins.filter(starts_with_ci("membership_id", prefix)).select("membership_id").distinct()
     qualified = members.filter(F.col("membership_status") == status).select(
         F.col("id").alias("membership_id"), "person_id"
     )
@@ -132,24 +134,38 @@ def repeat_attendees(
     times: int,
     gender: str,
     make_fragment: str,
+    hair_color: str | None = None,
+    model_fragment: str | None = None,
 ) -> DataFrame:
     """person_id, name, check_ins, gender, car_make.
 
     People with exactly ``times`` check-ins to ``event`` between ``start``
-    and ``end`` (yyyymmdd, inclusive), narrowed by gender and car make.
+    and ``end`` (yyyymmdd, inclusive), narrowed by gender and car make, and
+    by hair colour and car model where given.
     Check-ins are counted per person with partial aggregation before the
     shuffle, then filtered like a HAVING clause.
     """
+    return _regulars(event_checkins.filter(F.col("event") == event), person, license, start, end, times,
+                     gender, make_fragment, hair_color, model_fragment)
+
+
+def _regulars(event_checkins: DataFrame, person: DataFrame, license: DataFrame, start: int, end: int,
+              times: int, gender: str, make_fragment: str, hair_color: str | None = None,
+              model_fragment: str | None = None) -> DataFrame:
+    """People with exactly ``times`` check-ins to one event; a row for each such event."""
     counts = (
-        event_checkins.filter((F.col("event") == event) & F.col("date").between(start, end))
-        .groupBy("person_id")
+        event_checkins.filter(F.col("date").between(start, end))
+        .groupBy("event", "person_id")
         .agg(F.count(F.lit(1)).alias("check_ins"))
         .filter(F.col("check_ins") == times)
     )
     people = person.select(F.col("id").alias("person_id"), "name", "license_id")
-    cars = license.filter(
-        (F.col("gender") == gender) & contains_ci("car_make", make_fragment)
-    ).select(F.col("id").alias("license_id"), "gender", "car_make")
+    wanted = (F.col("gender") == gender) & contains_ci("car_make", make_fragment)
+    if hair_color is not None:
+        wanted &= F.col("hair_color") == hair_color
+    if model_fragment is not None:
+        wanted &= contains_ci("car_model", model_fragment)
+    cars = license.filter(wanted).select(F.col("id").alias("license_id"), "gender", "car_make")
     return (
         counts.join(people, "person_id")
         .join(cars, "license_id")
@@ -196,50 +212,55 @@ def case_file(
     report: tuple[int, str, str],
     street_fragment: str,
     name_fragment: str,
-    gym: tuple[int, str, str, str],
-    event: tuple[str, int, int, int, str, str],
+    gym: tuple[str, str, str],
+    event: tuple[int, int, int, str, str],
 ) -> DataFrame:
     """The whole investigation, each search feeding the next.
 
     1. the incident reports of ``report`` (date, type, city) open the case;
-    2. witnesses are found by the street-end and name searches and their
-       interviews pulled;
-    3. the gym check-in funnel ``gym`` (date, prefix, status, plate
-       fragment) names suspects, whose own interviews are pulled;
-    4. repeat attendees of ``event`` (event, start, end, times, gender,
-       make fragment) name who may stand behind them;
-    5. both groups are profiled.
+       without one there are no witnesses;
+    2. witnesses are the people of the street-end and name searches who gave
+       an interview;
+    3. suspects are gym members of ``gym`` (id prefix, status, plate
+       fragment) who checked in on a day when a witness did;
+    4. regulars of any event that a suspect attended, by ``event`` (start,
+       end, times, gender, make fragment), may stand behind them;
+    5. suspects and regulars are profiled.
 
     Returns one profile row per person of interest with ``lead`` (the search
     that found them), ``interviews`` (their interview rows) and the number
-    of ``reports`` and ``witness_interviews`` the case rests on.
+    of ``reports`` and ``witness_interviews`` the case rests on.  Every step
+    hands its keys to the next as a semi-join.
     """
-    reports = search_reports(tables["reports"], *report)
-    witnesses = witness_interviews(
-        tables["interview"],
-        [street_ends(tables["person"], street_fragment),
-         search_person(tables["person"], name_fragment, street_fragment)],
-    )
-    suspects = checkin_funnel(
-        tables["club_checkin"], tables["club_member"], tables["person"], tables["license"], *gym
-    ).select(F.col("person_id").alias("id"), F.lit("checkin_funnel").alias("lead"))
-    backers = repeat_attendees(
-        tables["event_checkin"], tables["person"], tables["license"], *event
-    ).select(F.col("person_id").alias("id"), F.lit("repeat_attendee").alias("lead"))
-    leads = suspects.unionByName(backers).distinct()
-    said = tables["interview"].groupBy(F.col("person_id").alias("id")).agg(
-        F.count(F.lit(1)).alias("interviews")
-    )
-    people = leads.join(tables["person"], "id")
-    report_count = reports.agg(F.count(F.lit(1))).scalar()
-    witness_count = witnesses.agg(F.count(F.lit(1))).scalar()
+    person, interview, license = tables["person"], tables["interview"], tables["license"]
+    report_count = search_reports(tables["reports"], *report).agg(F.count(F.lit(1))).scalar()
+    told = witness_interviews(
+        interview, [street_ends(person, street_fragment), search_person(person, name_fragment, street_fragment)]
+    ).filter(report_count > 0)
+
+    checkins = tables["club_checkin"]
+    witness_cards = tables["club_member"].join(told, "person_id", "left_semi").select(
+        F.col("id").alias("membership_id"))
+    days = checkins.join(witness_cards, "membership_id", "left_semi").select("check_in_date").distinct()
+    suspects = _funnel(checkins.join(days, "check_in_date", "left_semi"), tables["club_member"], person, license,
+                       *gym).select(F.col("person_id").alias("id"), F.lit("checkin_funnel").alias("lead"))
+
+    visits = tables["event_checkin"]
+    events = visits.join(suspects.select(F.col("id").alias("person_id")), "person_id", "left_semi").select(
+        "event").distinct()
+    regulars = _regulars(visits.join(events, "event", "left_semi"), person, license, *event).select(
+        F.col("person_id").alias("id"), F.lit("repeat_attendee").alias("lead"))
+
+    leads = suspects.unionByName(regulars).distinct()
+    said = interview.withColumnRenamed("person_id", "id").join(leads, "id", "left_semi").groupBy("id").agg(
+        F.count(F.lit(1)).alias("interviews"))
     return (
-        _profile_of(people, tables["license"], tables["income"], keep=["lead"])
+        _profile_of(leads.join(person, "id"), license, tables["income"], keep=["lead"])
         .join(said, "id", "left")
         .select(
             "lead", *PROFILE_COLUMNS,
             F.coalesce(F.col("interviews"), F.lit(0)).alias("interviews"),
             report_count.alias("reports"),
-            witness_count.alias("witness_interviews"),
+            told.agg(F.count(F.lit(1))).scalar().alias("witness_interviews"),
         )
     )

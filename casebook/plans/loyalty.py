@@ -23,7 +23,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from casebook.operators.lists import ordered_value_lists, repeat_rows
+from casebook.operators.lists import ordered_value_lists, repeat_rows, repeat_rows_in_order
 from casebook.operators.ranking import rows_at_max
 from casebook.operators.stats import DISTINCT_RSD
 
@@ -311,8 +311,8 @@ def member_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame) ->
     One row per purchase, sorted by customer, date and product name.
     """
     columns = ["customer_id", "order_date", "product_name", "price", "member"]
-    rows = repeat_rows(_ledger_groups(purchases, members, menu).select(*columns, "n"), "n")
-    return rows.orderBy(*_ledger_order())
+    counted = _ledger_groups(purchases, members, menu).select(*columns, "n")
+    return repeat_rows_in_order(counted, "n", _ledger_order())
 
 
 def ranked_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame,
@@ -340,8 +340,8 @@ def ranked_ledger(purchases: DataFrame, members: DataFrame, menu: DataFrame,
         "ranking", F.when(F.col("member") == "Y", rank).cast("bigint")
     )
     columns = ["customer_id", "order_date", "product_name", "price", "member", "ranking"]
-    rows = repeat_rows(ranked.select(*columns, "n"), "n")
-    return rows.orderBy(*_ledger_order(), F.asc_nulls_last("ranking"))
+    order = [*_ledger_order(), F.asc_nulls_last("ranking")]
+    return repeat_rows_in_order(ranked.select(*columns, "n"), "n", order)
 
 
 # --- summaries --------------------------------------------------------------
@@ -359,10 +359,13 @@ def customer_summary(
     """One profile row per customer: spend, visit days, both points schemes,
     favourite products, join date and membership flag.
 
-    The raw purchases are read and counted once; the profile aggregation
-    and the favourites lists both start from those counts.
+    The raw purchases are read and counted once.  Windows over those counts
+    mark the favourite products, which the profile aggregation collects.
     """
-    counts = purchase_counts(purchases)
+    per_product = F.when(F.col("product_id").isNotNull(), F.sum("n").over(
+        Window.partitionBy("customer_id", "product_id")))
+    most = F.max("_bought").over(Window.partitionBy("customer_id"))
+    counts = purchase_counts(purchases).withColumn("_bought", per_product).withColumn("_most", most)
     rows = _with_membership(counts, members)
     priced = rows.join(menu.select("product_id", "price"), "product_id", "left")
     value = F.col("price") * F.col("n")
@@ -375,16 +378,16 @@ def customer_summary(
         F.sum(value * plain).cast("bigint").alias("points"),
         F.sum(value * boosted).cast("bigint").alias("promo_points"),
         F.max("join_date").alias("join_date"),
+        F.array_sort(F.collect_set(F.when(F.col("_bought") == F.col("_most"), F.col("product_id")))).alias("_ids"),
     )
-    per_product = counts.groupBy("customer_id", "product_id").agg(F.sum("n").alias("n"))
-    favourites = _favourites(per_product, menu).select("customer_id", "most_popular_item_ids")
-    return profile.join(favourites, "customer_id", "left").select(
+    return profile.select(
         "customer_id",
         "total_spent",
         "days",
         "points",
         "promo_points",
-        "most_popular_item_ids",
+        F.when(F.size("_ids") > 0, F.array_join(F.col("_ids").cast("array<string>"), ",")).alias(
+            "most_popular_item_ids"),
         "join_date",
         F.when(F.col("join_date").isNotNull(), "Y").otherwise("N").alias("is_member"),
     )

@@ -36,15 +36,15 @@ def t(spark):
         (6, "Not me."), (5, "Nothing."),
     ], "person_id bigint, transcript string")
     members = spark.createDataFrame([
-        ("70K01", 6, "gold"), ("70K02", 7, "gold"), ("12A01", 8, "silver"),
+        ("70K01", 6, "gold"), ("70K02", 7, "gold"), ("12A01", 8, "silver"), ("31C05", 3, "silver"),
     ], "id string, person_id bigint, membership_status string")
     checkins = spark.createDataFrame([
         ("70K01", 20220226), ("70K01", 20220226), ("70K02", 20220226), ("12A01", 20220226),
-        ("70K02", 20220227),
+        ("70K02", 20220227), ("31C05", 20220226),
     ], "membership_id string, check_in_date int")
     events = spark.createDataFrame(
         [(8, "Concert", 20211105)] * 3 + [(9, "Concert", 20211106)] * 3 + [(9, "Concert", 20211107)]
-        + [(8, "Concert", 20211201)] + [(7, "Talk", 20211110)] * 3,
+        + [(8, "Concert", 20211201)] + [(7, "Talk", 20211110)] * 3 + [(6, "Concert", 20211202)],
         "person_id bigint, event string, date int")
     income = spark.createDataFrame([(508, 87500), (501, 10)], "ssn bigint, annual_income bigint")
     reports = spark.createDataFrame([
@@ -96,12 +96,29 @@ def test_profiles(t):
     assert rows[1].gender is None and rows[1].annual_income == 10
 
 
-def test_case_file_chains_searches(t):
-    case = inv.case_file(
-        t, (20220304, "arson", "Port Marrow"), "harbor", "high",
-        (20220226, "70k", "gold", "qx7"), ("Concert", 20211101, 20211130, 3, "female", "vol"),
-    ).collect()
+def test_repeat_attendees_by_hair_and_model(t):
+    def found(**narrow):
+        return inv.repeat_attendees(t["event_checkin"], t["person"], t["license"], "Concert", 20211101, 20211130,
+                                    3, "female", "vol", **narrow).count()
+
+    assert found(hair_color="red", model_fragment="v6") == 1
+    assert found(hair_color="black") == found(model_fragment="x") == 0
+
+
+def open_case(tables):
+    return inv.case_file(tables, (20220304, "arson", "Port Marrow"), "harbor", "high",
+                         ("70k", "gold", "qx7"), (20211101, 20211130, 3, "female", "vol"))
+
+
+def test_case_file(t):
+    case = open_case(t).collect()
     assert sorted((r.lead, r.id) for r in case) == [("checkin_funnel", 6), ("repeat_attendee", 8)]
     by_id = {r.id: r for r in case}
     assert by_id[6].interviews == 1 and by_id[8].interviews == 0
     assert all(r.reports == 1 and r.witness_interviews == 3 for r in case)
+
+
+@pytest.mark.parametrize("table", ["reports", "interview", "club_member", "club_checkin", "event_checkin"])
+def test_every_search_of_a_case_needs_the_one_before(t, table):
+    leads = {r.lead for r in open_case({**t, table: t[table].limit(0)}).collect()}
+    assert leads == ({"checkin_funnel"} if table == "event_checkin" else set())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from casebook.functions.numeric import rounded_ratio
 from casebook.functions.text import id_list, null_tokens
-from casebook.operators.lists import ordered_value_lists, repeat_rows
+from casebook.operators.lists import ordered_value_lists, repeat_rows, repeat_rows_in_order
 from casebook.operators.ranking import rows_at_max, seeded_sample, single_winner
 from casebook.operators.relational import null_profile, zero_filled
 
@@ -20,6 +20,14 @@ def test_repeat_rows_in_blocks(spark):
     assert collections.Counter(r.k for r in out.collect()) == {"a": 1, "b": 100000, "c": 7, "d": 8}
 
 
+def test_repeat_rows_in_order_expands_after_the_last_shuffle(spark):
+    df = spark.createDataFrame([("c", 7), ("a", 1), ("d", 8), ("b", 100000)], "k string, n long")
+    out = repeat_rows_in_order(df, "n", [F.asc("k")], block=7)
+    assert [r.k for r in out.collect()] == ["a"] + ["b"] * 100000 + ["c"] * 7 + ["d"] * 8
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert 0 <= plan.index("_copy") < plan.index("Exchange")
+
+
 def test_ordered_value_lists_restore_repeats(spark):
     counts = spark.createDataFrame(
         [("x", 10, "ten", 2), ("x", 9, None, 1), ("x", None, "none", 3), ("y", None, None, 1)],

@@ -24,16 +24,16 @@ def database(spark):
                     (6, "Flo Gym", 16, 3, "Elm", 506), (8, "Hal Event", 18, 5, "Elm", 508)],
                    "id int, name string, license_id int, address_number int, address_street_name string, ssn int"),
         "interview": ([(2, "I heard a shot."), (6, "Not me.")], "person_id int, transcript string"),
-        "get_fit_now_member": ([("70K01", 6, "Flo Gym", 20160101, "gold")],
+        "get_fit_now_member": ([("70K01", 6, "Flo Gym", 20160101, "gold"), ("31C05", 2, "Bo High", 20170101, "silver")],
                                "id string, person_id int, name string, membership_start_date int, "
                                "membership_status string"),
-        "get_fit_now_check_in": ([("70K01", 20220226, 1600, 1730)],
+        "get_fit_now_check_in": ([("70K01", 20220226, 1600, 1730), ("31C05", 20220226, 1500, 1700)],
                                  "membership_id string, check_in_date int, check_in_time int, check_out_time int"),
         "drivers_license": ([(16, 30, 70, "brown", "red", "male", "QX71", "Skoda", "Fabia"),
                              (18, 65, 66, "green", "red", "female", "AAA1", "Volvo", "V60")],
                             "id int, age int, height int, eye_color string, hair_color string, gender string, "
                             "plate_number string, car_make string, car_model string"),
-        "facebook_event_checkin": ([(8, 1, "Concert", 20211105)] * 3,
+        "facebook_event_checkin": ([(8, 1, "Concert", 20211105)] * 3 + [(6, 1, "Concert", 20211105)],
                                    "person_id int, event_id int, event_name string, date int"),
         "income": ([(508, 87500)], "ssn int, annual_income int"),
     }
@@ -52,8 +52,7 @@ def test_searches_on_the_stored_tables(spark, database):
     assert [r.person_id for r in attendees.collect()] == [8]
     assert inv_jobs.profiles(spark, database, [8]).first().annual_income == 87500
     case = inv_jobs.case_file(spark, database, (20220304, "arson", "Port Marrow"), "harbor", "high",
-                              (20220226, "70k", "gold", "qx7"),
-                              ("Concert", 20211101, 20211130, 3, "female", "vol")).collect()
+                              ("70k", "gold", "qx7"), (20211101, 20211130, 3, "female", "vol")).collect()
     assert sorted((r.lead, r.id) for r in case) == [("checkin_funnel", 6), ("repeat_attendee", 8)]
 
 
