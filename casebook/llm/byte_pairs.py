@@ -26,6 +26,8 @@ from casebook.llm.pieces import REMEMBERED, WORDS_FIRST
 #: Bytes of new pieces in one recursive query, and tokens in one decoding query.
 ENCODED_BYTES = 1 << 19
 DECODED_TOKENS = 1 << 20
+#: Rows converted at a time, so a task never holds the texts and ids of a whole Arrow batch.
+CONVERTED_ROWS = 1000
 #: Characters of text split into pieces at a time.
 SPLIT_CHARS = 1 << 21
 
@@ -220,8 +222,10 @@ def _with_columns(frame: DataFrame, ranks_path: str, source: str, columns: dict[
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = byte_pairs(ranks_path)
         for batch in batches:
-            made = convert(codec, batch.column(place).to_pylist())
-            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in kept), *made], [*kept, *columns])
+            for first in range(0, batch.num_rows, CONVERTED_ROWS):
+                part = batch.slice(first, CONVERTED_ROWS)
+                made = convert(codec, part.column(place).to_pylist())
+                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *made], [*kept, *columns])
 
     return frame.mapInArrow(run, schema)
 
