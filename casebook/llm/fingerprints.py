@@ -40,7 +40,7 @@ def numbered_kmers(text: str, kmer: int = KMER) -> np.ndarray:
     ranked = np.sort(hashes)
     repeated = ranked[1:][ranked[1:] == ranked[:-1]]
     if not len(repeated):
-        return hashes
+        return mix(hashes)
     again = np.flatnonzero(repeated[np.minimum(np.searchsorted(repeated, hashes), len(repeated) - 1)] == hashes)
     order = again[np.argsort(hashes[again], kind="stable")]
     places = np.arange(len(order))

@@ -30,6 +30,15 @@ def test_fingerprints_follow_edits_and_order():
     assert fingerprints.order_minhash("") != fingerprints.order_minhash("a")
 
 
+def test_fingerprints_of_texts_with_and_without_repeats_are_comparable():
+    text = words(1, 30)
+    edited = text + text[:12]
+    own, other = fingerprints.numbered_kmers(text), fingerprints.numbered_kmers(edited)
+    assert len(set(own.tolist())) == len(own) and set(own.tolist()) < set(other.tolist())
+    prints = fingerprints.order_minhash(text), fingerprints.order_minhash(edited)
+    assert np.mean([prints[0][i:i + 8] == prints[1][i:i + 8] for i in range(0, len(prints[0]), 8)]) > 0.6
+
+
 @pytest.mark.parametrize("partitions", [1, 3, 16])
 def test_each_row_meets_the_next(spark, partitions):
     rows = [(i * 3, f"t{i:03}") for i in range(200)]
