@@ -173,8 +173,12 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return found
 
 
-def _similar_classes(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of all classes linked with another."""
+def similar_classes(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` and ``component`` of all classes linked with another.
+
+    ``postings`` has ``key``, ``set_id``, ``size`` and ``reach``, see
+    :func:`index_keys`; ``sets`` has ``set_id`` and ``tokens``.
+    """
     spark = postings.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
@@ -233,7 +237,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     postings = stored(entries.join(shared, "key"))
     needed = postings.select("doc_id").distinct()
     candidate_sets = stored(_sets(texts.join(needed, "doc_id", "left_semi"), width))
-    components = _similar_classes(postings.drop("doc_id"), candidate_sets, percent)
+    components = similar_classes(postings.drop("doc_id"), candidate_sets, percent)
 
     member = sets.select("set_id", "doc_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     rooted = member.join(components, F.col("set_id") == F.col("node"), "left").select(

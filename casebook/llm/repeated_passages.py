@@ -3,8 +3,8 @@
 A copied passage rarely starts at a line break, so paragraphs are cut by
 content: one begins at every word whose hash is the least among its
 neighbours.  The same passage is then cut at the same words wherever it
-stands.  Each paragraph has a few MinHash bands; paragraphs that collide in a
-band are compared exactly, and similar ones form groups.  The first occurrence
+stands.  Each paragraph has a few MinHash bands; all paragraphs that collide with
+another document's in a band are compared exactly, and similar ones form groups.  The first occurrence
 of a group stays, the others are removed.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casebook.llm.checkpoints import stored
-from casebook.llm.components import connected_components
+from casebook.llm.near_duplicates import similar_classes
 from casebook.llm.words import mix, window_hashes, word_hashes, word_spans
 
 #: Words on either side that the first word of a paragraph is compared with.
@@ -110,13 +110,13 @@ def _band_entries(texts: DataFrame, bands: int, rows: int) -> DataFrame:
 
 
 def _paragraphs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
-    """The paragraphs named in ``numbers`` with their place in the text, words, shingles and band keys."""
+    """The paragraphs named in ``numbers`` with their place in the text, words and shingles."""
     schema = ("doc long, text_id long, number int, start int, end int, n_words int, id long, "
-              "shingles array<long>, keys array<long>")
+              "shingles array<long>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, columns, shingles, keys = [], [], [], []
+            counts, columns, shingles = [], [], []
             for text, wanted in zip(batch.column(2).cast(pa.binary()).to_pylist(), batch.column(3).to_pylist()):
                 found = Paragraphs(text, bands, rows).only(wanted)
                 counts.append(len(found.numbers))
@@ -130,18 +130,37 @@ def _paragraphs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
                     found.ends - found.starts, found.ids.view(np.int64)]))
                 shingles += [np.unique(found.shingles[a:b - WIDTH + 1]).view(np.int64)
                              for a, b in zip(found.starts.tolist(), found.ends.tolist())]
-                keys += list(found.bands.view(np.int64))
             numbers = np.concatenate([*columns, np.zeros((5, 0), dtype=np.int64)], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column(0).to_numpy(), counts)),
                  pa.array(np.repeat(batch.column(1).to_numpy(), counts)),
                  *(pa.array(column.astype(np.int32)) for column in numbers[:4]), pa.array(numbers[4]),
-                 pa.array(shingles, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64()))],
-                ["doc", "text_id", "number", "start", "end", "n_words", "id", "shingles", "keys"])
+                 pa.array(shingles, pa.list_(pa.int64()))],
+                ["doc", "text_id", "number", "start", "end", "n_words", "id", "shingles"])
 
     return texts.select("doc", F.xxhash64("doc", "text").alias("text_id"), "text", "numbers").mapInArrow(read, schema)
 
 
+def _postings(contents: DataFrame, percent: int) -> DataFrame:
+    """``key``, ``set_id``, ``size`` and ``reach`` such that any two paragraphs similar enough share a key.
+
+    Shingles are ordered from rare to frequent, and only as many of the first
+    ones are keys as two similar paragraphs cannot both do without.  A common
+    phrase therefore brings no unrelated paragraphs together.
+    """
+    single = contents.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
+    shared = single.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    ordered = single.join(shared, "key").groupBy("id", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common"))
+    # Shingles of no other paragraph come first and need no key.
+    prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
+    entries = ordered.select("id", "size", prefix.alias("prefix"), (F.col("size") - F.size("common")).alias("own"),
+                             F.posexplode("common").alias("place", "entry"))
+    return entries.filter(F.col("own") + F.col("place") < F.col("prefix")).select(
+        F.col("entry.key").alias("key"), F.col("id").alias("set_id"), "size",
+        (F.col("size") - F.col("own") - F.col("place")).alias("reach"))
+
+
 def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                         percent: int = 80, recall: float = 0.95, min_words: int = 16) -> DataFrame:
     """Paragraphs that occur in several documents, one row for each occurrence.
@@ -168,19 +187,12 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     wanted = entries.join(shared, "key").groupBy("doc").agg(F.collect_set("number").alias("numbers"))
     found = stored(_paragraphs(texts.join(wanted, "doc"), bands, rows))
 
-    members = found.select(F.explode("keys").alias("key"), "id").distinct().join(shared, "key")
-    heads = members.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("most")).filter(
-        F.col("head") != F.col("most")).drop("most")
-    pairs = members.join(heads, "key").filter(F.col("id") != F.col("head")).select("id", "head").distinct()
-    contents = found.select("id", "shingles").dropDuplicates(["id"])
-    other = contents.select(F.col("id").alias("head"), F.col("shingles").alias("head_shingles"))
-    both = F.size(F.array_intersect("shingles", "head_shingles"))
-    union = F.size("shingles") + F.size("head_shingles") - both
-    links = pairs.join(contents, "id").join(other, "head").filter(100 * both >= percent * union).select(
-        F.col("id").alias("a"), F.col("head").alias("b"))
-    groups = connected_components(links)
-
-    occurrences = found.drop("keys", "shingles").distinct().join(groups, F.col("id") == F.col("node"), "left")
+    contents = stored(found.select("id", "shingles").dropDuplicates(["id"]))
+    groups = similar_classes(
+        stored(_postings(contents, percent)), contents.select(F.col("id").alias("set_id"), F.col("shingles").alias("tokens")),
+        percent)
+
+    occurrences = found.drop("shingles").distinct().join(groups, F.col("id") == F.col("node"), "left")
     occurrences = occurrences.withColumn("group_id", F.coalesce("component", "id")).drop("node", "component", "id")
     spread = occurrences.groupBy("group_id").agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"),

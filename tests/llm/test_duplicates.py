@@ -7,6 +7,7 @@ import re
 
 from casebook.llm import near_duplicates, repeated_passages
 from casebook.llm.components import connected_components
+from casebook.llm.words import word_hashes
 from tests.llm.samples import odd_documents, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -80,6 +81,29 @@ def test_shared_passages_are_found_and_cut_once(spark):
         assert shorter[i].startswith(" ".join(texts[i].split()[:35])) and shorter[i].endswith(" ".join(texts[i].split()[-25:]))
 
 
+def test_edited_copies_are_linked_among_unrelated_paragraphs_with_a_common_phrase(spark):
+    # words with rising hashes are never cut, so every text is one paragraph
+    pool = sorted(set(words(70, 1200).split()), key=lambda word: int(word_hashes(word.encode())[0]))
+    phrase = pool[500:512]
+    chance = random.Random(5)
+
+    def around():
+        return [*sorted(chance.sample(range(500), 6)), *sorted(chance.sample(range(512, 1000), 6))]
+
+    rows = []
+    for doc in range(0, 400, 2):
+        one, other = around(), around()
+        if doc < 80:
+            other = one
+        for copy, chosen in enumerate((one, other)):
+            rows.append((doc + copy, " ".join([
+                *(pool[i] for i in chosen[:6]), *phrase, *(pool[i] for i in chosen[6:]), pool[1000 + copy]])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {r.doc_id: r.group_id for r in repeated_passages.repeated_paragraphs(docs).collect()}
+    assert groups.keys() == set(range(80))
+    assert all(groups[doc] == groups[doc + 1] for doc in range(0, 80, 2)) and len(set(groups.values())) == 40
+
+
 def test_removal_keeps_odd_rows_and_columns(spark):
     docs = odd_documents(spark)
     kept = repeated_passages.remove_repeated_passages(docs)
