@@ -142,12 +142,15 @@ def train(docs: DataFrame, per_language: int = 500, text_column: str = "text",
     """
     labelled = docs.select(F.col(language_column).alias("lang"), F.col(text_column).alias("text")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {row["lang"]: row["count"] for row in labelled.groupBy("lang").count().collect()}
+    # Copies are drawn together and count once, so the share is one of distinct texts.
+    distinct = labelled.select("lang", F.xxhash64("text").alias("name")).distinct()
+    counts = {row["lang"]: row["count"] for row in distinct.groupBy("lang").count().collect()}
     share = F.lit(None).cast("double")
     for language, count in counts.items():
         share = F.when(F.col("lang") == language, F.lit(per_language / count)).otherwise(share)
     place = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    sample = labelled.filter(place < share).select("lang", _feature_bytes("text").alias("vector")).distinct().toPandas()
+    chosen = labelled.filter(place < share).distinct()
+    sample = chosen.select("lang", _feature_bytes("text").alias("vector")).toPandas().drop_duplicates()
     if sample.empty:
         return LanguageModel({}, {}, {})
     sample = sample.sort_values(["lang", "vector"])

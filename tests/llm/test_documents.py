@@ -88,6 +88,14 @@ def test_language_of_odd_rows(spark):
     assert language.train(docs.limit(0)).predict("text") == ("und", 0.0)
 
 
+def test_copies_do_not_displace_the_other_texts_of_a_language(spark):
+    copies = spark.range(1_000_000).select(F.lit("the same text").alias("text"), F.lit("en").alias("lang"))
+    others = spark.createDataFrame(
+        [(words(i, 8), "en") for i in range(30)] + [(f"{i} \u0434\u0430", "ru") for i in range(30)], "text string, lang string")
+    model = language.train(copies.unionByName(others), per_language=40)
+    assert model.languages == {"germanic": ["en"], "slavic": ["ru"]}
+
+
 def test_targets_stop_at_the_cap_and_share_the_rest():
     targets = mixing.source_targets({"a": 10, "b": 1000, None: 90}, (5, 2, 1), 3)
     assert targets["a"] == 30 and targets[None] == 270 and targets["b"] == pytest.approx(800)
