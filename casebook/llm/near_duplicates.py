@@ -12,19 +12,23 @@ that prefix is indexed:
   shingles do fill prefixes, the prefix is extended by one and every pair of
   frequent shingles in it becomes a key, because similar sets share two.
 
-Documents under one key are candidates.  Each key also says how many shingles
-of its document come no earlier in the order: if it holds the first ones that two
-documents share, they share no more than the smaller of these numbers.  Pairs
-that would need more are dropped before any set is read, and exact intersections
-decide about the rest.  Large
-groups of copies never expand to all their pairs: equal sets are one class,
-and classes already connected need no further comparison.
+Documents under one key are candidates.  Two bounds drop most of them before any
+set is read, and exact intersections decide about the rest:
+
+* each key says how many shingles of its document come no earlier in the order;
+  if it holds the first ones that two documents share, they share no more than
+  the smaller of these numbers;
+* each set has a sketch that counts its shingles by the first bits of their
+  hashes; two sets share no more than the smaller count of each class.
+
+Large groups of copies never expand to all their pairs: equal sets are one
+class, and classes already connected need no further comparison.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -117,28 +121,51 @@ def index_keys(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[
     return np.concatenate(keys), np.concatenate(reach).astype(np.int32)
 
 
+def sketch(tokens: np.ndarray) -> bytes | None:
+    """How many shingles of a set begin with each pattern of bits, in one byte each.
+
+    The number of patterns is a power of two near the size of the set.  NULL
+    if a count does not fit into its byte.
+    """
+    bits = max(4, (len(tokens) // 2).bit_length())
+    counts = np.bincount((tokens >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits)
+    return counts.astype(np.uint8).tobytes() if counts.max() < 256 else None
+
+
+def may_overlap(left: bytes | None, right: bytes | None, percent: int) -> bool:
+    """Whether the sketches of two sets leave room for ``percent`` percent of the union in common."""
+    if left is None or right is None:
+        return True
+    one, other = sorted((np.frombuffer(left, np.uint8), np.frombuffer(right, np.uint8)), key=len)
+    sizes = int(one.sum()) + int(other.sum())
+    folded = other.reshape(len(one), -1).sum(axis=1)
+    return (100 + percent) * int(np.minimum(one, folded).sum()) >= percent * sizes
+
+
 def _classes(texts: DataFrame, frequent: np.ndarray, width: int, percent: int) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``set_id`` (NULL without words) and index ``keys`` with their ``reach`` of every document."""
+    """Every row's ``doc_id``, ``row``, ``n_shingles``, ``set_id`` (NULL without words), ``sketch`` and index ``keys`` with their ``reach``."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
     schema = T.StructType([
-        texts.schema["doc_id"], T.StructField("n_shingles", T.LongType()), T.StructField("set_id", T.LongType()),
+        texts.schema["doc_id"], T.StructField("row", T.LongType()), T.StructField("n_shingles", T.LongType()),
+        T.StructField("set_id", T.LongType()), T.StructField("sketch", T.BinaryType()),
         T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("reach", T.ArrayType(T.IntegerType()))])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, names, keys, reach = [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
+            sizes, names, sketches, keys, reach = [], [], [], [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
             for text in _texts(batch):
                 tokens = shingles(text, width)
                 sizes.append(len(tokens))
                 names.append(_set_id(tokens) if len(tokens) else None)
+                sketches.append(sketch(tokens) if len(tokens) else None)
                 for column, values in zip((keys, reach), index_keys(tokens, shared.value, percent)):
                     column.append(values)
             ends = pa.array(np.cumsum([len(k) for k in keys]).astype(np.int32))
             lists = [pa.ListArray.from_arrays(ends, pa.array(values))
                      for values in (np.concatenate(keys).view(np.int64), np.concatenate(reach))]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), *lists],
-                ["doc_id", "n_shingles", "set_id", "keys", "reach"])
+                [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
+                 pa.array(sketches, pa.binary()), *lists], schema.names)
 
     return texts.mapInArrow(index, schema)
 
@@ -156,13 +183,26 @@ def _sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("text").mapInArrow(read, "set_id long, tokens array<long>")
 
 
-def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _may_link(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of classes whose sketches leave room for ``percent`` percent in common."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (batch.column(c).to_pylist() for c in ("left", "right"))
+            kept = [may_overlap(one, other, percent) for one, other in zip(left, right)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    left = sketches.select(F.col("set_id").alias("a"), F.col("sketch").alias("left"))
+    right = sketches.select(F.col("set_id").alias("b"), F.col("sketch").alias("right"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
+
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` of classes whose exact Jaccard similarity reaches ``percent``."""
     left = sets.select(F.col("set_id").alias("a"), F.col("tokens").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("tokens").alias("right"))
     both = F.size(F.array_intersect("left", "right"))
     union = F.size("left") + F.size("right") - both
-    pairs = stored(pairs)
     # Each pair carries a set through a shuffle, so many pairs are compared in slices no larger than the sets.
     slices = -(-pairs.count() // max(1, sets.count())) or 1
     found = None
@@ -173,11 +213,12 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return found
 
 
-def similar_classes(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def similar_classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """``node`` and ``component`` of all classes linked with another.
 
     ``postings`` has ``key``, ``set_id``, ``size`` and ``reach``, see
-    :func:`index_keys`; ``sets`` has ``set_id`` and ``tokens``.
+    :func:`index_keys`; ``verify`` returns the similar ones of the distinct
+    pairs ``a`` and ``b`` that it is given.
     """
     spark = postings.sparkSession
     links = spark.createDataFrame([], "a long, b long")
@@ -208,7 +249,7 @@ def similar_classes(postings: DataFrame, sets: DataFrame, percent: int) -> DataF
                 (F.col("set_id") < F.col("other_set_id")) & (F.col("component") != F.col("other_component"))
                 & may_link("", "other_")
             ).select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
-        links = stored(links.unionByName(_verify(pairs.distinct(), sets, percent)))
+        links = stored(links.unionByName(verify(pairs.distinct())))
         components = stored(connected_components(links))
     return components
 
@@ -224,6 +265,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     linked with nothing.  Shingles and sets are compared by 64-bit hashes.
     """
     texts = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
+    texts = texts.withColumn("row", F.xxhash64("doc_id", "text"))
     frequent = _repeated_shingles(texts, width).groupBy("token").agg(F.sum("n").alias("n")).filter(
         F.col("n") >= FREQUENT_FROM).orderBy(F.desc("n"), "token").limit(FREQUENT).select("token").toPandas()
     ordered = np.sort(frequent["token"].to_numpy(dtype=np.int64).view(np.uint64))
@@ -231,18 +273,27 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     sets = indexed.filter(F.col("set_id").isNotNull())
     classes = sets.groupBy("set_id").agg(
-        F.first("n_shingles").alias("size"), F.first(F.arrays_zip("keys", "reach")).alias("keys"), F.min("doc_id").alias("doc_id"))
-    entries = classes.select("set_id", "size", "doc_id", F.inline("keys").alias("key", "reach"))
+        F.first("n_shingles").alias("size"), F.first(F.arrays_zip("keys", "reach")).alias("keys"))
+    entries = classes.select("set_id", "size", F.inline("keys").alias("key", "reach"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("key")
     postings = stored(entries.join(shared, "key"))
-    needed = postings.select("doc_id").distinct()
-    candidate_sets = stored(_sets(texts.join(needed, "doc_id", "left_semi"), width))
-    components = similar_classes(postings.drop("doc_id"), candidate_sets, percent)
+    # One row of each class that has a candidate stands for its text.
+    standing = stored(sets.join(postings.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
+        F.min("row").alias("row"), F.first("sketch").alias("sketch")))
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        near = stored(_may_link(pairs, standing, percent))
+        named = near.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        rows = standing.join(named, "set_id", "left_semi").select("row")
+        chosen = texts.join(rows, "row", "left_semi")
+        return similar_pairs(near, stored(_sets(chosen, width).dropDuplicates(["set_id"])), percent)
+
+    components = similar_classes(postings, verify, percent)
 
     member = sets.select("set_id", "doc_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     rooted = member.join(components, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "doc_id", F.coalesce("component", "set_id").alias("root"))
     least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = rooted.join(least, "root").select("set_id", "component_id")
-    return indexed.drop("keys", "reach").join(named, "set_id", "left").select(
+    return indexed.select("doc_id", "n_shingles", "set_id").join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -113,7 +113,7 @@ def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every occurrence of a passage that several documents share, and which of them to remove."""
-    return repeated_passages.repeated_paragraphs(documents(spark, data_dir))
+    return repeated_passages.repeated_passages(documents(spark, data_dir))
 
 
 def conversation_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,12 @@ A copied passage rarely starts at a line break, so paragraphs are cut by
 content: one begins at every word whose hash is the least among its
 neighbours.  The same passage is then cut at the same words wherever it
 stands.  Each paragraph has a few MinHash bands; all paragraphs that collide with
-another document's in a band are compared exactly, and similar ones form groups.  The first occurrence
-of a group stays, the others are removed.
+another document's in a band are compared exactly, and similar ones form groups.
+The first occurrence of a group stays.
+
+Where a passage begins and ends is found by comparing copy and original word by
+word outwards from within its outermost paragraphs, so a copy ends exactly where
+the texts part.  Only then does its length decide whether it counts.
 """
 
 from __future__ import annotations
@@ -19,13 +23,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from casebook.llm.checkpoints import stored
-from casebook.llm.near_duplicates import similar_classes
+from casebook.llm.near_duplicates import similar_classes, similar_pairs
 from casebook.llm.words import mix, window_hashes, word_hashes, word_spans
 
 #: Words on either side that the first word of a paragraph is compared with.
 REACH = 5
 #: Words in a shingle; paragraphs with fewer are never compared.
 WIDTH = 5
+#: Paragraphs beyond either end of a match that are compared word by word.
+BEYOND = 2
 
 
 def tune_bands(similarity: float, recall: float, most: int = 64) -> tuple[int, int]:
@@ -111,7 +117,7 @@ def _band_entries(texts: DataFrame, bands: int, rows: int) -> DataFrame:
 
 def _paragraphs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     """The paragraphs named in ``numbers`` with their place in the text, words and shingles."""
-    schema = ("doc long, text_id long, number int, start int, end int, n_words int, id long, "
+    schema = ("doc long, text_id long, number int, start int, end int, word int, n_words int, id long, "
               "shingles array<long>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,16 +133,16 @@ def _paragraphs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
                 place = np.concatenate(([0], np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)))
                 columns.append(np.stack([
                     found.numbers, place[first[found.starts]], place[last[found.ends - 1]],
-                    found.ends - found.starts, found.ids.view(np.int64)]))
+                    found.starts, found.ends - found.starts, found.ids.view(np.int64)]))
                 shingles += [np.unique(found.shingles[a:b - WIDTH + 1]).view(np.int64)
                              for a, b in zip(found.starts.tolist(), found.ends.tolist())]
-            numbers = np.concatenate([*columns, np.zeros((5, 0), dtype=np.int64)], axis=1)
+            numbers = np.concatenate([*columns, np.zeros((6, 0), dtype=np.int64)], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column(0).to_numpy(), counts)),
                  pa.array(np.repeat(batch.column(1).to_numpy(), counts)),
-                 *(pa.array(column.astype(np.int32)) for column in numbers[:4]), pa.array(numbers[4]),
+                 *(pa.array(column.astype(np.int32)) for column in numbers[:5]), pa.array(numbers[5]),
                  pa.array(shingles, pa.list_(pa.int64()))],
-                ["doc", "text_id", "number", "start", "end", "n_words", "id", "shingles"])
+                ["doc", "text_id", "number", "start", "end", "word", "n_words", "id", "shingles"])
 
     return texts.select("doc", F.xxhash64("doc", "text").alias("text_id"), "text", "numbers").mapInArrow(read, schema)
 
@@ -161,22 +167,100 @@ def _postings(contents: DataFrame, percent: int) -> DataFrame:
         (F.col("size") - F.col("own") - F.col("place")).alias("reach"))
 
 
-def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                        percent: int = 80, recall: float = 0.95, min_words: int = 16) -> DataFrame:
-    """Paragraphs that occur in several documents, one row for each occurrence.
+def _surroundings(texts: DataFrame) -> DataFrame:
+    """The words of the paragraphs named in ``edges`` and beyond them, in the order of reading outwards.
+
+    An edge is a paragraph's number and whether reading goes on ``after`` it
+    or backwards.  ``at`` holds the character offset of each word's outer end.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, numbers, afters, hashes, places = [], [], [], [], []
+            for text_id, text, edges in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(),
+                                            batch.column(2).to_pylist()):
+                words = word_hashes(text).view(np.int64)
+                bounds = np.append(paragraph_starts(words.view(np.uint64)), len(words))
+                first, last = word_spans(text)
+                place = np.concatenate(([0], np.cumsum((np.frombuffer(text, dtype=np.uint8) & 0xC0) != 0x80)))
+                for edge in edges:
+                    number, after = edge["number"], edge["after"]
+                    if after:
+                        span = slice(bounds[number], bounds[min(number + 1 + BEYOND, len(bounds) - 1)])
+                        hashes.append(words[span])
+                        places.append(place[last[span]])
+                    else:
+                        span = slice(bounds[max(0, number - BEYOND)], bounds[number + 1])
+                        hashes.append(words[span][::-1])
+                        places.append(place[first[span]][::-1])
+                    ids.append(text_id)
+                    numbers.append(number)
+                    afters.append(after)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, pa.int64()), pa.array(numbers, pa.int32()), pa.array(afters, pa.bool_()),
+                 pa.array(hashes, pa.list_(pa.int64())), pa.array([p.astype(np.int32) for p in places], pa.list_(pa.int32()))],
+                ["text_id", "number", "after", "words", "at"])
+
+    return texts.mapInArrow(read, "text_id long, number int, after boolean, words array<long>, at array<int>")
+
+
+def _extended(passages: DataFrame, texts: DataFrame) -> DataFrame:
+    """``passages`` with their exact ends: as far as copy and original have the same words.
+
+    ``left`` and ``right`` describe the outermost paragraphs of a passage and
+    the ``first`` occurrence of each.  Adds ``start``, ``end`` and the same
+    for the original, and ``n_words``.  A paragraph that differs from its
+    original from the inner end on keeps its own bounds.
+    """
+    sides = (("left", False), ("right", True))
+    edges = None
+    for side, after in sides:
+        for text_id, number in (("text_id", f"{side}.number"), (f"{side}.first.text_id", f"{side}.first.number")):
+            one = passages.select(F.col(text_id).alias("text_id"), F.col(number).alias("number"), F.lit(after).alias("after"))
+            edges = one if edges is None else edges.unionByName(one)
+    wanted = edges.groupBy("text_id").agg(F.collect_set(F.struct("number", "after")).alias("edges"))
+    named = texts.select(F.xxhash64("doc", "text").alias("text_id"), "text")
+    around = stored(_surroundings(named.join(wanted, "text_id")).dropDuplicates(["text_id", "number", "after"]))
+
+    names = ["text_id", "number", "words", "at"]
+    for side, after in sides:
+        chosen = around.filter(F.col("after") == after)
+        own = chosen.select(*(F.col(c).alias(f"own_{c}") for c in names))
+        other = chosen.select(*(F.col(c).alias(f"other_{c}") for c in names))
+        passages = passages.join(
+            own, (F.col("text_id") == F.col("own_text_id")) & (F.col(f"{side}.number") == F.col("own_number"))
+        ).join(other, (F.col(f"{side}.first.text_id") == F.col("other_text_id"))
+               & (F.col(f"{side}.first.number") == F.col("other_number")))
+        same = F.zip_with("own_words", "other_words", lambda a, b: F.coalesce(a == b, F.lit(False)))
+        parted = F.array_position(same, False)
+        edge = "end" if after else "start"
+        length = F.when(parted > 0, parted - 1).otherwise(F.size(same)).cast("int")
+        passages = passages.withColumn("equal", length).withColumns({
+            edge: F.coalesce(F.get("own_at", F.col("equal") - 1), F.col(f"{side}.{edge}")),
+            f"first_{edge}": F.coalesce(F.get("other_at", F.col("equal") - 1), F.col(f"{side}.first.{edge}")),
+            f"{edge}_words": F.when(F.col("equal") > 0, F.col("equal")).otherwise(F.col(f"{side}.n_words")),
+        }).drop("equal", *own.columns, *other.columns)
+    last_word = F.col("right.word") + F.col("end_words")
+    first_word = F.col("left.word") + F.col("left.n_words") - F.col("start_words")
+    return passages.withColumn("n_words", last_word - first_word)
+
+
+def repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                      percent: int = 80, recall: float = 0.95, min_words: int = 50) -> DataFrame:
+    """Passages that occur in several documents, one row for each occurrence.
 
     Columns: ``doc_id``; ``text_id``, a hash of the id and the text;
-    ``start`` and ``end``, character offsets; ``n_words``; ``group_id``;
-    ``first_doc_id``, the least document of the group; and ``removed``, false
-    for the occurrence that stays.
+    ``start`` and ``end``, character offsets; ``n_words``; ``first_doc_id``,
+    the document whose occurrence stays; and ``removed``, false for that
+    occurrence.  Its ``n_words`` is the length of its longest copy.
 
     Two paragraphs are alike when the Jaccard similarity of their 5-word
     shingles reaches ``percent``; the bands find such pairs with probability
-    ``recall`` and exact copies always.  Neighbouring repeated paragraphs
-    count as one passage, reported from ``min_words`` words on; as paragraphs
-    lie wholly inside a passage, that catches passages of about 50 words,
-    while short shared lines stay.  A text repeated under the same id counts
-    once.  NULL and short texts have no rows.
+    ``recall`` and exact copies always.  Neighbouring repeated paragraphs and
+    the equal words next to them count as one passage, reported from
+    ``min_words`` words on, so short shared lines stay.  A text repeated under
+    the same id counts once.  Ids must be integers or NULL.  NULL and short
+    texts have no rows.
     """
     bands, rows = tune_bands(percent / 100, recall)
     texts = _documents(docs, id_column, text_column)
@@ -188,43 +272,61 @@ def repeated_paragraphs(docs: DataFrame, id_column: str = "doc_id", text_column:
     found = stored(_paragraphs(texts.join(wanted, "doc"), bands, rows))
 
     contents = stored(found.select("id", "shingles").dropDuplicates(["id"]))
+    sets = contents.select(F.col("id").alias("set_id"), F.col("shingles").alias("tokens"))
     groups = similar_classes(
-        stored(_postings(contents, percent)), contents.select(F.col("id").alias("set_id"), F.col("shingles").alias("tokens")),
-        percent)
+        stored(_postings(contents, percent)), lambda pairs: similar_pairs(stored(pairs), sets, percent), percent)
 
     occurrences = found.drop("shingles").distinct().join(groups, F.col("id") == F.col("node"), "left")
     occurrences = occurrences.withColumn("group_id", F.coalesce("component", "id")).drop("node", "component", "id")
     spread = occurrences.groupBy("group_id").agg(
         F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"),
-        F.min(F.struct("doc", "text_id", "number")).alias("first"),
-    ).filter(F.col("first_doc") != F.col("last_doc")).drop("last_doc")
-    repeated = occurrences.join(spread, "group_id")
-    # Consecutive paragraphs of a text form one passage; a text bounds the size of each window.
-    in_text = Window.partitionBy("doc", "text_id")
-    passage = repeated.withColumn("passage", F.col("number") - F.row_number().over(in_text.orderBy("number")))
-    length = F.sum("n_words").over(Window.partitionBy("doc", "text_id", "passage"))
+        F.min(F.struct("doc", "text_id", "number", "start", "end")).alias("first"),
+    ).filter(F.col("first_doc") != F.col("last_doc")).drop("first_doc", "last_doc")
+    copies = occurrences.join(spread, "group_id").filter(
+        F.struct("doc", "text_id", "number") != F.struct("first.doc", "first.text_id", "first.number"))
+    # Consecutive copied paragraphs of a text form one passage; a text bounds the size of each window.
+    in_text = Window.partitionBy("doc", "text_id").orderBy("number")
+    passages = stored(copies.withColumn("passage", F.col("number") - F.row_number().over(in_text)).groupBy(
+        "doc", "text_id", "passage").agg(
+        F.min(F.struct("number", "start", "word", "n_words", "first")).alias("left"),
+        F.max(F.struct("number", "end", "word", "n_words", "first")).alias("right")))
+    removed = stored(_extended(passages, texts).filter(F.col("n_words") >= min_words))
+
     null_doc = F.lit(-(1 << 63))
-    return passage.withColumn("length", length).filter(F.col("length") >= min_words).select(
-        F.nullif("doc", null_doc).alias("doc_id"), "text_id", "start", "end", "n_words", "group_id",
-        F.nullif("first_doc", null_doc).alias("first_doc_id"),
-        (F.struct("doc", "text_id", "number") != F.col("first")).alias("removed"),
-    )
+    # Both ends of a passage usually lie in one original; else the original is shown from its left end on.
+    together = (F.col("left.first.text_id") == F.col("right.first.text_id")) & (F.col("first_end") > F.col("first_start"))
+    originals = removed.select(
+        F.col("left.first.doc").alias("doc"), F.col("left.first.text_id").alias("text_id"), F.col("first_start").alias("start"),
+        F.when(together, F.col("first_end")).otherwise(F.col("left.first.end")).alias("end"), "n_words",
+    ).groupBy("doc", "text_id", "start").agg(F.max("end").alias("end"), F.max("n_words").alias("n_words"))
+    shown = removed.select("doc", "text_id", "start", "end", "n_words", F.col("left.first.doc").alias("first_doc"),
+                           F.lit(True).alias("removed")).unionByName(
+        originals.withColumns({"first_doc": F.col("doc"), "removed": F.lit(False)}))
+    return shown.select(
+        F.nullif("doc", null_doc).alias("doc_id"), "text_id", "start", "end", "n_words",
+        F.nullif("first_doc", null_doc).alias("first_doc_id"), "removed")
 
 
 def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                              **options: float) -> DataFrame:
-    """``docs`` without the repeated paragraphs that :func:`repeated_paragraphs` marks as removed.
+    """``docs`` without the copies that :func:`repeated_passages` marks as removed.
 
-    All columns and rows stay; only texts get shorter.  What remains around a
-    removed paragraph keeps its own white space.
+    All columns and rows stay, whatever their names; only texts get shorter.
+    What remains around a removed passage keeps its own white space.
     """
-    found = repeated_paragraphs(docs, id_column, text_column, **options).filter("removed")
-    cuts = found.groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("_cuts"))
+    found = repeated_passages(docs, id_column, text_column, **options).filter("removed")
+    cuts = found.groupBy("text_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("cuts"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
     key = F.xxhash64(F.coalesce(F.col(id_column).cast("long"), F.lit(-(1 << 63))), F.col(text_column))
-    marked = docs.withColumn("_text_id", key).join(cuts, F.col("_text_id") == F.col("text_id"), "left")
-    before = lambda i: F.coalesce(F.get("_cuts", i - 1)["end"], F.lit(0))
-    pieces = F.transform("_cuts", lambda cut, i: F.substr(text_column, before(i) + 1, cut["start"] - before(i)))
-    rest = F.substr(F.col(text_column), F.element_at("_cuts", -1)["end"] + 1)
-    shorter = F.concat(F.array_join(pieces, ""), rest)
-    return marked.withColumn(
-        text_column, F.when(F.col("_cuts").isNull(), F.col(text_column)).otherwise(shorter)).select(*docs.columns)
+    marked = docs.select(key.alias("row_id"), row).join(cuts, F.col("row_id") == F.col("text_id"), "left")
+    text = F.col("row").getField(text_column)
+    # Passages may overlap, so the text goes on from the furthest end so far.
+    kept = F.aggregate(
+        "cuts", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")),
+        lambda done, cut: F.struct(
+            F.concat(done["text"], F.substr(text, done["at"] + 1, F.greatest(cut["start"] - done["at"], F.lit(0)))).alias("text"),
+            F.greatest(done["at"], cut["end"]).alias("at")),
+        lambda done: F.concat(done["text"], F.substr(text, done["at"] + 1)))
+    shorter = F.when(F.col("cuts").isNull(), text).otherwise(kept)
+    return marked.select(*(
+        (shorter if c == text_column else F.col("row").getField(c)).alias(c) for c in docs.columns))

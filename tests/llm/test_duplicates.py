@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from casebook.llm import near_duplicates, repeated_passages
 from casebook.llm.components import connected_components
 from casebook.llm.words import word_hashes
@@ -57,28 +60,56 @@ def test_odd_rows_keep_their_place(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_sketches_never_rule_out_a_similar_pair():
+    chance = np.random.default_rng(4)
+    dropped = 0
+    for size in (1, 5, 17, 64, 130, 900):
+        for _ in range(60):
+            pool = np.unique(chance.integers(0, 1 << 63, 2 * size, dtype=np.uint64) * np.uint64(2))
+            shared = int(chance.integers(0, size + 1))
+            one, other = np.sort(pool[:size]), np.sort(np.concatenate([pool[:shared], pool[size:2 * size - shared]]))
+            similar = 100 * len(np.intersect1d(one, other)) >= 80 * len(np.union1d(one, other))
+            possible = near_duplicates.may_overlap(near_duplicates.sketch(one), near_duplicates.sketch(other), 80)
+            assert possible or not similar
+            dropped += not possible
+    assert dropped > 100
+    crowded = np.arange(300, dtype=np.uint64)
+    assert near_duplicates.sketch(crowded) is None and near_duplicates.may_overlap(None, None, 80)
+
+
+def test_a_near_copy_without_an_id_still_links_others(spark):
+    text = words(20, 100).split()
+    # the second row is similar to both others, which are not similar to each other
+    rows = [(5, " ".join(text)), (None, " ".join(text[8:])), (7, " ".join(text[16:]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert groups == {5: 5, None: 5, 7: 5}
+
+
 def test_components_of_chains_stars_and_loops(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 150)] + [(7, 7), (3, 2), (2, 3)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert found == {**{i: 10 for i in range(10, 41)}, **{i: 100 for i in range(100, 150)}, 2: 2, 3: 2}
 
 
-def test_shared_passages_are_found_and_cut_once(spark):
-    passage = words(500, 90)
-    rows = [(i, f"{words(i, 40 + i)} {passage} {words(1000 + i, 30)}") for i in range(6)]
-    rows += [(i, words(i, 150) + "\nAll rights reserved.") for i in range(10, 30)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = repeated_passages.repeated_paragraphs(docs).collect()
-    assert {r.doc_id for r in found} == set(range(6))
-    assert {r.doc_id for r in found if not r.removed} == {0}
+def test_shared_passages_are_cut_exactly_once(spark):
+    """Against brute force: words of the passage go from every copy but the first, all others stay."""
+    passage = [words(500 + i, 51 + 13 * i) for i in range(4)]
+    rows = [(i, f"{words(i, 40 + i)} {passage[i % 4]}\n{words(1000 + i, 30)}") for i in range(40)]
+    rows += [(i, words(i, 150) + "\nAll rights reserved. " + words(9, 30)) for i in range(40, 70)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = {}
+    for doc, text in rows:
+        copied = passage[doc % 4] if 4 <= doc < 40 else None
+        want[doc] = text.replace(copied, "").split() if copied else text.split()
+    found = repeated_passages.repeated_passages(docs).collect()
+    assert {r.doc_id for r in found if not r.removed} == set(range(4))
+    assert {r.doc_id for r in found if r.removed} == set(range(4, 40))
     texts = dict(rows)
-    # a paragraph at the edge of the passage may reach a word or two beyond it
-    inside = set(passage.split())
-    assert all(len(inside & set(texts[r.doc_id][r.start:r.end].split())) >= 0.8 * r.n_words for r in found)
-    shorter = {r.doc_id: r.text for r in repeated_passages.remove_repeated_passages(docs).collect()}
-    assert all((shorter[doc] == text) == (doc == 0 or doc >= 10) for doc, text in rows)
-    for i in range(6):
-        assert shorter[i].startswith(" ".join(texts[i].split()[:35])) and shorter[i].endswith(" ".join(texts[i].split()[-25:]))
+    assert all(texts[r.doc_id][r.start:r.end] == passage[r.doc_id % 4] for r in found)
+    assert all(r.n_words == 51 + 13 * (r.doc_id % 4) and r.first_doc_id == r.doc_id % 4 for r in found)
+    shorter = {r.doc_id: r.text.split() for r in repeated_passages.remove_repeated_passages(docs).collect()}
+    assert shorter == want
 
 
 def test_edited_copies_are_linked_among_unrelated_paragraphs_with_a_common_phrase(spark):
@@ -99,13 +130,12 @@ def test_edited_copies_are_linked_among_unrelated_paragraphs_with_a_common_phras
             rows.append((doc + copy, " ".join([
                 *(pool[i] for i in chosen[:6]), *phrase, *(pool[i] for i in chosen[6:]), pool[1000 + copy]])))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    groups = {r.doc_id: r.group_id for r in repeated_passages.repeated_paragraphs(docs).collect()}
-    assert groups.keys() == set(range(80))
-    assert all(groups[doc] == groups[doc + 1] for doc in range(0, 80, 2)) and len(set(groups.values())) == 40
+    found = {r.doc_id: r.first_doc_id for r in repeated_passages.repeated_passages(docs, min_words=20).collect()}
+    assert found == {doc: doc // 2 * 2 for doc in range(80)}
 
 
 def test_removal_keeps_odd_rows_and_columns(spark):
-    docs = odd_documents(spark)
+    docs = odd_documents(spark).withColumns({"text_id": F.col("doc_id"), "cuts": F.lit("x"), "row.id": F.lit(1)})
     kept = repeated_passages.remove_repeated_passages(docs)
     assert kept.columns == docs.columns and kept.count() == docs.count()
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
