@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 START, END = "<|start|>", "<|end|>"
 
 
+def escape_marks(text: Column) -> Column:
+    """``text`` with a backslash inside every ``<|``, so it can never open or close a turn.
+
+    Marks that were escaped before get one more, so removing one backslash
+    from each restores the text.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(turns: DataFrame, conversation_column: str = "conv_id", turn_column: str = "turn",
                         speaker_column: str = "role", text_column: str = "text",
                         narrators: tuple[str, ...] = ("system",)) -> DataFrame:
@@ -19,7 +28,8 @@ def rotate_perspectives(turns: DataFrame, conversation_column: str = "conv_id",
     ``trained``, true where the loss counts: the assistant's own content and
     its end mark.  Other speakers appear as users under their names;
     ``narrators`` such as a system prompt keep their role and take no
-    perspective of their own.
+    perspective of their own.  Marks of the format inside texts and names are
+    escaped, see :func:`escape_marks`, and line breaks in names become spaces.
 
     Turns stay separate rows, so a conversation of any length is never
     gathered in one task; a training job reads them sorted by
@@ -35,11 +45,12 @@ def rotate_perspectives(turns: DataFrame, conversation_column: str = "conv_id",
     participants = said.filter(~F.col("speaker").isin(*narrators)).select(
         "conv_id", F.col("speaker").alias("perspective")).distinct()
     own = F.col("speaker") == F.col("perspective")
+    name = F.regexp_replace(escape_marks(F.col("speaker")), r"[\r\n]", " ")
     role = F.when(own, F.lit("assistant")).when(
-        F.col("speaker").isin(*narrators), F.col("speaker")).otherwise(F.concat(F.lit("user name="), F.col("speaker")))
+        F.col("speaker").isin(*narrators), name).otherwise(F.concat(F.lit("user name="), name))
     return said.join(participants, "conv_id").select(
         "conv_id", "perspective", "turn", "speaker",
         F.concat(F.lit(START), role, F.lit("\n")).alias("header"),
-        F.concat("text", F.lit(END), F.lit("\n")).alias("content"),
+        F.concat(escape_marks(F.col("text")), F.lit(END), F.lit("\n")).alias("content"),
         own.alias("trained"),
     )

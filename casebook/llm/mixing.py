@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from casebook.llm.words import WORD
 
-#: Blocks that the whole input is cut into, besides one for each small source.
+#: Blocks that the whole input is cut into, and the least number for each source.
 BLOCKS = 16_384
+LEAST_BLOCKS = 8
 
 
 def source_targets(sizes: dict[str | None, int], weights: Sequence[float], most: float) -> dict[str | None, float]:
@@ -88,37 +89,27 @@ def _draws(words: np.ndarray, target: float, rng: np.random.Generator) -> np.nda
     return rng.permutation(np.concatenate([np.tile(order, int(rounds)), np.array(taken, dtype=np.int64)]))
 
 
-def assign(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, shards: int = 64,
-           seed: int = 0, id_column: str = "doc_id", text_column: str = "text",
-           source_column: str = "source") -> DataFrame:
-    """``docs`` with the output shards that receive a copy of each document.
-
-    Adds ``mix_size`` (words), ``mix_source_size``, ``mix_target`` (words to
-    take from its source) and ``mix_shards``, one entry per copy and empty if
-    the document is left out.  NULL texts have no words; NULL is a source like
-    any other; repeated rows stay together.  Reruns give the same result.
-
-    Only word totals reach Spark's driver: one per source and one per block,
-    at most ``BLOCKS`` plus the number of sources.
-    """
+def _placed(docs: DataFrame, weights: Sequence[float], most: float, shards: int, seed: int,
+            id_column: str, text_column: str, source_column: str) -> DataFrame:
+    """Each ``row`` of ``docs`` with its ``place``, a hash of id and text, and the columns that :func:`assign` adds."""
     spark = docs.sparkSession
     size = F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(WORD)).cast("long")
-    sized = docs.withColumn("mix_size", size)
-    totals = sized.groupBy(F.col(source_column).alias("source")).agg(F.sum("mix_size").alias("words")).collect()
+    sized = docs.select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(source_column).alias("source"),
+        F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column)).alias("place"), size.alias("mix_size"))
+    totals = sized.groupBy("source").agg(F.sum("mix_size").alias("words")).collect()
     sizes = {row["source"]: row["words"] for row in totals}
     targets = source_targets(sizes, weights, most)
     block_words = max(1, -(-sum(sizes.values()) // BLOCKS))
     names = list(targets)
-    plan_schema = "_source string, _blocks long, mix_source_size long, mix_target double"
     sources = spark.createDataFrame(
-        [(name, -(-sizes[name] // block_words) or 1, sizes[name], targets[name]) for name in names], plan_schema)
-    # One row per source.
-    known = sized.join(F.broadcast(sources), F.col(source_column).eqNullSafe(F.col("_source")), "left")
-    place = F.xxhash64(F.lit(seed), F.col(id_column), F.col(text_column))
-    dealt = known.withColumn("_block", F.pmod(place, F.col("_blocks")))
+        [(name, max(LEAST_BLOCKS, -(-sizes[name] // block_words)), sizes[name], targets[name]) for name in names],
+        "known_source string, blocks long, mix_source_size long, mix_target double")
+    known = sized.join(sources, F.col("source").eqNullSafe(F.col("known_source")), "left")
+    dealt = known.withColumn("block", F.pmod("place", "blocks"))
     blocks: dict[str | None, list[tuple[int, int]]] = {name: [] for name in names}
-    for row in dealt.groupBy("_source", "_block").agg(F.sum("mix_size").alias("words")).collect():
-        blocks[row["_source"]].append((row["_block"], row["words"]))
+    for row in dealt.groupBy("source", "block").agg(F.sum("mix_size").alias("words")).collect():
+        blocks[row["source"]].append((row["block"], row["words"]))
 
     drawn = []
     for i, name in enumerate(names):
@@ -132,13 +123,31 @@ def assign(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float =
             copies.setdefault((name, blocks[name][block][0]), []).append(shard)
     plan = spark.createDataFrame(
         [(name, block, where) for (name, block), where in copies.items()],
-        "_plan_source string, _plan_block long, mix_shards array<int>")
-    # One row per block.
+        "plan_source string, plan_block long, shards array<int>")
     placed = dealt.join(
-        F.broadcast(plan),
-        F.col("_source").eqNullSafe(F.col("_plan_source")) & (F.col("_block") == F.col("_plan_block")), "left")
-    return placed.withColumn("mix_shards", F.coalesce("mix_shards", F.array().cast("array<int>"))).drop(
-        "_source", "_blocks", "_block", "_plan_source", "_plan_block")
+        plan, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("block") == F.col("plan_block")), "left")
+    return placed.select("row", "place", "mix_size", "mix_source_size", "mix_target",
+                         F.coalesce("shards", F.array().cast("array<int>")).alias("mix_shards"))
+
+
+def assign(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, shards: int = 64,
+           seed: int = 0, id_column: str = "doc_id", text_column: str = "text",
+           source_column: str = "source") -> DataFrame:
+    """``docs`` with the output shards that receive a copy of each document.
+
+    Adds ``mix_size`` (words), ``mix_source_size``, ``mix_target`` (words to
+    take from its source) and ``mix_shards``, one entry per copy and empty if
+    the document is left out; columns of these names in ``docs`` are replaced.
+    NULL texts have no words; NULL is a source like any other; repeated rows
+    stay together.  Reruns give the same result.
+
+    Only word totals reach Spark's driver: one per source and one per block,
+    at most ``BLOCKS`` and ``LEAST_BLOCKS`` for each source.
+    """
+    added = ["mix_size", "mix_source_size", "mix_target", "mix_shards"]
+    placed = _placed(docs, weights, most, shards, seed, id_column, text_column, source_column)
+    return placed.select(
+        *(F.col("row").getField(c).alias(c) for c in docs.columns if c not in added), *added)
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3, shards: int = 64,
@@ -148,7 +157,8 @@ def mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: float = 3,
 
     Returns the columns of ``docs``, with a row for every copy taken.
     """
-    taken = assign(docs, weights, most, shards, seed, id_column, text_column, source_column)
-    copies = taken.select(*docs.columns, F.posexplode("mix_shards").alias("_copy", "_shard"))
-    order = F.xxhash64(F.lit(seed + 1), F.col(id_column), F.col("_copy"))
-    return copies.repartitionById(shards, F.col("_shard")).sortWithinPartitions(order).select(*docs.columns)
+    taken = _placed(docs, weights, most, shards, seed, id_column, text_column, source_column)
+    copies = taken.select("row", "place", F.posexplode("mix_shards").alias("copy", "shard"))
+    order = F.xxhash64(F.lit(seed + 1), F.col("place"), F.col("copy"))
+    dealt = copies.repartitionById(shards, F.col("shard")).sortWithinPartitions(order)
+    return dealt.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))

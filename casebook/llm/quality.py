@@ -63,7 +63,9 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
     least twice in the text, the first occurrence included;
     ``n_dup_lines`` counts lines with a word that equal an earlier line.  A
     NULL or empty text measures zero everywhere.  3-word windows are compared
-    by a 64-bit hash within one text.
+    by a 64-bit hash within one text.  ``stop_word_ratio`` is NULL for texts
+    with fewer letters a to z than other characters in words, such as Russian
+    ones, since the list names no words of their languages.
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     plain = F.trim(F.translate(text, SPACES, " " * len(SPACES)))
@@ -75,6 +77,7 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         lines.alias("lines"),
         F.char_length(F.translate(plain, " ", "")).cast("long").alias("word_chars"),
         (F.char_length(text) - F.char_length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.char_length(F.translate(F.lower(plain), " abcdefghijklmnopqrstuvwxyz", "")).alias("n_other"),
     )
     words = F.col("words")
     window_starts = F.when(F.size(words) >= 3, F.sequence(F.lit(0), F.size(words) - 3)).otherwise(
@@ -105,7 +108,7 @@ def measure(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text
         _covered_words(F.col("repeated"), 3).cast("long").alias("n_repeat_words"),
         (F.col("word_chars") / some(n_words)).alias("mean_word_length"),
         (F.col("n_symbols") / some(n_words)).alias("symbols_per_word"),
-        (stops / some(n_words)).alias("stop_word_ratio"),
+        F.when(2 * F.col("n_other") <= F.col("word_chars"), stops / some(n_words)).alias("stop_word_ratio"),
         (n_dup_lines / some(n_lines)).alias("dup_line_ratio"),
         (n_words / some(n_lines)).alias("words_per_line"),
     )
