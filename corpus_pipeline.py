@@ -20,9 +20,13 @@ from casebook.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Fill in each document's language as predicted from its text; texts in no language go.
 
-    Those are NULL texts and texts without a letter.
+    Those are NULL texts and texts without a letter.  If no document has a
+    language to learn from, all others stay as they are.
     """
-    found = language.train(docs).identify(F.col("text"))
+    model = language.train(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = model.identify(F.col("text"))
     named = docs.withColumn("_found", found)
     return named.filter(F.col("_found.lang") != language.UNDETERMINED).withColumn(
         "lang", F.col("_found.lang")).select(*docs.columns)
