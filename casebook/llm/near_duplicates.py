@@ -47,7 +47,7 @@ FREQUENT_FROM = 10
 #: Sets up to this size index pairs of frequent shingles; larger ones index them singly.
 PAIRED_SIZE = 100
 #: Rounds that compare each document with one representative per key, before all that is left.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 1
 #: Keys fall into so many classes with representatives of their own, so a document meets several.
 STARS = 8
 #: Shingles that a task counts at a time.
@@ -221,7 +221,6 @@ def similar_classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
     pairs ``a`` and ``b`` that it is given.
     """
     spark = postings.sparkSession
-    links = spark.createDataFrame([], "a long, b long")
     components = spark.createDataFrame([], "node long, component long")
 
     def may_link(one: str, other: str) -> Column:
@@ -249,8 +248,8 @@ def similar_classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
                 (F.col("set_id") < F.col("other_set_id")) & (F.col("component") != F.col("other_component"))
                 & may_link("", "other_")
             ).select(F.col("set_id").alias("a"), F.col("other_set_id").alias("b"))
-        links = stored(links.unionByName(verify(pairs.distinct())))
-        components = stored(connected_components(links))
+        known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        components = stored(connected_components(verify(pairs.distinct()).unionByName(known)))
     return components
 
 
