@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from casebook.session import shared_dir
+from casebook.session import run_dir, shared_dir
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -26,3 +26,20 @@ def stored(df: DataFrame) -> DataFrame:
         return df.select("*").checkpoint()
     finally:
         spark.conf.set(CLEANUP, before)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """``df`` written once as Parquet in the session's checkpoint folder and read back.
+
+    Compact where :func:`stored` keeps whole rows, so it suits tables of the
+    size of the corpus.  Spark also knows its size afterwards.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, "step")
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casebook.llm import (
     byte_pairs,
     chat,
+    collocations,
     fingerprints,
     language,
     mixing,
@@ -16,6 +17,8 @@ from casebook.llm import (
     repeated_passages,
     token_counts,
     token_files,
+    toxicity,
+    whitening,
 )
 from casebook.llm.neighbours import with_next
 from casebook.llm.pieces import default_path
@@ -127,3 +130,25 @@ def document_byte_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = byte_pairs.encode(texts, default_path("byte_bpe_50k.tiktoken"), decoded=True)
     return coded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The firmest phrases of every language."""
+    return collocations.best_phrases(collocations.mine_phrases(documents(spark, data_dir)))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of four fifths of them."""
+    docs = documents(spark, data_dir)
+    kept_back = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.filter(~kept_back).select("doc_id", "text").join(labels, "doc_id"))
+    scored = docs.select("doc_id", kept_back.alias("held_out"), model.measure(F.col("text")).alias("found"))
+    return scored.select(
+        "doc_id", "held_out", F.col("found.score").alias("score"),
+        (F.col("found.score") >= 0.5).cast("int").alias("predicted"), F.col("found.passages").alias("passages"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on their first eight principal components, in standard deviations."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
