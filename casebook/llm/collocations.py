@@ -1,16 +1,20 @@
 """Phrases whose words belong together, mined as relations of their occurrences.
 
-The first relation holds every word of every text with its place.  In each
-round the relation, sorted by text and place, is merged with itself: an
-occurrence that is followed by another one directly grows by a word.  Groups are
-counted, and only occurrences of frequent phrases stay for the next round, since
-a phrase is never more frequent than its parts.
+The first relation holds the frequent words of every text, sorted by place.  In
+each round it is merged with itself: an occurrence that is followed by another
+one directly grows by a word.  Groups are counted over the whole corpus, and only
+occurrences of frequent phrases stay for the next round, since a phrase is never
+more frequent than its parts.
+
+A relation has one row for each text, so merging needs no shuffle; only counts
+are shuffled.  Frequent groups reach the tasks as a filter of fixed size.  It may
+let some infrequent ones pass, which the next count drops.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +25,10 @@ from pyspark.sql import functions as F
 from casebook.llm.checkpoints import written
 from casebook.llm.words import mix, window_hashes
 
+#: Occurrences that a task counts at a time.
+COUNTED = 1 << 21
+#: The filter of frequent groups has two to this power of bits, 4 MB.
+FILTER_BITS = 25
 #: Pieces of text end at these characters, words also at blanks and tabs.
 PIECE_ENDS = ".,;:!?\n\x0b\x0c\r"
 
@@ -48,43 +56,129 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return places, window_hashes(symbols.astype(np.uint64) + np.uint64(1), starts, ends), starts, ends
 
 
-def _occurrences(texts: DataFrame) -> DataFrame:
-    """``doc``, ``pos`` and ``item`` of every word; the first of its kind in a batch also names ``lang`` and ``word``."""
+def _found(batch: pa.RecordBatch) -> tuple[list[bytes], list[str], list[tuple[np.ndarray, ...]], list[np.ndarray]]:
+    """Lower-cased texts, languages, words and items (a word of one language) of a batch."""
+    data = [text.lower() for text in batch.column("text").cast(pa.binary()).to_pylist()]
+    langs = batch.column("lang").to_pylist()
+    found = [_words(text) for text in data]
+    return data, langs, found, [mix(f[1] ^ _language_key(lang)) for f, lang in zip(found, langs)]
+
+
+def _word_counts(texts: DataFrame) -> DataFrame:
+    """``item``, ``lang``, ``word`` and ``a`` of every word, counted in each batch."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, langs, found, items = _found(batch)
+            sizes = [len(i) for i in items]
+            distinct, first, times = np.unique(np.concatenate([*items, np.zeros(0, np.uint64)]), return_index=True, return_counts=True)
+            ends = np.cumsum(sizes)
+            owner = np.searchsorted(ends, first, side="right")
+            places = first - (ends - sizes)[owner]
+            words = [data[t][found[t][2][p]:found[t][3][p]] for t, p in zip(owner.tolist(), places.tolist())]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(distinct.view(np.int64)), pa.array([langs[t] for t in owner.tolist()], pa.string()),
+                 pa.array(words, pa.binary()).cast(pa.string()), pa.array(times)], ["item", "lang", "word", "a"])
+
+    return texts.mapInArrow(count, "item long, lang string, word string, a long")
+
+
+def _filter(items: DataFrame) -> Callable[[np.ndarray], np.ndarray]:
+    """Test for membership in ``items`` that never denies a member; 8 MB at most reach Spark's driver."""
+    slot = F.shiftrightunsigned("item", 64 - FILTER_BITS)
+    rows = items.groupBy(F.shiftright(slot, 6).alias("place")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(item, {64 - FILTER_BITS}) & 63 AS INT))")).alias("bits")).toPandas()
+    bits = np.zeros(1 << (FILTER_BITS - 6), dtype=np.uint64)
+    bits[rows["place"].to_numpy(dtype=np.int64)] = rows["bits"].to_numpy(dtype=np.int64).view(np.uint64)
+    shared = items.sparkSession.sparkContext.broadcast(bits)
+
+    def test(values: np.ndarray) -> np.ndarray:
+        slots = values >> np.uint64(64 - FILTER_BITS)
+        return (shared.value[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
+    return test
+
+
+def _relation_row(places: list[np.ndarray], items: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each text with its sorted ``places`` and the ``items`` there."""
+    ends = pa.array(np.cumsum([0, *(len(p) for p in places)]).astype(np.int32))
+    columns = [np.concatenate([*places, np.zeros(0, np.int32)]).astype(np.int32),
+               np.concatenate([*items, np.zeros(0, np.uint64)]).view(np.int64)]
+    return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns], ["places", "items"])
+
+
+def _words_relation(texts: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The occurrences of frequent words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = [text.lower() for text in batch.column("text").cast(pa.binary()).to_pylist()]
-            langs = batch.column("lang").to_pylist()
-            found = [_words(text) for text in data]
-            counts = np.array([len(f[0]) for f in found], dtype=np.int64)
-            if not counts.sum():
-                continue
-            items = np.concatenate([mix(f[1] ^ _language_key(lang)) for f, lang in zip(found, langs)])
-            owner = np.repeat(np.arange(len(data)), counts)
-            first = np.zeros(len(items), dtype=bool)
-            first[np.unique(items, return_index=True)[1]] = True
-            begin = np.cumsum(counts) - counts
-            named = [None] * len(items)
-            spoken = [None] * len(items)
-            for i in np.flatnonzero(first).tolist():
-                text = owner[i]
-                place = i - begin[text]
-                named[i] = data[text][found[text][2][place]:found[text][3][place]]
-                spoken[i] = langs[text]
+            _, _, found, items = _found(batch)
+            kept = [frequent(i) for i in items]
+            yield _relation_row([f[0][k] for f, k in zip(found, kept)], [i[k] for i, k in zip(items, kept)])
+
+    return texts.mapInArrow(read, "places array<int>, items array<long>")
+
+
+def _merged(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Row, place, item and both parts of every occurrence that another one follows directly."""
+    ends = batch.column("places").offsets.to_numpy()
+    places = batch.column("places").values.to_numpy()[ends[0]:ends[-1]]
+    items = batch.column("items").flatten().to_numpy().view(np.uint64)
+    rows = np.repeat(np.arange(batch.num_rows), np.diff(ends))
+    at = np.flatnonzero((places[1:] == places[:-1] + 1) & (rows[1:] == rows[:-1]))
+    first, rest = items[at], items[at + 1]
+    return rows[at], places[at], mix(first * np.uint64(3) + mix(rest)), first, rest
+
+
+def _pair_counts(relation: DataFrame) -> DataFrame:
+    """``item`` and ``a`` of every phrase that is a word longer, counted in each task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            items, times = np.unique(np.concatenate(waiting), return_counts=True)
+            waiting.clear()
+            return pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(times)], ["item", "a"])
+
+        for batch in batches:
+            items = _merged(batch)[2]
+            waiting.append(items)
+            size += len(items)
+            if size >= COUNTED:
+                yield flush()
+                size = 0
+        if waiting:
+            yield flush()
+
+    return relation.mapInArrow(count, "item long, a long")
+
+
+def _parts(relation: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``item``, ``first`` and ``rest`` of the frequent phrases that are a word longer."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, items, first, rest = _merged(batch)
+            items, index = np.unique(items, return_index=True)
+            kept = frequent(items)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(batch.column("doc").to_numpy()[owner]), pa.array(np.concatenate([f[0] for f in found]).astype(np.int32)),
-                 pa.array(items.view(np.int64)), pa.array(spoken, pa.string()), pa.array(named, pa.binary()).cast(pa.string())],
-                ["doc", "pos", "item", "lang", "word"])
+                [pa.array(v.view(np.int64)) for v in (items[kept], first[index][kept], rest[index][kept])], ["item", "first", "rest"])
 
-    return texts.mapInArrow(read, "doc long, pos int, item long, lang string, word string")
+    return relation.mapInArrow(read, "item long, first long, rest long").distinct()
 
 
-def _grown(relation: DataFrame) -> DataFrame:
-    """Each occurrence merged with the one that starts a word later in the same piece."""
-    in_text = Window.partitionBy("doc").orderBy("pos")
-    following = F.lead(F.struct("pos", "item")).over(in_text)
-    return relation.select("doc", "pos", F.col("item").alias("first"), following.alias("next")).filter(
-        F.col("next.pos") == F.col("pos") + 1).select("doc", "pos", "first", F.col("next.item").alias("rest"))
+def _grown(relation: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """The occurrences of frequent phrases that are a word longer."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, places, items, _, _ = _merged(batch)
+            kept = frequent(items)
+            bounds = np.searchsorted(rows[kept], np.arange(1, batch.num_rows))
+            yield _relation_row(np.split(places[kept], bounds), np.split(items[kept], bounds))
+
+    return relation.mapInArrow(read, "places array<int>, items array<long>")
 
 
 def _weakest_cut(length: int) -> Column:
@@ -114,35 +208,32 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, absorbed_pe
     NULL and empty texts have no words.  Words are compared by 64-bit hashes.
     """
     texts = docs.select(
-        F.monotonically_increasing_id().alias("doc"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
-        F.coalesce(F.col(language_column), F.lit("und")).alias("lang"))
-    occurrences = written(_occurrences(texts))
-    named = F.max(F.when(F.col("word").isNotNull(), F.struct("lang", "word")))
-    words = written(occurrences.groupBy("item").agg(F.count(F.lit(1)).alias("a"), named.alias("named")))
-    totals = words.groupBy("named.lang").agg(F.sum("a").alias("n"))
+        F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.coalesce(F.col(language_column), F.lit("und")).alias("lang"))
+    counts = _word_counts(texts)
+    totals = written(counts.groupBy("lang").agg(F.sum("a").alias("n")))
     counted = F.array("a")
-    known = words.filter(F.col("a") >= least).select(
-        "item", F.col("named.lang").alias("lang"), F.array("named.word").alias("words"),
-        counted.alias("heads"), counted.alias("tails"), F.array().cast("array<bigint>").alias("within"))
-    relation = occurrences.select("doc", "pos", "item").join(known.select("item"), "item", "left_semi")
+    known = written(counts.groupBy("item", "lang", "word").agg(F.sum("a").alias("a")).filter(F.col("a") >= least).select(
+        "item", "lang", F.array("word").alias("words"), counted.alias("heads"), counted.alias("tails"),
+        F.array().cast("array<bigint>").alias("within")))
+    relation = written(_words_relation(texts, _filter(known)))
 
     found = None
     for length in range(2, longest + 1):
-        pairs = written(_grown(relation))
-        frequent = pairs.groupBy("first", "rest").agg(F.count(F.lit(1)).alias("a")).filter(F.col("a") >= least)
+        frequent = written(_pair_counts(relation).groupBy("item").agg(F.sum("a").alias("a")).filter(F.col("a") >= least))
+        passes = _filter(frequent)
         head = known.select(F.col("item").alias("first"), "lang", "words", "heads", F.col("within").alias("within_first"))
         tail = known.select(F.col("item").alias("rest"), F.element_at("words", -1).alias("last"), "tails",
                             F.col("within").alias("within_rest"))
         # within: the shorter phrases inside, which are candidates of their own from two words on
         inside = F.array_distinct(F.concat("within_first", "within_rest", F.array("first", "rest"))) if length > 2 else F.col("within_first")
-        known = written(frequent.join(head, "first").join(tail, "rest").select(
-            F.xxhash64("first", "rest").alias("item"), "first", "rest", "lang", "a",
-            F.concat("words", F.array("last")).alias("words"), F.concat("heads", F.array("a")).alias("heads"),
-            F.concat("tails", F.array("a")).alias("tails"), inside.alias("within")))
-        relation = pairs.join(known.select("first", "rest", "item"), ["first", "rest"]).select("doc", "pos", "item")
+        known = written(frequent.join(_parts(relation, passes), "item").join(head, "first").join(tail, "rest").select(
+            "item", "lang", "a", F.concat("words", F.array("last")).alias("words"),
+            F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"), inside.alias("within")))
         scored = known.select("item", "lang", F.concat_ws(" ", "words").alias("phrase"), "a", "within",
                               _weakest_cut(length).alias("cut"))
         found = scored if found is None else found.unionByName(scored)
+        if length < longest:
+            relation = written(_grown(relation, passes))
 
     longer = found.select(F.explode("within").alias("item"), "a").groupBy("item").agg(F.max("a").alias("longer"))
     kept = found.join(longer, "item", "left").filter(
