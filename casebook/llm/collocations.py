@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +28,8 @@ from casebook.llm.words import mix, window_hashes
 
 #: Occurrences that a task counts at a time.
 COUNTED = 1 << 21
+#: Bytes of text, or a quarter as many occurrences, that a task works on at a time; one text may exceed it.
+SLICE = 1 << 22
 #: The filter of frequent groups has two to this power of bits, 4 MB.
 FILTER_BITS = 25
 #: Pieces of text end at these characters, words also at blanks and tabs.
@@ -56,6 +59,19 @@ def _words(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return places, window_hashes(symbols.astype(np.uint64) + np.uint64(1), starts, ends), starts, ends
 
 
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in runs of bounded size, so memory doesn't grow with the length of texts."""
+    for batch in batches:
+        ends = batch.column(column).offsets.to_numpy() if column == "places" else np.cumsum(
+            [0, *pc.binary_length(batch.column(column)).to_pylist()])
+        most = SLICE // 4 if column == "places" else SLICE
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(ends, ends[first] + most, side="right")) - 1)
+            yield batch.slice(first, last - first)
+            first = last
+
+
 def _found(batch: pa.RecordBatch) -> tuple[list[bytes], list[str], list[tuple[np.ndarray, ...]], list[np.ndarray]]:
     """Lower-cased texts, languages, words and items (a word of one language) of a batch."""
     data = [text.lower() for text in batch.column("text").cast(pa.binary()).to_pylist()]
@@ -68,7 +84,7 @@ def _word_counts(texts: DataFrame) -> DataFrame:
     """``item``, ``lang``, ``word`` and ``a`` of every word, counted in each batch."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, "text"):
             data, langs, found, items = _found(batch)
             sizes = [len(i) for i in items]
             distinct, first, times = np.unique(np.concatenate([*items, np.zeros(0, np.uint64)]), return_index=True, return_counts=True)
@@ -111,7 +127,7 @@ def _words_relation(texts: DataFrame, frequent: Callable[[np.ndarray], np.ndarra
     """The occurrences of frequent words."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, "text"):
             _, _, found, items = _found(batch)
             kept = [frequent(i) for i in items]
             yield _relation_row([f[0][k] for f, k in zip(found, kept)], [i[k] for i, k in zip(items, kept)])
@@ -141,7 +157,7 @@ def _pair_counts(relation: DataFrame) -> DataFrame:
             waiting.clear()
             return pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(times)], ["item", "a"])
 
-        for batch in batches:
+        for batch in _slices(batches, "places"):
             items = _merged(batch)[2]
             waiting.append(items)
             size += len(items)
@@ -158,7 +174,7 @@ def _parts(relation: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) ->
     """``item``, ``first`` and ``rest`` of the frequent phrases that are a word longer."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, "places"):
             _, _, items, first, rest = _merged(batch)
             items, index = np.unique(items, return_index=True)
             kept = frequent(items)
@@ -172,7 +188,7 @@ def _grown(relation: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) ->
     """The occurrences of frequent phrases that are a word longer."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches, "places"):
             rows, places, items, _, _ = _merged(batch)
             kept = frequent(items)
             bounds = np.searchsorted(rows[kept], np.arange(1, batch.num_rows))
