@@ -45,10 +45,10 @@ def int_from_text(c: Column | str) -> Column:
 def timestamp_from_text(c: Column | str) -> Column:
     """Read ``'YYYY-MM-DD HH:MM:SS'`` text as a zone-less timestamp; NULL for anything else.
 
-    The seconds may have a fraction.
+    The seconds may have a fraction of up to six digits.
     """
     text = as_column(c)
-    whole = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?$")
+    whole = text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
     return F.when(whole, text.try_cast("timestamp_ntz"))
 
 

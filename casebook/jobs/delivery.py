@@ -7,9 +7,11 @@ the load, fact-table, stream and report jobs also store tables as they run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.plans import delivery
+from casebook.plans import delivery, delivery_insights
 from casebook.session import run_dir
 from casebook.sources.tables import (
     DELIVERY_SCHEMAS,
@@ -210,3 +212,28 @@ def ingredient_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = read_tables(spark, data_dir, ["pizza_recipes", "pizza_toppings"])
     return delivery.ingredient_totals(_lines(spark, data_dir), _runs(spark, data_dir),
                                       t["pizza_recipes"], t["pizza_toppings"])
+
+
+def runner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_insights.runner_ratings(_lines(spark, data_dir), _runs(spark, data_dir), read_table(spark, data_dir, "ratings"))
+
+
+def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_insights.peak_load(_runs(spark, data_dir))
+
+
+def monthly_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_insights.monthly_profit(_lines(spark, data_dir), _runs(spark, data_dir))
+
+
+def time_forecast(spark: SparkSession, data_dir: str, since: dt.date = dt.date(2020, 10, 1)) -> DataFrame:
+    return delivery_insights.time_forecast(_runs(spark, data_dir), since)
+
+
+def order_status_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
+                        max_files_per_batch: int | None = None) -> DataFrame:
+    """Stream order lines and courier runs into a board of all orders; see :func:`casebook.streaming.jobs.order_status`."""
+    state = state_dir or run_dir(spark, "delivery-order-status")
+    lines, runs = (table_stream(spark, data_dir, table, DELIVERY_SCHEMAS[table], max_files_per_batch)
+                   for table in ("customer_orders", "runner_orders"))
+    return streams.order_status(lines, runs, state)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.plans import flights
+from casebook.plans import flight_operations, flights
 from casebook.session import run_dir
 from casebook.sources.tables import (
     FLIGHT_SCHEMAS,
@@ -120,3 +120,11 @@ def report(spark: SparkSession, data_dir: str, namespace: str = "flights_report"
 
 def route_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.route_delays(_flights(spark, data_dir))
+
+
+def knock_on_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flight_operations.knock_on_delay(_flights(spark, data_dir))
+
+
+def disruption_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flight_operations.disruption_days(_flights(spark, data_dir))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casebook.plans import event_log
 from casebook.plans import investigation as inv
 from casebook.sources.tables import read_table
 
@@ -89,3 +90,18 @@ def case_file(spark: SparkSession, data_dir: str, report: tuple[int, str, str],
               event: tuple[int, int, int, str, str]) -> DataFrame:
     """The whole chained investigation; see :func:`casebook.plans.investigation.case_file`."""
     return inv.case_file(tables(spark, data_dir), report, street_fragment, name_fragment, gym, event)
+
+
+def described_people(spark: SparkSession, data_dir: str, gender: str, height: tuple[int, int], hair_color: str,
+                     make_fragment: str, model_fragment: str) -> DataFrame:
+    t = tables(spark, data_dir)
+    return inv.described_people(t["person"], t["license"], t["income"], gender, height, hair_color, make_fragment, model_fragment)
+
+
+def clue_ranking(spark: SparkSession, data_dir: str, words: Sequence[str]) -> DataFrame:
+    return event_log.clue_ranking(tables(spark, data_dir)["interview"], words)
+
+
+def visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits in the ``events`` log of ``data_dir``."""
+    return event_log.visits(read_table(spark, data_dir, "events"))

@@ -7,9 +7,11 @@ load, merge and report jobs also store tables as they run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from casebook.plans import loyalty
+from casebook.plans import loyalty, loyalty_insights
 from casebook.session import run_dir
 from casebook.sources.tables import (
     LOYALTY_SCHEMAS,
@@ -159,3 +161,28 @@ def report(spark: SparkSession, data_dir: str, namespace: str = "loyalty_report"
 def monthly_points(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return loyalty.monthly_points(t["purchases"], t["members"], t["menu"])
+
+
+def points_balance_at(spark: SparkSession, data_dir: str, day: dt.date = dt.date(2021, 1, 31)) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return loyalty_insights.points_balance_at(t["purchases"], t["members"], t["menu"], day)
+
+
+def member_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return loyalty_insights.member_retention(t["purchases"], t["members"])
+
+
+def product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return loyalty_insights.product_pairs(t["purchases"], t["menu"])
+
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return loyalty_insights.sales_subtotals(t["purchases"], t["menu"])
+
+
+def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _tables(spark, data_dir)
+    return loyalty_insights.rfm_scores(t["purchases"], t["menu"])

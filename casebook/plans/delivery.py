@@ -72,7 +72,8 @@ def _strict(raw: str, cleaned: Column) -> Column:
     return F.when(given & cleaned.isNull(), failure).otherwise(cleaned)
 
 
-def _clean_run_columns(strict: bool = False) -> list[Column]:
+def clean_run_columns(strict: bool = False) -> list[Column]:
+    """The cleaned columns of one raw run record; see :func:`clean_runs`."""
     parsed = {
         "pickup_time": timestamp_from_text(null_tokens("pickup_time")),
         "distance": decimal_from_text(null_tokens("distance")),
@@ -102,7 +103,7 @@ def clean_runs(runner_orders: DataFrame, strict: bool = False) -> DataFrame:
     """
     fields = ["order_id", "runner_id", "pickup_time", "distance", "duration", "cancellation"]
     once = runner_orders.select(*fields).repartition("order_id").distinct()
-    return once.select(_clean_run_columns(strict))
+    return once.select(clean_run_columns(strict))
 
 
 def delivered_lines(lines: DataFrame, runs: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ Each constant is a DuckDB query over the raw tables (``customer_orders``,
 common table expressions so every statement stands alone.
 """
 
-_CLEAN = """
+CLEANED = """
 WITH lines AS (
   SELECT order_id, customer_id, pizza_id,
     CASE WHEN trim(exclusions) IN ('', 'null') THEN NULL ELSE trim(exclusions) END AS exclusions,
@@ -40,45 +40,45 @@ def _rounded(numerator: str, denominator: str, places: int) -> str:
     )
 
 
-CLEAN_LINES = _CLEAN + "SELECT * FROM lines"
+CLEAN_LINES = CLEANED + "SELECT * FROM lines"
 
-CLEAN_RUNS = _CLEAN + "SELECT * FROM runs"
+CLEAN_RUNS = CLEANED + "SELECT * FROM runs"
 
 ITEM_COUNT = "SELECT COUNT(pizza_id) AS pizzas_ordered FROM customer_orders"
 
 ORDER_COUNT = "SELECT COUNT(DISTINCT order_id) AS customer_orders FROM customer_orders"
 
-BY_COURIER = _CLEAN + """
+BY_COURIER = CLEANED + """
 SELECT runner_id, COUNT(*) AS orders_delivered FROM runs WHERE cancellation IS NULL GROUP BY runner_id
 """
 
-BY_ITEM = _CLEAN + "SELECT pizza_id, COUNT(*) AS delivered FROM dl GROUP BY pizza_id"
+BY_ITEM = CLEANED + "SELECT pizza_id, COUNT(*) AS delivered FROM dl GROUP BY pizza_id"
 
-CUSTOMER_MIX = _CLEAN + """
+CUSTOMER_MIX = CLEANED + """
 SELECT l.customer_id, n.pizza_name, COUNT(*) AS pizzas_ordered
 FROM lines l LEFT JOIN pizza_names n ON l.pizza_id = n.pizza_id
 GROUP BY l.customer_id, n.pizza_name
 """
 
-LARGEST_ORDER = _CLEAN + """
+LARGEST_ORDER = CLEANED + """
 SELECT order_id, COUNT(*) AS delivered FROM dl GROUP BY order_id
 ORDER BY delivered DESC, order_id ASC LIMIT 1
 """
 
-CHANGED_ITEMS = _CLEAN + """
+CHANGED_ITEMS = CLEANED + """
 SELECT customer_id,
   COUNT(*) FILTER (WHERE exclusions IS NOT NULL OR extras IS NOT NULL) AS changed,
   COUNT(*) FILTER (WHERE exclusions IS NULL AND extras IS NULL) AS unchanged
 FROM dl GROUP BY customer_id
 """
 
-BOTH_CHANGES = _CLEAN + """
+BOTH_CHANGES = CLEANED + """
 SELECT COUNT(*) FILTER (WHERE exclusions IS NOT NULL AND extras IS NOT NULL)
   AS pizzas_w_exclusions_and_extras
 FROM dl
 """
 
-DURATION_RANGE = _CLEAN + """
+DURATION_RANGE = CLEANED + """
 SELECT MAX(duration_min) AS longest_min, MIN(duration_min) AS shortest_min,
   MAX(duration_min) - MIN(duration_min) AS difference_min
 FROM runs
@@ -109,7 +109,7 @@ SELECT CAST(floor(date_diff('day', DATE '2021-01-01', registration_date) / 7) AS
 FROM runners GROUP BY 1
 """
 
-PICKUP_MINUTES = _CLEAN + f"""
+PICKUP_MINUTES = CLEANED + f"""
 , w AS (
   SELECT r.runner_id, date_diff('second', l.order_time, r.pickup_time) AS s
   FROM lines l JOIN runs r ON l.order_id = r.order_id
@@ -119,7 +119,7 @@ SELECT runner_id, {_rounded("SUM(s)", "60 * COUNT(s)", 2)} AS avg_pickup_time
 FROM w GROUP BY runner_id
 """
 
-PREP_BY_SIZE = _CLEAN + f"""
+PREP_BY_SIZE = CLEANED + f"""
 , o AS (
   SELECT order_id, COUNT(*) AS pizzas, MIN(order_time) AS order_time FROM dl GROUP BY order_id
 ), w AS (
@@ -130,7 +130,7 @@ SELECT pizzas, {_rounded("SUM(s)", "60 * COUNT(s)", 1)} AS average_pickup_time
 FROM w GROUP BY pizzas
 """
 
-CUSTOMER_DISTANCE = _CLEAN + f"""
+CUSTOMER_DISTANCE = CLEANED + f"""
 , x AS (
   SELECT l.customer_id, CAST(r.distance_km * 1000 AS BIGINT) AS metres
   FROM lines l LEFT JOIN runs r ON l.order_id = r.order_id
@@ -154,7 +154,7 @@ FROM pizza_recipes r LEFT JOIN pizza_names n ON r.pizza_id = n.pizza_id
 
 
 def _top_component(column: str) -> str:
-    return _CLEAN + f"""
+    return CLEANED + f"""
 , ids AS (
   SELECT TRY_CAST(trim(piece) AS INTEGER) AS topping_id
   FROM (SELECT unnest(string_split({column}, ',')) AS piece FROM lines WHERE {column} IS NOT NULL)
@@ -171,7 +171,7 @@ TOP_EXTRA = _top_component("extras")
 
 TOP_EXCLUSION = _top_component("exclusions")
 
-COMPONENT_USAGE = _CLEAN + """
+COMPONENT_USAGE = CLEANED + """
 , ids AS (
   SELECT TRY_CAST(trim(piece) AS INTEGER) AS topping_id, 1 AS extra, 0 AS excluded
   FROM (SELECT unnest(string_split(extras, ',')) AS piece FROM lines WHERE extras IS NOT NULL)
@@ -188,7 +188,7 @@ SELECT COALESCE(t.topping_id, c.topping_id) AS topping_id, t.topping_name,
 FROM pizza_toppings t FULL OUTER JOIN c ON t.topping_id = c.topping_id
 """
 
-ORDER_FACT = _CLEAN + """
+ORDER_FACT = CLEANED + """
 SELECT l.order_id, l.customer_id, l.pizza_id, l.exclusions, l.extras, l.order_time, n.pizza_name,
   r.runner_id, r.pickup_time, r.distance_km, r.duration_min, r.cancellation,
   (r.order_id IS NOT NULL AND r.cancellation IS NULL) AS delivered,
@@ -198,7 +198,7 @@ LEFT JOIN runs r ON l.order_id = r.order_id
 LEFT JOIN pizza_names n ON l.pizza_id = n.pizza_id
 """
 
-COURIER_SCORECARD = _CLEAN + """
+COURIER_SCORECARD = CLEANED + """
 , pl AS (SELECT order_id, COUNT(*) AS n FROM lines GROUP BY order_id),
 s AS (
   SELECT r.runner_id, COUNT(*) AS orders,
@@ -250,7 +250,7 @@ FROM customer_orders GROUP BY 1, 2
 
 _IDS = "list_filter(list_transform(string_split({c}, ','), lambda p: TRY_CAST(trim(p) AS INTEGER)), lambda v: v IS NOT NULL)"
 
-ITEM_LABELS = _CLEAN + f"""
+ITEM_LABELS = CLEANED + f"""
 , numbered AS (
   SELECT *, row_number() OVER () AS rid FROM lines
 ), listed AS (
@@ -274,7 +274,7 @@ LEFT JOIN named x ON x.rid = n.rid AND x.kind = 'x'
 LEFT JOIN named e ON e.rid = n.rid AND e.kind = 'e'
 """
 
-INGREDIENT_TOTALS = _CLEAN + f"""
+INGREDIENT_TOTALS = CLEANED + f"""
 , uses AS (
   SELECT unnest(list_concat(
       list_filter(COALESCE({_IDS.format(c="replace(r.toppings, ' ', '')")}, []),

@@ -264,3 +264,18 @@ def case_file(
             told.agg(F.count(F.lit(1))).scalar().alias("witness_interviews"),
         )
     )
+
+
+def described_people(person: DataFrame, license_: DataFrame, income: DataFrame, gender: str, height: tuple[int, int],
+                     hair_color: str, make_fragment: str, model_fragment: str) -> DataFrame:
+    """People whose driving licence fits a description, with their income if it is known.
+
+    ``height`` holds the least and the greatest height, both included.  A
+    missing value fits no description.
+    """
+    fits = license_.filter(
+        (F.col("gender") == gender) & F.col("height").between(*height) & (F.col("hair_color") == hair_color)
+        & contains_ci("car_make", make_fragment) & contains_ci("car_model", model_fragment)
+    ).select(F.col("id").alias("license_id"), "gender", "height", "hair_color", "car_make", "car_model")
+    return person.join(fits, "license_id").join(income.select("ssn", "annual_income"), "ssn", "left").select(
+        F.col("id").alias("person_id"), "name", "gender", "height", "hair_color", "car_make", "car_model", "annual_income")

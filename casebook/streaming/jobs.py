@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casebook.plans.delivery import clean_runs
+from casebook.functions.temporal import seconds_between
+from casebook.plans.delivery import clean_run_columns
 from casebook.plans.loyalty import points
 from casebook.streaming.merge import LatestTable
 
@@ -22,10 +23,31 @@ def points_balance(purchases: DataFrame, menu: DataFrame, state_dir: str) -> Dat
 
 
 def runs_table(runner_orders: DataFrame, state_dir: str) -> DataFrame:
-    """Cleaned runs, one for each order: the record that came last."""
-    record = F.struct(*(c for c in runner_orders.columns if c != "order_id"))
-    latest = runner_orders.groupBy("order_id").agg(F.last(record).alias("record"))
-    return clean_runs(LatestTable(latest, ["order_id"], state_dir).merge().select("order_id", "record.*"))
+    """Cleaned runs, one for each order: the record that came last.  Records are cleaned before they are stored."""
+    cleaned = runner_orders.select(clean_run_columns())
+    record = F.struct(*(c for c in cleaned.columns if c != "order_id"))
+    latest = cleaned.groupBy("order_id").agg(F.last(record).alias("record"))
+    return LatestTable(latest, ["order_id"], state_dir).merge().select("order_id", "record.*")
+
+
+def order_status(customer_orders: DataFrame, runner_orders: DataFrame, state_dir: str) -> DataFrame:
+    """order_id, ordered_at, pizzas, runner_id, status, wait_seconds of every order with lines.
+
+    Both streams update one state per order, whichever comes first and
+    however late; a run that is sent again changes nothing.  ``status`` is
+    cancelled, picked up or waiting.
+    """
+    run = F.struct(*(F.col(c) for c in ("runner_id", "pickup_time", "cancellation")))
+    lines = customer_orders.select("order_id", "order_time", F.lit(1).alias("line"))
+    runs = runner_orders.select(clean_run_columns()).select("order_id", run.alias("run"))
+    orders = lines.unionByName(runs, allowMissingColumns=True).groupBy("order_id").agg(
+        F.min("order_time").alias("ordered_at"), F.count("line").alias("pizzas"), F.max("run").alias("run"))
+    board = LatestTable(orders, ["order_id"], state_dir).merge().filter(F.col("pizzas") > 0)
+    status = F.when(F.col("run.cancellation").isNotNull(), "cancelled").when(
+        F.col("run.pickup_time").isNotNull(), "picked up").otherwise("waiting")
+    return board.withColumn("status", status).select(
+        "order_id", "ordered_at", "pizzas", "run.runner_id", "status",
+        F.when(F.col("status") == "picked up", seconds_between("ordered_at", "run.pickup_time")).alias("wait_seconds"))
 
 
 def hourly_counts(customer_orders: DataFrame, state_dir: str) -> DataFrame:
