@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
-
-def _micros(time):
-    return F.timestamp_diff("MICROSECOND", _EPOCH, time)
+def _micros(time: Column) -> Column:
+    """Microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), time)
 
 
 def suspect_contacts(checkins: DataFrame, person: DataFrame, suspects: Sequence[int], minutes: int = 10) -> DataFrame:
