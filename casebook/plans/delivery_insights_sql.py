@@ -4,7 +4,7 @@ from casebook.plans.delivery_sql import CLEANED
 
 _ORDERS = CLEANED + """, orders AS (
   SELECT order_id, count(*) AS pizzas, min(order_time) AS ordered_at,
-    CAST(sum(coalesce(len(list_filter(string_split(extras, ','), x -> TRY_CAST(trim(x) AS INTEGER) IS NOT NULL)), 0)) AS BIGINT) AS extras
+    CAST(sum(coalesce(len(list_filter(string_split(extras, ','), lambda x: TRY_CAST(trim(x) AS INTEGER) IS NOT NULL)), 0)) AS BIGINT) AS extras
   FROM lines GROUP BY 1
 ), delivered AS (SELECT * FROM runs JOIN orders USING (order_id) WHERE cancellation IS NULL)
 """
@@ -23,10 +23,10 @@ PEAK_LOAD = CLEANED + """, road AS (
   SELECT run, greatest(start, day) AS start, least(stop, day + INTERVAL 1 DAY) AS stop, CAST(day AS DATE) AS day
   FROM (SELECT *, unnest(generate_series(date_trunc('day', start), stop - INTERVAL 1 MICROSECOND, INTERVAL 1 DAY)) AS day FROM road)
 ), loads AS (
-  SELECT a.day, a.start AS at, count(DISTINCT b.run) AS load
+  SELECT a.day, a.start AS moment, count(DISTINCT b.run) AS load
   FROM days a JOIN days b ON a.day = b.day AND b.start <= a.start AND b.stop > a.start GROUP BY a.day, a.start
 )
-SELECT day, (SELECT count(*) FROM days d WHERE d.day = loads.day) AS runs, max(load) AS peak_runs, arg_min(at, (-load, at)) AS peak_at
+SELECT day, (SELECT count(*) FROM days d WHERE d.day = loads.day) AS runs, max(load) AS peak_runs, arg_min(moment, (-load, moment)) AS peak_at
 FROM loads GROUP BY day
 """
 
