@@ -141,8 +141,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of four fifths of them."""
     docs = documents(spark, data_dir)
     kept_back = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
-    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.filter(~kept_back).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs.filter(~kept_back), read_table(spark, data_dir, "labels"))
     scored = docs.select("doc_id", kept_back.alias("held_out"), model.measure(F.col("text")).alias("found"))
     return scored.select(
         "doc_id", "held_out", F.col("found.score").alias("score"),

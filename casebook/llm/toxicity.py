@@ -18,7 +18,9 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from casebook.llm.checkpoints import written
 from casebook.llm.words import word_hashes, word_spans
 
 #: Words with scores of their own that the model holds at most, the surest ones first (1 MB).
@@ -73,7 +75,7 @@ class ToxicityModel:
 
     def passages(self, data: bytes) -> tuple[int, list[tuple[float, int, int]]]:
         """Number of words and the segments of a text."""
-        hashes = word_hashes(data.translate(_PLAIN))
+        hashes = (word_hashes(data.translate(_PLAIN)) >> np.uint64(32)).astype(np.uint32)
         if not len(hashes) or not len(self.words):
             return len(hashes), []
         index = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
@@ -110,40 +112,47 @@ class ToxicityModel:
         return read(text)
 
 
-def _used_words(docs: DataFrame) -> DataFrame:
-    """One row for each labelled text and distinct word in it."""
+def _used_words(texts: DataFrame) -> DataFrame:
+    """``id`` and the distinct words of every text, by the upper halves of their hashes."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(word_hashes(text.translate(_PLAIN))) for text in batch.column("text").cast(pa.binary()).to_pylist()]
-            words = np.concatenate([*found, np.zeros(0, dtype=np.uint64)])
-            toxic = np.repeat(batch.column("toxic").to_numpy(), [len(f) for f in found])
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(toxic)], ["word", "toxic"])
+            found = [np.unique(word_hashes(text.translate(_PLAIN)) >> np.uint64(32))
+                     for text in batch.column("text").cast(pa.binary()).to_pylist()]
+            ends = pa.array(np.cumsum([0, *(len(f) for f in found)]).astype(np.int32))
+            words = np.concatenate([*found, np.zeros(0, np.uint64)]).astype(np.uint32).view(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.ListArray.from_arrays(ends, pa.array(words))], ["id", "words"])
 
-    return docs.mapInArrow(read, "word long, toxic int")
+    return texts.mapInArrow(read, texts.select("id").schema.add("words", T.ArrayType(T.IntegerType())))
 
 
-def train(docs: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """Learn from all rows of ``docs`` labelled 0 or 1; other labels and NULL texts are left out.
+def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+          label_column: str = "toxic") -> ToxicityModel:
+    """Learn from all ``docs`` that ``labels`` marks 0 or 1; other labels, NULL ids and NULL texts are left out.
 
     A word counts once for each document, so one that repeats it a thousand
-    times has no more say than others.  The model holds at most
-    ``VOCABULARY`` words.  Without documents of both labels it finds nothing.
+    times has no more say than others.  Labels meet only the distinct words of
+    a document and later its measures, so texts are never shuffled.  Words are
+    told apart by 32 bits; with ``VOCABULARY`` words in the model, one in
+    65,536 others may pass for one of them.  Without documents of both labels
+    the model finds nothing.
     """
-    labelled = docs.select(F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("toxic")).filter(
-        F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    counts = _used_words(labelled).groupBy("word").agg(
-        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter(
+        F.col("id").isNotNull() & F.col("text").isNotNull())
+    marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).filter(
+        F.col("toxic").isin(0, 1))
+    counts = written(_used_words(texts).join(marks, "id").select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
     if not toxic or not clean:
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
+        return ToxicityModel(np.zeros(0, np.uint32), np.zeros(0), 0.0)
     share = toxic / (toxic + clean)
     one, other = F.col("toxic") + PRIOR * share, F.col("clean") + PRIOR * (1 - share)
     odds = F.log(one / (toxic + PRIOR)) - F.log(other / (clean + PRIOR))
     sure = odds / F.sqrt(1 / one + 1 / other)
     chosen = counts.select("word", "toxic", "clean", odds.alias("odds"), sure.alias("sure")).filter(
         (F.col("sure") >= SURE) & (F.col("odds") >= LEAST)).orderBy(F.desc("sure"), "word").limit(VOCABULARY).toPandas()
-    words = chosen["word"].to_numpy(dtype=np.int64).view(np.uint64)
+    words = chosen["word"].to_numpy(dtype=np.int32).view(np.uint32)
     order = np.argsort(words)
     rest = np.log((toxic - chosen["toxic"].sum() + PRIOR) / (toxic + PRIOR)) - np.log(
         (clean - chosen["clean"].sum() + PRIOR) / (clean + PRIOR))
@@ -161,7 +170,7 @@ def train(docs: DataFrame, text_column: str = "text", label_column: str = "toxic
             rows.append((size, len(found), -1000 if not found else int(np.clip(np.floor(above / STEP), -999, 999))))
         return pd.DataFrame(rows, columns=["n_words", "n_segments", "step"])
 
-    steps = labelled.select("toxic", spread("text").alias("s")).groupBy("toxic", "s.step").agg(
+    steps = texts.select("id", spread("text").alias("s")).join(marks, "id").groupBy("toxic", "s.step").agg(
         F.count(F.lit(1)).alias("docs"), F.sum("s.n_words").alias("n_words"), F.sum("s.n_segments").alias("n_segments")).toPandas()
     calm = steps[steps["toxic"] == 0]
     model.chance = float(np.log((calm["n_segments"].sum() + 1) / (calm["n_words"].sum() + 1)))

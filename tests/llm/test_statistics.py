@@ -105,15 +105,16 @@ def test_toxic_passages_are_located(spark):
         own = words(i, 60).split()
         if i % 3 == 0:
             own[20:24] = chance.choices(insults, k=4)
-        rows.append((" ".join(own), int(i % 3 == 0)))
-    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+        rows.append((i, " ".join(own), int(i % 3 == 0)))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
     text = f"é {words(999, 30)} gnarf, blorx! zwick {words(998, 30)}"
     docs = spark.createDataFrame([(1, text), (2, words(997, 60)), (3, ""), (4, None), (5, "Gnarf blorx")], "id long, text string")
     found = {r.id: r.m for r in docs.select("id", model.measure(F.col("text")).alias("m")).collect()}
     assert {i: m.score >= 0.5 for i, m in found.items()} == {1: True, 2: False, 3: False, 4: False, 5: True}
     assert [text[p.start:p.end] for p in found[1].passages] == ["gnarf, blorx! zwick"] and found[3].passages == []
     for odd in (odd_documents(spark).withColumn("toxic", F.lit(1)), odd_documents(spark).limit(0).withColumn("toxic", F.lit(0))):
-        nothing = toxicity.train(odd)
+        nothing = toxicity.train(odd, odd)
         assert {r.s for r in odd_documents(spark).select(nothing.measure(F.col("text")).score.alias("s")).collect()} == {0.0}
 
 
