@@ -140,7 +140,7 @@ def train(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_co
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).filter(
         F.col("id").isNotNull() & F.col("text").isNotNull())
     marks = labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("toxic")).filter(
-        F.col("toxic").isin(0, 1))
+        F.col("toxic").isin(0, 1)).hint("merge")  # labels grow with the corpus
     counts = written(_used_words(texts).join(marks, "id").select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")))
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
