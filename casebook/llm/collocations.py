@@ -26,10 +26,8 @@ from pyspark.sql import functions as F
 from casebook.llm.checkpoints import written
 from casebook.llm.words import mix, window_hashes
 
-#: Occurrences that a task counts at a time.
-COUNTED = 1 << 21
 #: Bytes of text, or a quarter as many occurrences, that a task works on at a time; one text may exceed it.
-SLICE = 1 << 22
+SLICE = 1 << 21
 #: The filter of frequent groups has two to this power of bits, 4 MB.
 FILTER_BITS = 25
 #: Pieces of text end at these characters, words also at blanks and tabs.
@@ -135,6 +133,11 @@ def _words_relation(texts: DataFrame, frequent: Callable[[np.ndarray], np.ndarra
     return texts.mapInArrow(read, "places array<int>, items array<long>")
 
 
+def _joined(first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """Items of phrases made of two parts."""
+    return mix(first * np.uint64(3) + mix(rest))
+
+
 def _merged(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     """Row, place, item and both parts of every occurrence that another one follows directly."""
     ends = batch.column("places").offsets.to_numpy()
@@ -143,45 +146,26 @@ def _merged(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     rows = np.repeat(np.arange(batch.num_rows), np.diff(ends))
     at = np.flatnonzero((places[1:] == places[:-1] + 1) & (rows[1:] == rows[:-1]))
     first, rest = items[at], items[at + 1]
-    return rows[at], places[at], mix(first * np.uint64(3) + mix(rest)), first, rest
+    return rows[at], places[at], _joined(first, rest), first, rest
 
 
-def _pair_counts(relation: DataFrame) -> DataFrame:
-    """``item`` and ``a`` of every phrase that is a word longer, counted in each task."""
+def _frequent_pairs(relation: DataFrame, least: int) -> DataFrame:
+    """``item``, ``first``, ``rest`` and ``a`` of the frequent phrases that are a word longer."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
-
-        def flush() -> pa.RecordBatch:
-            items, times = np.unique(np.concatenate(waiting), return_counts=True)
-            waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(items.view(np.int64)), pa.array(times)], ["item", "a"])
-
-        for batch in _slices(batches, "places"):
-            items = _merged(batch)[2]
-            waiting.append(items)
-            size += len(items)
-            if size >= COUNTED:
-                yield flush()
-                size = 0
-        if waiting:
-            yield flush()
-
-    return relation.mapInArrow(count, "item long, a long")
-
-
-def _parts(relation: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``item``, ``first`` and ``rest`` of the frequent phrases that are a word longer."""
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches, "places"):
             _, _, items, first, rest = _merged(batch)
-            items, index = np.unique(items, return_index=True)
-            kept = frequent(items)
+            _, index, times = np.unique(items, return_index=True, return_counts=True)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v.view(np.int64)) for v in (items[kept], first[index][kept], rest[index][kept])], ["item", "first", "rest"])
+                [pa.array(first[index].view(np.int64)), pa.array(rest[index].view(np.int64)), pa.array(times)], ["first", "rest", "a"])
 
-    return relation.mapInArrow(read, "item long, first long, rest long").distinct()
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, rest = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "rest"))
+            yield pa.RecordBatch.from_arrays([pa.array(_joined(first, rest).view(np.int64)), *batch.columns], ["item", *batch.schema.names])
+
+    counted = relation.mapInArrow(count, "first long, rest long, a long").groupBy("first", "rest").agg(F.sum("a").alias("a"))
+    return counted.filter(F.col("a") >= least).mapInArrow(name, "item long, first long, rest long, a long")
 
 
 def _grown(relation: DataFrame, frequent: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
@@ -235,21 +219,20 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, absorbed_pe
 
     found = None
     for length in range(2, longest + 1):
-        frequent = written(_pair_counts(relation).groupBy("item").agg(F.sum("a").alias("a")).filter(F.col("a") >= least))
-        passes = _filter(frequent)
+        frequent = written(_frequent_pairs(relation, least))
         head = known.select(F.col("item").alias("first"), "lang", "words", "heads", F.col("within").alias("within_first"))
         tail = known.select(F.col("item").alias("rest"), F.element_at("words", -1).alias("last"), "tails",
                             F.col("within").alias("within_rest"))
         # within: the shorter phrases inside, which are candidates of their own from two words on
         inside = F.array_distinct(F.concat("within_first", "within_rest", F.array("first", "rest"))) if length > 2 else F.col("within_first")
-        known = written(frequent.join(_parts(relation, passes), "item").join(head, "first").join(tail, "rest").select(
+        known = written(frequent.join(head, "first").join(tail, "rest").select(
             "item", "lang", "a", F.concat("words", F.array("last")).alias("words"),
             F.concat("heads", F.array("a")).alias("heads"), F.concat("tails", F.array("a")).alias("tails"), inside.alias("within")))
         scored = known.select("item", "lang", F.concat_ws(" ", "words").alias("phrase"), "a", "within",
                               _weakest_cut(length).alias("cut"))
         found = scored if found is None else found.unionByName(scored)
         if length < longest:
-            relation = written(_grown(relation, passes))
+            relation = written(_grown(relation, _filter(frequent)))
 
     longer = found.select(F.explode("within").alias("item"), "a").groupBy("item").agg(F.max("a").alias("longer"))
     kept = found.join(longer, "item", "left").filter(
@@ -257,8 +240,15 @@ def mine_phrases(docs: DataFrame, longest: int = 4, least: int = 30, absorbed_pe
     return kept.join(totals, "lang").select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
-def best_phrases(phrases: DataFrame, most: int = 2000) -> DataFrame:
-    """The first ``most`` phrases of each language with their ``rank``, by score, then frequency, then text."""
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = phrases.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= most)
+def best_phrases(phrases: DataFrame, most: int = 2000, parts: int = 64) -> DataFrame:
+    """The first ``most`` phrases of each language with their ``rank``, by score, then frequency, then text.
+
+    A language is ranked in ``parts`` first, of which only the first ``most``
+    can be among its best, so no task sorts all phrases of a language.
+    """
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    part = F.pmod(F.xxhash64("phrase"), F.lit(parts))
+    first = phrases.withColumn("part", part).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("lang", "part").orderBy(*order))).filter(F.col("rank") <= most)
+    ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).filter(F.col("rank") <= most)
     return ranked.select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")
