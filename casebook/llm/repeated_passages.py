@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casebook.llm.batches import text_slices
 from casebook.llm.checkpoints import stored
 from casebook.llm.near_duplicates import similar_classes, similar_pairs
 from casebook.llm.words import mix, window_hashes, word_hashes, word_spans
@@ -103,7 +104,7 @@ def _band_entries(texts: DataFrame, bands: int, rows: int) -> DataFrame:
     """``key``, ``doc`` and the paragraph's ``number`` for every band of every paragraph."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             found = [Paragraphs(text, bands, rows) for text in batch.column(1).cast(pa.binary()).to_pylist()]
             keys = np.concatenate([*(f.bands for f in found), np.zeros((0, bands), dtype=np.uint64)])
             numbers = np.concatenate([*(f.numbers for f in found), np.zeros(0, dtype=np.int64)]).astype(np.int32)
@@ -121,7 +122,7 @@ def _paragraphs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
               "shingles array<long>")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             counts, columns, shingles = [], [], []
             for text, wanted in zip(batch.column(2).cast(pa.binary()).to_pylist(), batch.column(3).to_pylist()):
                 found = Paragraphs(text, bands, rows).only(wanted)
@@ -175,7 +176,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in text_slices(batches, "text"):
             ids, numbers, afters, hashes, places = [], [], [], [], []
             for text_id, text, edges in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary()).to_pylist(),
                                             batch.column(2).to_pylist()):

@@ -6,9 +6,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from casebook.llm import near_duplicates, repeated_passages
+from casebook.llm.batches import text_slices
 from casebook.llm.components import connected_components
 from casebook.llm.words import word_hashes
 from tests.llm.samples import odd_documents, words
@@ -139,3 +141,10 @@ def test_removal_keeps_odd_rows_and_columns(spark):
     kept = repeated_passages.remove_repeated_passages(docs)
     assert kept.columns == docs.columns and kept.count() == docs.count()
     assert repeated_passages.remove_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_batches_are_cut_by_the_size_of_their_texts():
+    texts = ["ab", None, "", "abcdefgh", "é", "a", "b"]
+    batch = pa.RecordBatch.from_pydict({"n": list(range(7)), "text": pa.array(texts, pa.string())})
+    cut = list(text_slices(iter([batch, batch.slice(0, 0)]), "text", most=3))
+    assert [part.column("n").to_pylist() for part in cut] == [[0, 1, 2], [3], [4, 5], [6]]
