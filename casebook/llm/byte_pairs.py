@@ -9,7 +9,9 @@ merged.  Decoding joins ids with the vocabulary and concatenates in order.
 from __future__ import annotations
 
 import base64
+import threading
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 import duckdb
@@ -31,6 +33,9 @@ CONVERTED_ROWS = 1000
 #: Characters of text split into pieces at a time.
 SPLIT_CHARS = 1 << 21
 
+#: Seconds without a task after which a worker process gives up the vocabulary and its pieces.
+IDLE_SECONDS = 5.0
+
 #: Longer pieces, such as rows of dashes or text without spaces, contract many pairs in each round.
 LONG_PIECE = 100
 
@@ -211,6 +216,27 @@ def byte_pairs(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+_waiting: list[threading.Timer] = []
+
+
+@contextmanager
+def task_codec(path: str) -> Iterator[BytePairs]:
+    """The vocabulary of ``path`` during one task.
+
+    The worker process keeps it for its next task.  If none comes soon, the
+    memory is free for the other steps of a job.
+    """
+    while _waiting:
+        _waiting.pop().cancel()
+    try:
+        yield byte_pairs(path)
+    finally:
+        timer = threading.Timer(IDLE_SECONDS, byte_pairs.cache_clear)
+        timer.daemon = True
+        timer.start()
+        _waiting.append(timer)
+
+
 def _with_columns(frame: DataFrame, ranks_path: str, source: str, columns: dict[str, T.DataType], convert) -> DataFrame:
     """``frame`` with columns computed from ``source`` by ``convert(codec, values)``, in Arrow batches."""
     schema = T.StructType([
@@ -220,12 +246,12 @@ def _with_columns(frame: DataFrame, ranks_path: str, source: str, columns: dict[
     place = frame.columns.index(source)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = byte_pairs(ranks_path)
-        for batch in batches:
-            for first in range(0, batch.num_rows, CONVERTED_ROWS):
-                part = batch.slice(first, CONVERTED_ROWS)
-                made = convert(codec, part.column(place).to_pylist())
-                yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *made], [*kept, *columns])
+        with task_codec(ranks_path) as codec:
+            for batch in batches:
+                for first in range(0, batch.num_rows, CONVERTED_ROWS):
+                    part = batch.slice(first, CONVERTED_ROWS)
+                    made = convert(codec, part.column(place).to_pylist())
+                    yield pa.RecordBatch.from_arrays([*(part.column(name) for name in kept), *made], [*kept, *columns])
 
     return frame.mapInArrow(run, schema)
 

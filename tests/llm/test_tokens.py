@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import time
 import uuid
 import zlib
 
@@ -86,3 +87,15 @@ def test_elias_fano_selects_every_value(count, bound):
     assert [coded.select(i) for i in range(count)] == values.tolist()
     with pytest.raises(IndexError):
         coded.select(count)
+
+
+def test_an_idle_worker_gives_up_its_vocabulary(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "IDLE_SECONDS", 0.2)
+    path = default_path(RANKS)
+    with byte_pairs.task_codec(path) as first:
+        pass
+    with byte_pairs.task_codec(path) as second:
+        time.sleep(0.5)
+        assert second is first and byte_pairs.byte_pairs.cache_info().currsize == 1
+    time.sleep(0.5)
+    assert byte_pairs.byte_pairs.cache_info().currsize == 0
