@@ -6,9 +6,11 @@ from casebook.sources.tables import (
     FLIGHT_SCHEMAS,
     LOYALTY_SCHEMAS,
     conform,
+    drop_replaced_copies,
     read_table,
     read_tables,
     register_views,
+    replaced_copies,
     save_table,
     store_answers,
     store_tables,
@@ -20,10 +22,12 @@ __all__ = [
     "FLIGHT_SCHEMAS",
     "LOYALTY_SCHEMAS",
     "conform",
+    "drop_replaced_copies",
     "read_csv_with_na",
     "read_table",
     "read_tables",
     "register_views",
+    "replaced_copies",
     "save_table",
     "store_answers",
     "store_tables",

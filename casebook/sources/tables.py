@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Mapping
 
@@ -9,6 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from casebook.sources.files import remove_folder, subfolders
+
+#: Folder of one copy of a stored table.
+COPY_NAME = re.compile(r"(.+)-[0-9a-f]{32}")
+
 # Declared column types of the raw tables of each study.
 LOYALTY_SCHEMAS = {
     "purchases": "customer_id string, order_date date, product_id int",
@@ -88,24 +94,69 @@ def conform(df: DataFrame, ddl: str, table: str) -> DataFrame:
     return df.select([checked_cast(f.name, df.schema[f.name].dataType, f.dataType, table) for f in schema.fields])
 
 
+def _table_folder(spark: SparkSession, namespace: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/{namespace}.db"
+
+
+def _details(spark: SparkSession, qualified: str) -> dict[str, str]:
+    """Provider, location and the like of a catalog table; nothing if there is no such table."""
+    if not spark.catalog.tableExists(qualified):
+        return {}
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()}
+
+
+#: Folders that this process stored each table in, oldest first.
+_stored: dict[str, list[str]] = {}
+
+
 def save_table(spark: SparkSession, df: DataFrame, namespace: str, name: str) -> str:
     """Store ``df`` as catalog table ``namespace.name``, replacing an earlier one.
 
     The rows go to a new folder inside the session's warehouse, and only when
     they are complete does the table point there; a failed run leaves the
-    earlier table as it was.  Earlier folders are not removed.  Returns the
-    qualified name.
+    earlier table as it was.  A table of the same columns changes over in one
+    step.  Readers of the earlier copy can finish: it stays until
+    :func:`drop_replaced_copies`.  Returns the qualified name.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    location = f"{warehouse}/{namespace}.db/{name}-{uuid.uuid4().hex}"
+    location = f"{_table_folder(spark, namespace)}/{name}-{uuid.uuid4().hex}"
     qualified = f"`{namespace}`.`{name}`"
     df.write.parquet(location)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-    spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
+    details = _details(spark, qualified)
+    if details.get("Provider") == "parquet" and spark.table(qualified).schema == spark.read.parquet(location).schema:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION :location", {"location": location})
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(f"{namespace}.{name}", path=location, source="parquet")
+    _stored.setdefault(qualified, []).append(location)
     return qualified
 
 
+def replaced_copies(spark: SparkSession, namespace: str) -> list[str]:
+    """Folders of ``namespace`` that hold earlier copies of its tables, or copies that were never completed.
+
+    Copies of other runs are for their owner to delete, once no job reads or
+    writes them any more.
+    """
+    folder = _table_folder(spark, namespace)
+    copies = [(match[1], match[0]) for match in map(COPY_NAME.fullmatch, subfolders(spark, folder)) if match]
+    current = {name: _details(spark, f"`{namespace}`.`{name}`").get("Location", "") for name in {n for n, _ in copies}}
+    return [f"{folder}/{copy}" for name, copy in copies if not current[name].endswith(f"/{copy}")]
+
+
+def drop_replaced_copies(spark: SparkSession) -> list[str]:
+    """Remove the copies that this process stored and has replaced since; returns their folders.
+
+    Call it when no DataFrame on an earlier copy is in use any more.
+    """
+    dropped = []
+    for folders in _stored.values():
+        while len(folders) > 1:
+            remove_folder(spark, folders[0])
+            dropped.append(folders.pop(0))
+    return dropped
+
+
 def store_tables(
     spark: SparkSession,
     frames: Mapping[str, DataFrame],

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from casebook.jobs import delivery, flights, loyalty
-from casebook.sources.tables import store_tables
+from casebook.sources.tables import drop_replaced_copies, replaced_copies, save_table, store_tables
 from tests.conftest import data_dir
 from tests.samples import loyalty_tables
 
@@ -69,3 +70,24 @@ def test_load_succeeds_over_folders_left_by_an_earlier_session(spark):
     counts = dict(map(tuple, loyalty.load_tables(spark, data_dir("sf0.001"), "load_test_left").collect()))
     assert counts["purchases"] == spark.read.parquet(f"{data_dir('sf0.001')}/purchases.parquet").count()
     assert os.path.exists(os.path.join(leftover, "part-0.txt"))
+
+
+def test_replaced_copies_are_found_and_dropped(spark):
+    namespace = f"copies_{uuid.uuid4().hex[:8]}"
+    for rows in range(3):
+        save_table(spark, spark.range(rows), namespace, "numbers")
+    other = spark.range(2).selectExpr("id", "id * 2 AS twice")
+    save_table(spark, other, namespace, "numbers")  # other columns
+    assert spark.table(f"{namespace}.numbers").columns == ["id", "twice"]
+    copies = replaced_copies(spark, namespace)
+    assert len(copies) == 3
+    assert set(copies) <= set(drop_replaced_copies(spark))
+    assert replaced_copies(spark, namespace) == [] and spark.table(f"{namespace}.numbers").count() == 2
+
+
+def test_a_failed_store_leaves_the_earlier_table(spark):
+    namespace = f"copies_{uuid.uuid4().hex[:8]}"
+    save_table(spark, spark.range(3), namespace, "numbers")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        save_table(spark, spark.range(3).selectExpr("raise_error('made to fail') AS id"), namespace, "numbers")
+    assert spark.table(f"{namespace}.numbers").count() == 3

@@ -14,6 +14,7 @@ from casebook.jobs import flights as flight_jobs
 from casebook.jobs import loyalty as loyalty_jobs
 from casebook.plans import delivery, flights, loyalty
 from casebook.sources.tables import read_table
+from casebook.streaming import merge
 from casebook.streaming.merge import LatestTable, table_stream
 from tests.conftest import data_dir
 
@@ -147,3 +148,25 @@ def test_long_running_stream_picks_up_new_files(spark, folder):
 def test_a_stream_without_rows_gives_an_empty_table(spark, folder):
     _add(spark, folder, [])
     assert _counts(spark, folder, tempfile.mkdtemp(prefix="stream-state-")).merge().count() == 0
+
+
+def test_readers_open_only_the_newest_group_of_batches(spark, folder, monkeypatch):
+    monkeypatch.setattr(merge, "GROUP", 2)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    for value in range(7):
+        _add(spark, folder, [("a", 1), (f"k{value}", value)])
+    crashing = _counts(spark, folder, state)
+    write = crashing._write
+
+    def write_and_crash(batch, batch_id):
+        write(batch, batch_id)
+        if batch_id == 4:  # the first of a group
+            raise RuntimeError("simulated crash after the batch was written")
+
+    crashing._write = write_and_crash
+    with pytest.raises(Exception, match="simulated"):
+        crashing.merge()
+    assert sorted(os.listdir(os.path.join(state, "updates"))) == ["from=2", "from=4"]
+    merged = _counts(spark, folder, state).merge()
+    assert dict(map(tuple, merged.collect())) == {"a": 7} | {f"k{value}": value for value in range(7)}
+    assert all("from=6" in name for name in merged.inputFiles())
