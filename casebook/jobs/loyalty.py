@@ -98,6 +98,12 @@ def ranked_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.ranked_ledger(t["purchases"], t["members"], t["menu"])
 
 
+def visit_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member ledger with each member's visits numbered 1, 2, 3, ... from joining on."""
+    t = _tables(spark, data_dir)
+    return loyalty.ranked_ledger(t["purchases"], t["members"], t["menu"], dense_by_date=True)
+
+
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     t = _tables(spark, data_dir)
     return loyalty.customer_summary(t["purchases"], t["members"], t["menu"])

@@ -86,15 +86,19 @@ def null_profile(flights: DataFrame) -> DataFrame:
     return count_nulls(flights, FLIGHT_COLUMNS)
 
 
-def enriched(flights: DataFrame, airports: DataFrame, planes: DataFrame) -> DataFrame:
-    """Every flight with its destination airport's and aircraft's details."""
-    return star_join(
-        flights.select(*FLIGHT_COLUMNS),
-        [
-            (airports, "dest", "faa", AIRPORT_FIELDS),
-            (planes, "tailnum", "tailnum", PLANE_FIELDS),
-        ],
-    )
+def enriched(flights: DataFrame, airports: DataFrame, planes: DataFrame,
+             airlines: DataFrame | None = None) -> DataFrame:
+    """Every flight with its destination airport's and aircraft's details.
+
+    ``airlines`` (carrier, name; one row for each carrier) adds ``airline_name``.
+    """
+    lookups = [
+        (airports, "dest", "faa", AIRPORT_FIELDS),
+        (planes, "tailnum", "tailnum", PLANE_FIELDS),
+    ]
+    if airlines is not None:
+        lookups.append((airlines, "carrier", "carrier", {"name": "airline_name"}))
+    return star_join(flights.select(*FLIGHT_COLUMNS), lookups)
 
 
 def enriched_sample(flights: DataFrame, airports: DataFrame, planes: DataFrame,

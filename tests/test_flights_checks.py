@@ -145,3 +145,13 @@ def test_distinct_planes_within_error(spark):
         F.count_distinct("tailnum").alias("n")).collect()}
     for carrier, n in exact.items():
         assert abs(got[carrier] - n) <= 0.05 * n
+
+
+def test_enriched_flights_can_name_their_airline(spark):
+    f, airports, planes = (read_table(spark, data_dir("odd"), name) for name in ("flights", "airports", "planes"))
+    code = f.agg({"carrier": "min"}).first()[0]
+    airlines = spark.createDataFrame([(code, "Made-up Air")], "carrier string, name string")
+    plain, named = flights.enriched(f, airports, planes), flights.enriched(f, airports, planes, airlines)
+    assert named.columns == [*plain.columns, "airline_name"] and named.count() == plain.count()
+    assert {(r.carrier == code, r.airline_name) for r in named.select("carrier", "airline_name").distinct().collect()} == {
+        (True, "Made-up Air"), (False, None)}
