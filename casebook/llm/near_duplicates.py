@@ -22,7 +22,11 @@ set is read, and exact intersections decide about the rest:
   hashes; two sets share no more than the smaller count of each class.
 
 Large groups of copies never expand to all their pairs: equal sets are one
-class, and classes already connected need no further comparison.
+class, and classes already connected need no further comparison.  The documents
+under a key first meet one representative, the one that shares the most keys with
+others.  An edit replaces shared keys by new ones, so this is the text nearest to
+what its copies were made from, and it connects even copies that have little in
+common with each other.
 """
 
 from __future__ import annotations
@@ -32,7 +36,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,7 +52,7 @@ FREQUENT_FROM = 10
 PAIRED_SIZE = 100
 #: Rounds that compare each document with one representative per key, before all that is left.
 STAR_ROUNDS = 1
-#: Keys fall into so many classes with representatives of their own, so a document meets several.
+#: Keys fall into so many classes that choose differently among equally good representatives, so a document meets several.
 STARS = 8
 #: Shingles that a task counts at a time.
 COUNTED = 1 << 21
@@ -217,8 +221,9 @@ def similar_classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
     """``node`` and ``component`` of all classes linked with another.
 
     ``postings`` has ``key``, ``set_id``, ``size`` and ``reach``, see
-    :func:`index_keys`; ``verify`` returns the similar ones of the distinct
-    pairs ``a`` and ``b`` that it is given.
+    :func:`index_keys`, and ``shared``, how much a class has in common with
+    others; ``verify`` returns the similar ones of the distinct pairs ``a``
+    and ``b`` that it is given.
     """
     spark = postings.sparkSession
     components = spark.createDataFrame([], "node long, component long")
@@ -232,9 +237,11 @@ def similar_classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
 
     for step in range(STAR_ROUNDS + 1):
         labelled = postings.join(components, F.col("set_id") == F.col("node"), "left").select(
-            "key", "set_id", "size", "reach", F.coalesce("component", "set_id").alias("component"))
+            "key", "set_id", "size", "reach", "shared", F.coalesce("component", "set_id").alias("component"))
         groups = labelled.groupBy("key").agg(
-            F.min(F.struct(F.xxhash64("set_id", F.pmod("key", F.lit(STARS)), F.lit(step)).alias("order"), "set_id", "size", "reach", "component")).alias("head"),
+            F.min(F.struct(
+                (-F.col("shared")).alias("first"), F.xxhash64("set_id", F.pmod("key", F.lit(STARS)), F.lit(step)).alias("order"),
+                "set_id", "size", "reach", "component")).alias("head"),
             F.min("component").alias("least"), F.max("component").alias("most"),
         ).filter(F.col("least") != F.col("most")).drop("least", "most")
         if step < STAR_ROUNDS:
@@ -275,7 +282,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         F.first("n_shingles").alias("size"), F.first(F.arrays_zip("keys", "reach")).alias("keys"))
     entries = classes.select("set_id", "size", F.inline("keys").alias("key", "reach"))
     shared = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("key")
-    postings = stored(entries.join(shared, "key"))
+    postings = stored(entries.join(shared, "key").withColumn("shared", F.count(F.lit(1)).over(Window.partitionBy("set_id"))))
     # One row of each class that has a candidate stands for its text.
     standing = stored(sets.join(postings.select("set_id").distinct(), "set_id", "left_semi").groupBy("set_id").agg(
         F.min("row").alias("row"), F.first("sketch").alias("sketch")))

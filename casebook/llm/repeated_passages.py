@@ -149,11 +149,12 @@ def _paragraphs(texts: DataFrame, bands: int, rows: int) -> DataFrame:
 
 
 def _postings(contents: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``set_id``, ``size`` and ``reach`` such that any two paragraphs similar enough share a key.
+    """``key``, ``set_id``, ``size``, ``reach`` and ``shared`` such that any two paragraphs similar enough share a key.
 
     Shingles are ordered from rare to frequent, and only as many of the first
     ones are keys as two similar paragraphs cannot both do without.  A common
-    phrase therefore brings no unrelated paragraphs together.
+    phrase therefore brings no unrelated paragraphs together.  ``shared``
+    counts the shingles that a paragraph has in common with others.
     """
     single = contents.select("id", F.size("shingles").alias("size"), F.explode("shingles").alias("key"))
     shared = single.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
@@ -161,11 +162,11 @@ def _postings(contents: DataFrame, percent: int) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common"))
     # Shingles of no other paragraph come first and need no key.
     prefix = F.col("size") - F.ceil(F.col("size") * percent / 100) + 1
-    entries = ordered.select("id", "size", prefix.alias("prefix"), (F.col("size") - F.size("common")).alias("own"),
-                             F.posexplode("common").alias("place", "entry"))
+    entries = ordered.select("id", "size", prefix.alias("prefix"), F.size("common").alias("shared"),
+                             (F.col("size") - F.size("common")).alias("own"), F.posexplode("common").alias("place", "entry"))
     return entries.filter(F.col("own") + F.col("place") < F.col("prefix")).select(
         F.col("entry.key").alias("key"), F.col("id").alias("set_id"), "size",
-        (F.col("size") - F.col("own") - F.col("place")).alias("reach"))
+        (F.col("size") - F.col("own") - F.col("place")).alias("reach"), "shared")
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:

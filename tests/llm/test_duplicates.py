@@ -53,6 +53,27 @@ def test_groups_equal_brute_force(spark):
     assert found == brute_force(rows)
 
 
+def test_edited_copies_of_one_text_meet_it_and_not_each_other(spark, monkeypatch):
+    text = words(31, 150).split()
+    rows = [(0, " ".join(text))]
+    for doc in range(1, 121):  # each similar to the text, but most are not similar to each other
+        copy = list(text)
+        for place in (doc % 10, 40 + doc % 7, 90 + doc % 11):
+            copy[place] = f"edit{doc}"
+        rows.append((doc, " ".join(copy)))
+    met = []
+    may_link = near_duplicates._may_link
+
+    def counted(pairs, sketches, percent):
+        met.append(pairs.count())
+        return may_link(pairs, sketches, percent)
+
+    monkeypatch.setattr(near_duplicates, "_may_link", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {0}
+    assert sum(met) <= 2 * len(rows)
+
+
 def test_odd_rows_keep_their_place(spark):
     docs = odd_documents(spark)
     found = near_duplicates.near_duplicates(docs).collect()
