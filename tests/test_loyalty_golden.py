@@ -102,6 +102,12 @@ def test_ranked_ledger(t):
         "ivo": [None, 1, 2, 2, 4], "mara": [None, None, 1], "olu": [None, None], "tess": [None]}
 
 
+def test_counts_can_stand_for_purchases(t):
+    counts = loyalty.purchase_counts(t["purchases"])
+    from_rows, from_counts = (loyalty.ranked_ledger(p, t["members"], t["menu"]).collect() for p in (t["purchases"], counts))
+    assert from_counts == from_rows
+
+
 def test_customer_summary_agrees_with_parts(t):
     rows = {r.customer_id: r for r in loyalty.customer_summary(
         t["purchases"], t["members"], t["menu"]).collect()}
