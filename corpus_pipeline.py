@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casebook.llm import byte_pairs, language, mixing, near_duplicates, repeated_passages
+from casebook.llm.checkpoints import written
 from casebook.llm.pieces import default_path
 from casebook.session import run_dir
 from casebook.sources.tables import read_table
@@ -56,8 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, ready for training."""
-    return byte_pairs.encode(docs.select("doc_id", "lang", "source", "text"), default_path("byte_bpe_50k.tiktoken")).select(
-        "doc_id", "lang", "source", "n_tokens", "token_ids")
+    encoded = byte_pairs.encode(docs.select("doc_id", "lang", "source", "text"), default_path("byte_bpe_50k.tiktoken"))
+    return written(encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids"))
 
 
 STAGES = [

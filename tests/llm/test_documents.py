@@ -5,12 +5,14 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-import corpus_pipeline
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from casebook.llm import chat, fingerprints, language, mixing, quality, queries
+from casebook.llm.checkpoints import stored, written
 from casebook.llm.neighbours import with_next
 from casebook.sources.tables import read_table
 from tests.conftest import data_dir
@@ -181,3 +183,17 @@ def test_pipeline_stages_take_odd_and_empty_tables(spark):
 def test_pipeline_runs_to_tokens(spark):
     tokens = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert tokens.count() > 100 and tokens.filter("n_tokens = 0").count() == 0
+
+
+def test_stored_steps_pass_long_texts_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    option = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(option)
+    texts = spark.range(0, 8000, 1, 1).select(F.repeat(F.lit("ab "), 1000).alias("text"))
+    for keep in (stored, written):
+        found = [row.size for row in keep(texts.mapInArrow(sizes, "size long")).collect()]
+        assert sum(found) > 24_000_000 and max(found) < 10_000_000
+    assert spark.conf.get(option) == before
