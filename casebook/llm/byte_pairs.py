@@ -40,34 +40,36 @@ IDLE_SECONDS = 5.0
 LONG_PIECE = 100
 
 CONTRACT = """
-WITH RECURSIVE state(piece, pos, token, merged, best) AS (
-    -- best: rank and position of the pair to contract next, NULL when none is left
-    SELECT *, min(merged * 1000 + pos) OVER (PARTITION BY piece)
-    FROM (
-        SELECT piece, pos, token, merged::BIGINT AS merged
-        FROM (SELECT *, lead(token) OVER (PARTITION BY piece ORDER BY pos) AS following FROM symbols)
-        LEFT JOIN merges ON first = token AND second = following
-    )
+WITH RECURSIVE state(piece, pos, token, merged, done) AS (
+    -- merged: the token that this one and its right neighbour make, NULL if none
+    SELECT piece, pos, token, merges.merged, false
+    FROM (SELECT *, lead(token) OVER (PARTITION BY piece ORDER BY pos) AS following FROM symbols)
+    LEFT JOIN merges ON first = token AND second = following
     UNION ALL
-    SELECT *, min(merged * 1000 + pos) OVER (PARTITION BY piece)
+    SELECT piece, pos, token, merges.merged, done
     FROM (
-        SELECT piece, pos, token, merges.merged::BIGINT AS merged
+        SELECT
+            piece, pos, best IS NULL AS done,
+            CASE WHEN pair = best THEN merged ELSE token END AS token,
+            CASE WHEN pair = best THEN second_next WHEN next_pair = best THEN next_merged ELSE next END AS following
         FROM (
-            SELECT piece, pos, token, lead(token) OVER (PARTITION BY piece ORDER BY pos) AS following
-            FROM (
-                SELECT
-                    piece, pos,
-                    CASE WHEN merged * 1000 + pos = best THEN merged::INTEGER ELSE token END AS token,
-                    lag(merged * 1000 + pos) OVER (PARTITION BY piece ORDER BY pos) = best AS gone
-                FROM state
-                WHERE best IS NOT NULL
-            )
-            WHERE gone IS DISTINCT FROM true
+            -- best: the pair to contract now; everything is read in one pass over the sorted rows
+            SELECT
+                *,
+                min(pair) OVER (positions ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS best,
+                lag(pair) OVER positions AS last_pair,
+                lead(pair) OVER positions AS next_pair,
+                lead(merged) OVER positions AS next_merged,
+                lead(token) OVER positions AS next,
+                lead(token, 2) OVER positions AS second_next
+            FROM (SELECT piece, pos, token, merged, merged::BIGINT * 1000 + pos AS pair FROM state WHERE NOT done)
+            WINDOW positions AS (PARTITION BY piece ORDER BY pos)
         )
-        LEFT JOIN merges ON first = token AND second = following
+        WHERE best IS NULL OR last_pair IS DISTINCT FROM best
     )
+    LEFT JOIN merges ON first = token AND second = following
 )
-SELECT piece, token FROM state WHERE best IS NULL ORDER BY piece, pos
+SELECT piece, token FROM state WHERE done ORDER BY piece, pos
 """
 
 # The same result for long pieces: every pair of least rank that overlaps no earlier one is
@@ -107,11 +109,7 @@ WITH RECURSIVE state(piece, pos, token) USING KEY (piece, pos) AS (
 SELECT piece, token FROM state WHERE token >= 0 ORDER BY piece, pos
 """
 
-DECODE = """
-SELECT string_agg(letters, '' ORDER BY pos) AS text
-FROM tokens JOIN vocabulary USING (token)
-GROUP BY doc ORDER BY doc
-"""
+DECODE = "SELECT letters FROM tokens LEFT JOIN vocabulary USING (token) ORDER BY pos"
 
 
 class BytePairs:
@@ -131,7 +129,7 @@ class BytePairs:
             columns=["first", "second", "merged"], dtype=np.int32)
         vocabulary = pd.DataFrame({
             "token": np.array(list(ranks.values()), dtype=np.int32),
-            "letters": [token.decode("latin-1") for token in ranks]})  # one character for each byte
+            "letters": list(ranks)})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self.database.register("loaded", table)
             self.database.execute(f"CREATE TABLE {name} AS SELECT * FROM loaded")
@@ -182,7 +180,7 @@ class BytePairs:
                             group, used = [], 0
                 if group:
                     self._learn(group, query)
-            result += [b"".join([self.known[piece] for piece in pieces]) for pieces in split]
+            result += [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
             split.clear()
             size = 0
         return result
@@ -196,16 +194,16 @@ class BytePairs:
             if size < DECODED_TOKENS and last < len(encoded):
                 continue
             part = encoded[first:last]
-            counts = np.array([len(p) // 4 for p in part])
-            owner = np.repeat(np.arange(len(part), dtype=np.int32), counts)
-            places = (np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]).astype(np.int32)
-            tokens = pd.DataFrame({
-                "doc": owner, "pos": places, "token": np.frombuffer(b"".join(part), dtype="<u4").astype(np.int32)})
-            self.database.register("tokens", tokens)
-            texts = self.database.execute(DECODE).fetchall()
+            ids = np.frombuffer(b"".join(part), dtype="<u4").astype(np.int32)
+            self.database.register("tokens", pd.DataFrame({"pos": np.arange(len(ids), dtype=np.int32), "token": ids}))
+            letters = self.database.sql(DECODE).to_arrow_table().column(0).combine_chunks()
             self.database.unregister("tokens")
-            for index, (text,) in zip(np.flatnonzero(counts).tolist(), texts):
-                result[first + index] = text.encode("latin-1")
+            if len(ids):
+                # The tokens lie one after the other, so each text is a slice of their bytes.
+                _, offsets, data = letters.buffers()
+                places = letters.offset + np.cumsum([0, *(len(p) // 4 for p in part)])
+                ends = np.frombuffer(offsets, dtype=np.int32)[places].tolist()
+                result[first:last] = [data[a:b].to_pybytes() for a, b in zip(ends, ends[1:])]
             first, size = last, 0
         return result
 

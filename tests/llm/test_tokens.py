@@ -49,6 +49,19 @@ def test_byte_pairs_equal_the_library_and_decode_to_the_text(spark, encoding):
     assert byte_pairs.encode(docs.limit(0), default_path(RANKS)).count() == 0
 
 
+def test_each_round_of_merges_sorts_once():
+    codec = byte_pairs.BytePairs(default_path(RANKS))
+    codec.database.execute("CREATE TABLE symbols (piece INTEGER, pos INTEGER, token INTEGER)")
+    plan = codec.database.execute("EXPLAIN (FORMAT json) " + byte_pairs.CONTRACT).fetchall()[0][1]
+    assert plan.count('"WINDOW"') == 2  # one to find the first pairs and one in every round
+
+
+def test_unknown_ids_decode_to_nothing_and_move_no_other_text():
+    codec = byte_pairs.BytePairs(default_path(RANKS))
+    known, unknown = codec.encode(["some words"])[0], np.array([1 << 30], "<u4").tobytes()
+    assert codec.decode([unknown, known, b"", known + unknown]) == [b"", b"some words", b"", b"some words"]
+
+
 def test_counts_equal_the_library(spark, library):
     docs = odd_documents(spark)
     texts = sorted((r.text or "" for r in docs.collect()), key=len)
