@@ -123,7 +123,9 @@ class LanguageModel:
             for texts in batches:
                 yield pd.DataFrame([model.predict(t) for t in texts], columns=["lang", "score"])
 
-        return predict(text)
+        # Spark repeats deterministic functions where a filter and a column both use the result,
+        # each time with a Python worker of its own.
+        return predict.asNondeterministic()(text)
 
 
 @F.pandas_udf(BinaryType())

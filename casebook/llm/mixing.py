@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,9 +103,12 @@ def _placed(docs: DataFrame, weights: Sequence[float], most: float, shards: int,
     targets = source_targets(sizes, weights, most)
     block_words = max(1, -(-sum(sizes.values()) // BLOCKS))
     names = list(targets)
-    sources = spark.createDataFrame(
-        [(name, max(LEAST_BLOCKS, -(-sizes[name] // block_words)), sizes[name], targets[name]) for name in names],
-        "known_source string, blocks long, mix_source_size long, mix_target double")
+    # Arrow tables, unlike lists of rows, need no Python workers to be read.
+    sources = spark.createDataFrame(pa.table({
+        "known_source": pa.array(names, pa.string()),
+        "blocks": pa.array([max(LEAST_BLOCKS, -(-sizes[name] // block_words)) for name in names], pa.int64()),
+        "mix_source_size": pa.array([sizes[name] for name in names], pa.int64()),
+        "mix_target": pa.array([targets[name] for name in names], pa.float64())}))
     known = sized.join(sources, F.col("source").eqNullSafe(F.col("known_source")), "left")
     dealt = known.withColumn("block", F.pmod("place", "blocks"))
     blocks: dict[str | None, list[tuple[int, int]]] = {name: [] for name in names}
@@ -121,9 +125,10 @@ def _placed(docs: DataFrame, weights: Sequence[float], most: float, shards: int,
     for i, name in enumerate(names):
         for block, shard in zip(drawn[i].tolist(), np.repeat(np.arange(shards), quotas[:, i]).tolist()):
             copies.setdefault((name, blocks[name][block][0]), []).append(shard)
-    plan = spark.createDataFrame(
-        [(name, block, where) for (name, block), where in copies.items()],
-        "plan_source string, plan_block long, shards array<int>")
+    plan = spark.createDataFrame(pa.table({
+        "plan_source": pa.array([name for name, _ in copies], pa.string()),
+        "plan_block": pa.array([block for _, block in copies], pa.int64()),
+        "shards": pa.array(list(copies.values()), pa.list_(pa.int32()))}))
     placed = dealt.join(
         plan, F.col("source").eqNullSafe(F.col("plan_source")) & (F.col("block") == F.col("plan_block")), "left")
     return placed.select("row", "place", "mix_size", "mix_source_size", "mix_target",

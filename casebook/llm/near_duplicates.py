@@ -226,7 +226,7 @@ def similar_classes(postings: DataFrame, verify: Callable[[DataFrame], DataFrame
     and ``b`` that it is given.
     """
     spark = postings.sparkSession
-    components = spark.createDataFrame([], "node long, component long")
+    components = spark.range(0).select(F.col("id").alias("node"), F.col("id").alias("component"))
 
     def may_link(one: str, other: str) -> Column:
         """Whether sizes and reach leave room for an overlap of ``percent`` percent of the union."""

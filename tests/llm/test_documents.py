@@ -168,6 +168,16 @@ def test_an_unlabelled_corpus_stays(spark):
     assert [r.doc_id for r in corpus_pipeline.identify_language(spark, docs, "").collect()] == [1]
 
 
+def test_each_text_is_identified_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "some words", "en"), (2, "mehr Wörter", "de"), (3, "42", None)],
+                                 "doc_id long, text string, lang string")
+    found = corpus_pipeline.identify_language(spark, docs, "")
+    assert {r.doc_id: r.lang for r in found.collect()} == {1: "en", 2: "de"}
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_pipeline_stages_take_odd_and_empty_tables(spark):
     columns = ["doc_id", "text", "lang", "source", "n_chars"]
     docs = odd_documents(spark).select(columns)
