@@ -23,6 +23,8 @@ from casebook.llm.words import mix
 
 UNDETERMINED = "und"
 BUCKETS = 4096
+#: A text fills few buckets, so the texts to learn from are kept as these entries.
+ENTRY = np.dtype([("bucket", "<u2"), ("value", "<f4")])
 
 # Language codes by family; a code that is not listed forms a family of its own.
 FAMILIES = {
@@ -54,19 +56,33 @@ def features(text: str) -> np.ndarray:
     return (vector / np.sqrt(counts.sum())).astype(np.float32)
 
 
+def packed(vector: np.ndarray) -> bytes:
+    """The buckets of a vector that are not zero, with their values."""
+    buckets = np.flatnonzero(vector)
+    entries = np.empty(len(buckets), dtype=ENTRY)
+    entries["bucket"], entries["value"] = buckets, vector[buckets]
+    return entries.tobytes()
+
+
 def train_machine(rows: np.ndarray, signs: np.ndarray, passes: int = 20, strength: float = 1e-4) -> np.ndarray:
     """Weights (the last one a constant) of a linear support vector machine with squared hinge loss.
 
-    Full-batch gradient steps with momentum, so the result depends only on
-    the rows, which both classes weigh equally.
+    ``rows`` are :func:`packed` vectors, none of them empty.  Full-batch
+    gradient steps with momentum, so the result depends only on the rows,
+    which both classes weigh equally.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1), dtype=np.float32)])
+    entries = np.frombuffer(b"".join(rows), dtype=ENTRY)
+    buckets, values = entries["bucket"].astype(np.intp), entries["value"].copy()
+    sizes = np.array([len(row) // ENTRY.itemsize for row in rows])
+    starts = np.cumsum(sizes) - sizes
     weight = np.where(signs > 0, 0.5 / max(1, (signs > 0).sum()), 0.5 / max(1, (signs < 0).sum()))
-    machine = np.zeros(rows.shape[1])
+    machine = np.zeros(BUCKETS + 1)
     ahead = machine
     for step in range(passes * 10):
-        slack = np.maximum(0, 1 - signs * (rows @ ahead))
-        gradient = strength * ahead - (weight * signs * slack) @ rows
+        slack = np.maximum(0, 1 - signs * (np.add.reduceat(values * ahead[buckets], starts) + ahead[-1]))
+        pull = weight * signs * slack
+        pulled = np.bincount(buckets, weights=values * np.repeat(pull, sizes), minlength=BUCKETS)
+        gradient = strength * ahead - np.append(pulled, pull.sum())
         following = ahead - gradient / 2
         ahead = following + step / (step + 3) * (following - machine)
         machine = following
@@ -130,7 +146,7 @@ class LanguageModel:
 
 @F.pandas_udf(BinaryType())
 def _feature_bytes(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: features(text).tobytes())
+    return texts.map(lambda text: packed(features(text)))
 
 
 def train(docs: DataFrame, per_language: int = 500, text_column: str = "text",
@@ -156,8 +172,7 @@ def train(docs: DataFrame, per_language: int = 500, text_column: str = "text",
     if sample.empty:
         return LanguageModel({}, {}, {})
     sample = sample.sort_values(["lang", "vector"])
-    rows = np.stack([np.frombuffer(vector, dtype=np.float32) for vector in sample["vector"]])
-    labels = sample["lang"].to_numpy()
+    rows, labels = sample["vector"].to_numpy(), sample["lang"].to_numpy()
     groups = np.array([families.get(label, label) for label in labels])
     languages = {group: sorted(set(labels[groups == group])) for group in sorted(set(groups))}
     within = {group: _machines(rows[groups == group], labels[groups == group]) for group in languages}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -98,6 +99,19 @@ def test_copies_do_not_displace_the_other_texts_of_a_language(spark):
     assert model.languages == {"germanic": ["en"], "slavic": ["ru"]}
 
 
+def test_short_texts_take_little_memory_to_learn_from(spark):
+    docs = spark.createDataFrame(
+        [(words(i, 8), "en") for i in range(300)] + [(f"{i} \u0434\u0430", "ru") for i in range(300)], "text string, lang string")
+    tracemalloc.start()
+    try:
+        model = language.train(docs)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert model.predict("\u0434\u0430")[0] == "ru" and model.predict(words(999, 8))[0] == "en"
+    assert most < 8 << 20  # a whole vector for each text is 10 MB
+
+
 def test_targets_stop_at_the_cap_and_share_the_rest():
     targets = mixing.source_targets({"a": 10, "b": 1000, None: 90}, (5, 2, 1), 3)
     assert targets["a"] == 30 and targets[None] == 270 and targets["b"] == pytest.approx(800)
